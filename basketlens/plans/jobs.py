@@ -11,7 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.operators import abandonment, funnel, units
+from basketlens.operators import (
+    abandonment,
+    brands,
+    concentration,
+    funnel,
+    pricing,
+    profile,
+    retention,
+    timing,
+    units,
+)
 from basketlens.operators.prepare import prepare_events
 from basketlens.sources.tables import read_shop_events
 
@@ -72,3 +82,207 @@ def recovery_scenarios(spark: SparkSession, root: str) -> DataFrame:
 
 def stake_top_n_and_rest(spark: SparkSession, root: str) -> DataFrame:
     return abandonment.stake_top_n_and_rest(prepared_events(spark, root), n=3)
+
+
+# Brands and option lists -------------------------------------------------------
+
+def brand_mix(spark: SparkSession, root: str) -> DataFrame:
+    return brands.brand_mix(prepared_events(spark, root), "electronics", min_carts=100)
+
+
+def brand_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return brands.brand_coverage(prepared_events(spark, root), "electronics")
+
+
+def top_cart_brands(spark: SparkSession, root: str) -> DataFrame:
+    return brands.top_cart_brands(prepared_events(spark, root), "electronics", min_carts=100, n=8)
+
+
+def brand_revenue_at_stake(spark: SparkSession, root: str) -> DataFrame:
+    return brands.brand_revenue_at_stake(prepared_events(spark, root), "electronics", min_carts=100)
+
+
+def category_options(spark: SparkSession, root: str) -> DataFrame:
+    return brands.category_options(prepared_events(spark, root))
+
+
+def top_brands_by_events(spark: SparkSession, root: str) -> DataFrame:
+    return brands.top_brands_by_events(prepared_events(spark, root), n=30)
+
+
+# Buyers and retention ----------------------------------------------------------
+
+def buyer_stats(spark: SparkSession, root: str) -> DataFrame:
+    return retention.buyer_stats(prepared_events(spark, root))
+
+
+def recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return retention.recurrence(prepared_events(spark, root))
+
+
+def buyer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return retention.buyer_segments(prepared_events(spark, root))
+
+
+def occasion_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return retention.occasion_distribution(prepared_events(spark, root))
+
+
+def retention_upside(spark: SparkSession, root: str) -> DataFrame:
+    return retention.retention_upside(prepared_events(spark, root), rate=0.05)
+
+
+def purchase_occasions(spark: SparkSession, root: str) -> DataFrame:
+    return retention.purchase_occasions(prepared_events(spark, root))
+
+
+def repurchase_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return retention.repurchase_pairs(prepared_events(spark, root))
+
+
+def repurchase_timing(spark: SparkSession, root: str) -> DataFrame:
+    return retention.repurchase_timing(prepared_events(spark, root))
+
+
+def item_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return retention.item_recurrence(prepared_events(spark, root))
+
+
+def repurchase_days_histogram(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.functions.histogram import equal_width_histogram
+    from pyspark.sql import functions as F
+
+    pairs = retention.repurchase_pairs(prepared_events(spark, root))
+    return equal_width_histogram(pairs.where(F.col("days") <= 30), "days", 30).orderBy("bin")
+
+
+# Timing ------------------------------------------------------------------------
+
+def hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+    return timing.hourly_intensity(prepared_events(spark, root))
+
+
+def peak_intensity_hour(spark: SparkSession, root: str) -> DataFrame:
+    return timing.peak_intensity_hour(prepared_events(spark, root))
+
+
+def purchases_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return timing.purchases_by_hour(prepared_events(spark, root))
+
+
+def purchases_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return timing.purchases_by_weekday(prepared_events(spark, root))
+
+
+def category_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return timing.category_hour_profile(prepared_events(spark, root), top=5)
+
+
+def category_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    return timing.category_peak_hours(prepared_events(spark, root), top=5)
+
+
+def decision_times(spark: SparkSession, root: str) -> DataFrame:
+    return timing.decision_times(prepared_events(spark, root))
+
+
+def decision_speed(spark: SparkSession, root: str) -> DataFrame:
+    return timing.decision_speed(prepared_events(spark, root))
+
+
+def decision_time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return timing.decision_time_buckets(prepared_events(spark, root))
+
+
+def describe_decision_minutes(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    times = timing.decision_times(prepared_events(spark, root))
+    return profile.describe_numeric(times.where(F.col("minutes") >= 0), "minutes")
+
+
+def decision_time_histogram(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.functions.histogram import equal_width_histogram
+    from pyspark.sql import functions as F
+
+    times = timing.decision_times(prepared_events(spark, root))
+    m = F.col("minutes")
+    return equal_width_histogram(times.where((m >= 0) & (m <= 60)), "minutes", 30).orderBy("bin")
+
+
+# Prices ------------------------------------------------------------------------
+
+def price_by_event_type(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_by_event_type(prepared_events(spark, root))
+
+
+def price_box_stats(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_box_stats(prepared_events(spark, root))
+
+
+def event_price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.event_price_histogram(prepared_events(spark, root), bins=60)
+
+
+def category_prices(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.category_prices(prepared_events(spark, root))
+
+
+def price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_vs_conversion(prepared_events(spark, root), min_units=500)
+
+
+def product_prices(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.product_prices(raw_events(spark, root))
+
+
+def product_price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.product_price_histogram(raw_events(spark, root), bins=60)
+
+
+# Concentration -----------------------------------------------------------------
+
+def revenue_pareto(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.revenue_pareto(prepared_events(spark, root))
+
+
+def pareto_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.pareto_thresholds(prepared_events(spark, root))
+
+
+def category_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return concentration.category_revenue_share(prepared_events(spark, root), n=8)
+
+
+# Profiling of the raw log ------------------------------------------------------
+
+def log_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profile.log_summary(raw_events(spark, root))
+
+
+def event_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    return profile.event_type_mix(raw_events(spark, root))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.null_profile(raw_events(spark, root))
+
+
+def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.duplicate_profile(raw_events(spark, root))
+
+
+def cardinality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile.cardinality_profile(raw_events(spark, root), prepared_events(spark, root))
+
+
+def describe_price(spark: SparkSession, root: str) -> DataFrame:
+    return profile.describe_price(raw_events(spark, root))
+
+
+def quality_issues(spark: SparkSession, root: str) -> DataFrame:
+    return profile.quality_issues(raw_events(spark, root))
+
+
+def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
+    return profile.cleaning_audit(raw_events(spark, root))
