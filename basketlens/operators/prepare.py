@@ -22,7 +22,9 @@ def normalize_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("event_time", parse_event_time("event_time"))
 
 
-def drop_duplicate_events(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def drop_duplicate_events(
+    df: DataFrame, cluster_by: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """Keep one row of each set of rows equal in all nine columns (NULLs and
     NaNs compare equal).
 
@@ -33,7 +35,7 @@ def drop_duplicate_events(df: DataFrame, cluster_by: Sequence[str] = ()) -> Data
     """
     if cluster_by:
         df = df.repartition(*[F.col(c) for c in cluster_by])
-    return df.dropDuplicates(list(RAW_COLUMNS))
+    return df.dropDuplicates([*by, *RAW_COLUMNS])
 
 
 def keep_priced_events(df: DataFrame) -> DataFrame:
@@ -61,17 +63,22 @@ def add_category_main(df: DataFrame) -> DataFrame:
     return df.withColumn("category_main", F.substring_index(F.col("category_code"), ".", 1))
 
 
-def prepare_events(raw: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def prepare_events(
+    raw: DataFrame, cluster_by: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """Raw log (nine columns, time as text) -> prepared events (thirteen columns).
 
-    ``cluster_by`` is passed to ``drop_duplicate_events``.
+    ``cluster_by`` is passed to ``drop_duplicate_events``.  ``by`` names extra
+    columns that tag independent logs (for example several samples) held in
+    one DataFrame: they are kept in front, and rows are only duplicates within
+    the same tag.
     """
     return (
-        raw.select(*RAW_COLUMNS)
+        raw.select(*by, *RAW_COLUMNS)
         .transform(normalize_time)
-        .transform(lambda d: drop_duplicate_events(d, cluster_by))
+        .transform(lambda d: drop_duplicate_events(d, cluster_by, by))
         .transform(keep_priced_events)
         .transform(add_time_features)
         .transform(add_category_main)
-        .select(*PREPARED_COLUMNS)
+        .select(*by, *PREPARED_COLUMNS)
     )

@@ -11,19 +11,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from basketlens.functions.histogram import equal_width_histogram
 from basketlens.operators import (
     abandonment,
+    approx,
     brands,
     concentration,
+    filters,
     funnel,
+    kpis,
     pricing,
     profile,
     retention,
+    retired,
+    sampling,
     timing,
     units,
 )
-from basketlens.operators.prepare import prepare_events
-from basketlens.sources.tables import read_shop_events
+from basketlens.operators.prepare import prepare_events as prepare
+from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS
+from basketlens.sources.tables import (
+    read_dashboard_filters,
+    read_events_parquet,
+    read_prepared_csv,
+    read_sampling_requests,
+    read_shop_events,
+    write_events_csv,
+    write_table,
+)
+from basketlens.sources.workspace import new_run_folder
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +49,61 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepared_events(spark: SparkSession, root: str) -> DataFrame:
-    return prepare_events(read_shop_events(spark, root))
+    return prepare(read_shop_events(spark, root))
+
+
+def dashboard_filters(spark: SparkSession, root: str) -> DataFrame:
+    return read_dashboard_filters(spark, root)
+
+
+def sampling_requests(spark: SparkSession, root: str) -> DataFrame:
+    return read_sampling_requests(spark, root)
+
+
+# Ingest, prepare, export -------------------------------------------------------
+
+def store_raw_log(spark: SparkSession, source: str, dest: str) -> DataFrame:
+    """Read the raw log (Parquet, or CSV when ``source`` ends in .csv) with its
+    declared nine-column schema and store it unchanged as Parquet at ``dest``,
+    replacing any previous table there.  Returns the stored table."""
+    from basketlens.sources.tables import read_events_csv
+
+    raw = read_events_csv(spark, source) if source.endswith(".csv") else read_events_parquet(spark, source)
+    write_table(raw, dest)
+    return read_events_parquet(spark, dest)
+
+
+def store_prepared_events(spark: SparkSession, raw_path: str, dest: str) -> DataFrame:
+    """Prepare the raw log at ``raw_path`` and store it at ``dest`` as Parquet,
+    one folder per date, replacing any previous table there."""
+    write_table(prepare(read_events_parquet(spark, raw_path)), dest, partition_by=("date",))
+    return read_prepared_table(spark, dest)
+
+
+def read_prepared_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(PREPARED_SCHEMA).parquet(path).select(*PREPARED_COLUMNS)
+
+
+def ingest_raw_log(spark: SparkSession, root: str) -> DataFrame:
+    """Store the raw log unchanged as a Parquet table (a new folder under the
+    shared checkpoint folder) and return the stored table."""
+    dest = new_run_folder(spark, "raw_log")
+    return store_raw_log(spark, f"{root}/shop_events.parquet", dest)
+
+
+def prepare_events(spark: SparkSession, root: str) -> DataFrame:
+    """Store the prepared events as a Parquet table partitioned by date (a new
+    folder under the shared checkpoint folder) and return the stored table."""
+    dest = new_run_folder(spark, "prepared_events")
+    return store_prepared_events(spark, f"{root}/shop_events.parquet", dest)
+
+
+def export_events_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the prepared events as CSV with a header (a new folder under the
+    shared checkpoint folder) and return them read back from the files."""
+    dest = new_run_folder(spark, "prepared_csv")
+    write_events_csv(prepared_events(spark, root), dest)
+    return read_prepared_csv(spark, dest)
 
 
 # Funnel and abandonment -------------------------------------------------------
@@ -149,9 +221,6 @@ def item_recurrence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repurchase_days_histogram(spark: SparkSession, root: str) -> DataFrame:
-    from basketlens.functions.histogram import equal_width_histogram
-    from pyspark.sql import functions as F
-
     pairs = retention.repurchase_pairs(prepared_events(spark, root))
     return equal_width_histogram(pairs.where(F.col("days") <= 30), "days", 30).orderBy("bin")
 
@@ -195,16 +264,11 @@ def decision_time_buckets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def describe_decision_minutes(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     times = timing.decision_times(prepared_events(spark, root))
     return profile.describe_numeric(times.where(F.col("minutes") >= 0), "minutes")
 
 
 def decision_time_histogram(spark: SparkSession, root: str) -> DataFrame:
-    from basketlens.functions.histogram import equal_width_histogram
-    from pyspark.sql import functions as F
-
     times = timing.decision_times(prepared_events(spark, root))
     m = F.col("minutes")
     return equal_width_histogram(times.where((m >= 0) & (m <= 60)), "minutes", 30).orderBy("bin")
@@ -286,3 +350,183 @@ def quality_issues(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     return profile.cleaning_audit(raw_events(spark, root))
+
+
+# Dashboard ---------------------------------------------------------------------
+
+def _filtered(spark: SparkSession, root: str) -> DataFrame:
+    return filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
+
+
+def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
+    return _filtered(spark, root)
+
+
+def filtered_brand_mix(spark: SparkSession, root: str) -> DataFrame:
+    return brands.brand_mix(_filtered(spark, root), "electronics", min_carts=100, by=["filter_id"])
+
+
+def filtered_revenue_at_stake(spark: SparkSession, root: str) -> DataFrame:
+    return abandonment.revenue_at_stake(_filtered(spark, root), by=["filter_id"])
+
+
+def filtered_abandonment_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return abandonment.abandonment_by_category(_filtered(spark, root), 500, by=["filter_id"]).select(
+        "filter_id", "category_main", "units", "reached_cart", "purchased", "abandoned", "abandon_rate"
+    )
+
+
+def filtered_repurchase_timing(spark: SparkSession, root: str) -> DataFrame:
+    per_filter = retention.repurchase_timing(_filtered(spark, root), by=["filter_id"])
+    return filters.every_filter(
+        dashboard_filters(spark, root), per_filter, counts=("n_recurrent", "n_cat_pairs")
+    ).orderBy("filter_id")
+
+
+def filtered_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+    return timing.hourly_intensity(_filtered(spark, root), by=["filter_id"])
+
+
+def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_vs_conversion(_filtered(spark, root), 500, by=["filter_id"])
+
+
+def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.anchor_kpis(prepared_events(spark, root), "electronics")
+
+
+def dashboard_filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.filtered_kpis(prepared_events(spark, root), dashboard_filters(spark, root))
+
+
+# Sampling ----------------------------------------------------------------------
+
+def calibrate_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.calibrate_sample(raw_events(spark, root), sampling_requests(spark, root)).drop("salt")
+
+
+def sample_users(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.sample_users(raw_events(spark, root), sampling_requests(spark, root))
+
+
+def user_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.user_sample(raw_events(spark, root), sampling_requests(spark, root))
+
+
+def event_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.event_sample(raw_events(spark, root), sampling_requests(spark, root))
+
+
+def store_samples(spark: SparkSession, root: str, dest: str) -> DataFrame:
+    """The sampling job: store every request's sample (whole users or single
+    events, all nine raw columns, uncleaned) as a Parquet table at ``dest``
+    with one folder per request, and report events, users and sessions per
+    sample."""
+    raw = raw_events(spark, root)
+    req = sampling_requests(spark, root)
+    samples = sampling.user_sample(raw, req).unionByName(sampling.event_sample(raw, req))
+    write_table(samples, dest, partition_by=("request_id",))
+    stored = spark.read.parquet(dest)
+    return (
+        stored.groupBy("request_id")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("user_id").alias("users"),
+            F.count_distinct("user_session").alias("sessions"),
+        )
+        .orderBy("request_id")
+    )
+
+
+# Retired definitions -----------------------------------------------------------
+
+def event_ratio_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return retired.event_ratio_funnel(prepared_events(spark, root))
+
+
+def session_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    return retired.session_abandonment(prepared_events(spark, root))
+
+
+def session_decision_speed(spark: SparkSession, root: str) -> DataFrame:
+    return retired.session_decision_speed(prepared_events(spark, root))
+
+
+def sampling_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return retired.sampling_comparison(raw_events(spark, root), sampling_requests(spark, root))
+
+
+# Approximate variants ----------------------------------------------------------
+
+def approx_log_summary(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_log_summary(raw_events(spark, root))
+
+
+def approx_cardinality_profile(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_cardinality_profile(raw_events(spark, root), prepared_events(spark, root))
+
+
+def approx_decision_speed(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_decision_speed(prepared_events(spark, root))
+
+
+def approx_repurchase_timing(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_repurchase_timing(prepared_events(spark, root))
+
+
+def approx_product_prices(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_product_prices(raw_events(spark, root))
+
+
+# Streaming ---------------------------------------------------------------------
+
+def _run_live(spark: SparkSession, root: str, wanted: tuple[str, ...]) -> str:
+    from basketlens.streaming.live import start_live_preparation
+
+    base = new_run_folder(spark, "live")
+    query = start_live_preparation(
+        spark,
+        f"{root}/shop_events.parquet",
+        table=f"{base}/prepared_events",
+        checkpoint=f"{base}/checkpoint",
+        results=f"{base}/results" if wanted else None,
+        wanted=wanted,
+    )
+    query.awaitTermination()
+    return base
+
+
+def streaming_prepared_events(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.streaming.live import read_prepared
+
+    base = _run_live(spark, root, ())
+    return read_prepared(spark, f"{base}/prepared_events")
+
+
+def streaming_revenue_at_stake(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.streaming.live import latest_result
+
+    base = _run_live(spark, root, ("revenue_at_stake",))
+    return latest_result(spark, f"{base}/results/revenue_at_stake").orderBy(
+        F.desc("revenue_at_stake"), "category_main"
+    )
+
+
+def streaming_global_funnel(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.streaming.live import latest_result
+
+    base = _run_live(spark, root, ("global_funnel",))
+    return latest_result(spark, f"{base}/results/global_funnel")
+
+
+def streaming_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.streaming.live import latest_result
+
+    base = _run_live(spark, root, ("hourly_intensity",))
+    return latest_result(spark, f"{base}/results/hourly_intensity").orderBy("hour")
+
+
+def notebook_analysis(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.plans.notebook import notebook_analysis as run
+
+    return run(spark, root)
