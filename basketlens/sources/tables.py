@@ -115,6 +115,8 @@ def write_events_csv(df: DataFrame, path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -130,6 +132,8 @@ def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("escape", '"')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .select(*PREPARED_COLUMNS)
     )

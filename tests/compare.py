@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -30,10 +31,12 @@ def _norm(v):
             v = v.item()
         except (ValueError, AttributeError):
             pass
+    if v is pd.NaT or v is pd.NA:
+        return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
