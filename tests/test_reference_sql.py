@@ -17,3 +17,11 @@ def test_matches_reference_sql(spark, sf001, name):
     expected = duckdb_result(reference_sql(name), sf001)
     got = getattr(jobs, name)(spark, sf001)
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The same on a copy of the tables with nulls, repeated rows and repeated keys."""
+    expected = duckdb_result(reference_sql(name), odd)
+    got = getattr(jobs, name)(spark, odd)
+    assert_same_rows(got, expected)
