@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 # that sums do not depend on how rows are spread over partitions.
 MONEY_TYPE = "decimal(20,6)"
 
-# The three layouts of event_time text that denote an instant.
-_UTC_SUFFIX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
-_ISO_ZULU = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
+# The three layouts of event_time text that denote an instant, in one pattern:
+# "yyyy-MM-dd HH:mm:ss UTC", "yyyy-MM-ddTHH:mm:ssZ", "yyyy-MM-dd HH:mm:ss+hh:mm".
+_EVENT_TIME_LAYOUTS = (
+    r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?: UTC|[+-]\d{2}:\d{2})|T\d{2}:\d{2}:\d{2}Z)$"
+)
+# Length of the layout that carries an offset.
+_OFFSET_LAYOUT_LENGTH = 25
 
 
 def col(c: str | Column) -> Column:
@@ -33,22 +36,22 @@ def parse_event_time(c: str | Column) -> Column:
     Accepts ``yyyy-MM-dd HH:mm:ss UTC``, ``yyyy-MM-ddTHH:mm:ssZ`` and
     ``yyyy-MM-dd HH:mm:ss+hh:mm`` (or ``-hh:mm``), the last shifted to UTC.
     Anything else, including impossible dates such as day 32 or hour 25, gives
-    NULL.  The result does not depend on the session time zone.
+    NULL.  The result does not depend on the session time zone.  One regular
+    expression validates the layout; the first 19 characters are then cast to
+    a zone-less timestamp, which rejects impossible dates and times.
     """
     s = col(c)
-    known = s.rlike(_UTC_SUFFIX) | s.rlike(_ISO_ZULU) | s.rlike(_WITH_OFFSET)
 
     def part(pos: int, length: int) -> Column:
         return F.substring(s, pos, length).try_cast("int")
 
-    wall = F.try_make_timestamp_ntz(
-        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
-    )
+    wall = F.substring(s, 1, 19).try_cast("timestamp_ntz")
     sign = F.when(F.substring(s, 20, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        s.rlike(_WITH_OFFSET), sign * (part(21, 2) * 60 + part(24, 2))
-    ).otherwise(F.lit(0))
-    return F.when(known, F.timestamp_add("MINUTE", -offset_minutes, wall))
+    shifted = F.timestamp_add("MINUTE", -sign * (part(21, 2) * 60 + part(24, 2)), wall)
+    return F.when(
+        s.rlike(_EVENT_TIME_LAYOUTS),
+        F.when(F.length(s) == _OFFSET_LAYOUT_LENGTH, shifted).otherwise(wall),
+    )
 
 
 def round_half_even(c: str | Column, digits: int) -> Column:

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import join_on_groups
-from basketlens.operators.abandonment import (
-    abandonment_summary,
-    revenue_at_stake,
-    revenue_at_stake_total,
-)
+from basketlens.functions.columns import join_on_groups, money_sum
+from basketlens.operators.abandonment import abandoned_units_from_summary, stake_by_category
 from basketlens.operators.filters import FILTER_KEY, every_filter, segment_filtered_events
-from basketlens.operators.funnel import global_funnel
+from basketlens.operators.funnel import funnel_from_units
 from basketlens.operators.retention import recurrence, repurchase_timing
-from basketlens.operators.timing import decision_speed
+from basketlens.operators.timing import speed_from_times, times_from_summary
+from basketlens.operators.units import unit_summary
 
 FOCUS_CATEGORY = "electronics"
 
@@ -23,11 +20,15 @@ def anchor_kpis(ev: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
     """Nine figures over the whole prepared log: abandonment, conversion,
     revenue at stake in the focus category (0 if absent) and in total, repeat
     shares of buyers and revenue, median decision minutes, median repurchase
-    days and the same-category share."""
+    days and the same-category share.  One grouping by unit feeds the funnel,
+    the abandoned carts and the decision times."""
+    units = unit_summary(ev)
+    abandoned = abandoned_units_from_summary(units)
     parts = [
-        abandonment_summary(ev).select("abandon_rate"),
-        global_funnel(ev).select("conv_rate"),
-        revenue_at_stake(ev)
+        funnel_from_units(units).select(
+            (F.lit(100.0) - F.col("cart_to_purchase")).alias("abandon_rate"), "conv_rate"
+        ),
+        stake_by_category(abandoned)
         .groupBy()
         .agg(
             F.coalesce(
@@ -35,9 +36,11 @@ def anchor_kpis(ev: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
                 F.lit(0.0),
             ).alias("stake_focus")
         ),
-        revenue_at_stake_total(ev).select(F.col("total_at_stake").alias("stake_total")),
+        abandoned.groupBy().agg(money_sum("price").alias("stake_total")),
         recurrence(ev).select("pct_repeat", "pct_rev_repeat"),
-        decision_speed(ev).select(F.col("median_minutes").alias("median_decision_minutes")),
+        speed_from_times(times_from_summary(units)).select(
+            F.col("median_minutes").alias("median_decision_minutes")
+        ),
         repurchase_timing(ev).select(
             F.col("median_days").alias("median_repurchase_days"),
             F.col("same_pct").alias("same_category_pct"),
@@ -62,13 +65,22 @@ def anchor_kpis(ev: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
 def filtered_kpis(ev: DataFrame, filters: DataFrame) -> DataFrame:
     """For every filter set, the reactive figures recomputed over its events as
     if they were the whole log; all NULL when no event passes."""
+    return filtered_kpis_from_events(segment_filtered_events(ev, filters), filters)
+
+
+def filtered_kpis_from_events(fev: DataFrame, filters: DataFrame) -> DataFrame:
+    """``filtered_kpis`` over events already tagged by ``segment_filtered_events``."""
     by = [FILTER_KEY]
-    fev = segment_filtered_events(ev, filters)
     matched = fev.groupBy(FILTER_KEY).agg(F.count(F.lit(1)).alias("matched_events"))
-    stake = revenue_at_stake_total(fev, by).select(FILTER_KEY, F.col("total_at_stake").alias("_stake"))
-    funnel = global_funnel(fev, by).select(FILTER_KEY, "conv_rate", "cart_to_purchase")
+    units = unit_summary(fev, by)
+    stake = (
+        abandoned_units_from_summary(units, by)
+        .groupBy(FILTER_KEY)
+        .agg(money_sum("price").alias("_stake"))
+    )
+    funnel = funnel_from_units(units, by).select(FILTER_KEY, "conv_rate", "cart_to_purchase")
     rec = recurrence(fev, by).select(FILTER_KEY, "pct_repeat", "pct_rev_repeat")
-    speed = decision_speed(fev, by).select(
+    speed = speed_from_times(times_from_summary(units), by).select(
         FILTER_KEY, F.col("median_minutes").alias("median_decision_minutes")
     )
     out = (

@@ -9,7 +9,7 @@ definitions side by side on a user sample, an event sample and the full log.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,13 +102,21 @@ def _findings(ev: DataFrame, by: Sequence[str], definition: str) -> DataFrame:
     return out.unpivot(list(by), names, "finding", "value").withColumn("definition", F.lit(definition))
 
 
-def sampling_comparison(raw: DataFrame, requests: DataFrame) -> DataFrame:
+def sampling_comparison(
+    raw: DataFrame,
+    requests: DataFrame,
+    materialize: Callable[[DataFrame], DataFrame] = lambda df: df,
+) -> DataFrame:
     """Findings of every sample request and of the full log under both the
     retired and the current definitions.  Rows are labelled by sample
     (method 'users', 'events' or 'full', and request_id, NULL for the full
     log) and by definition
     ('retired' or 'current') separately, so the effect of the sampling method
-    and of the definition can be read apart."""
+    and of the definition can be read apart.
+
+    ``materialize`` may store an intermediate once (for instance with
+    ``checkpoint``); the samples and their prepared events each feed eight
+    analyses."""
     full = raw.select(F.lit(0).cast("long").alias("request_id"), *RAW_COLUMNS).withColumn(
         "method", F.lit("full")
     )
@@ -116,7 +124,7 @@ def sampling_comparison(raw: DataFrame, requests: DataFrame) -> DataFrame:
     events = event_sample(raw, requests).withColumn("method", F.lit("events"))
     by = ["method", "request_id"]
     tagged = full.unionByName(users).unionByName(events)
-    ev = prepare_events(tagged, by=by)
+    ev = materialize(prepare_events(materialize(tagged), by=by))
     return (
         _findings(ev, by, "retired")
         .unionByName(_findings(ev, by, "current"))

@@ -161,6 +161,14 @@ def decision_times(ev: DataFrame, by: Sequence[str] = (), unit: Sequence[str] =
     return firsts.withColumn("minutes", minutes_between("first_view", "first_purchase"))
 
 
+def times_from_summary(units: DataFrame) -> DataFrame:
+    """Decision times out of a ``unit_summary`` table (same rows as
+    ``decision_times``: units with a timed view and a timed purchase)."""
+    return units.where(
+        F.col("first_view").isNotNull() & F.col("first_purchase").isNotNull()
+    ).withColumn("minutes", minutes_between("first_view", "first_purchase"))
+
+
 def speed_from_times(times: DataFrame, by: Sequence[str] = (), median: DataFrame | None = None) -> DataFrame:
     """Decision speed over a table with a ``minutes`` column."""
     m = F.col("minutes")

@@ -41,7 +41,7 @@ from basketlens.sources.tables import (
     write_events_csv,
     write_table,
 )
-from basketlens.sources.workspace import new_run_folder
+from basketlens.sources.workspace import materialize, new_run_folder
 
 
 def raw_events(spark: SparkSession, root: str) -> DataFrame:
@@ -355,11 +355,15 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 # Dashboard ---------------------------------------------------------------------
 
 def _filtered(spark: SparkSession, root: str) -> DataFrame:
-    return filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
+    """Filtered events of every saved filter set, stored once: each per-filter
+    analysis fans out into several branches over them."""
+    return materialize(
+        filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
+    )
 
 
 def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
-    return _filtered(spark, root)
+    return filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
 
 
 def filtered_brand_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -392,11 +396,11 @@ def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.anchor_kpis(prepared_events(spark, root), "electronics")
+    return kpis.anchor_kpis(materialize(prepared_events(spark, root)), "electronics")
 
 
 def dashboard_filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.filtered_kpis(prepared_events(spark, root), dashboard_filters(spark, root))
+    return kpis.filtered_kpis_from_events(_filtered(spark, root), dashboard_filters(spark, root))
 
 
 # Sampling ----------------------------------------------------------------------
@@ -453,7 +457,7 @@ def session_decision_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampling_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return retired.sampling_comparison(raw_events(spark, root), sampling_requests(spark, root))
+    return retired.sampling_comparison(raw_events(spark, root), sampling_requests(spark, root), materialize)
 
 
 # Approximate variants ----------------------------------------------------------

@@ -36,3 +36,13 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder path that no earlier run has used, under the shared folder."""
     return os.path.join(shared_work_dir(spark), "basketlens", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a DataFrame
+    reading it back, with the lineage cut.  Used where one expensive
+    intermediate (prepared or filtered events) feeds many branches of a job:
+    each branch then reads the stored rows instead of recomputing them, and a
+    lost executor never forces a recomputation from the raw log."""
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
