@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import join_on_groups, money_sum, money_sum_or_null, ratio
+from basketlens.functions.columns import count_where, is_type, join_on_groups, money_sum, money_sum_or_null, pct, ratio
 from basketlens.operators.funnel import category_funnel, global_funnel
 from basketlens.operators.units import unit_summary
-from basketlens.schema import UNIT
+from basketlens.schema import CART, PURCHASE, REMOVE, UNIT
 
 RECOVERY_RATES = (0.05, 0.10, 0.20)
 
@@ -131,3 +131,32 @@ def stake_top_n_and_rest(ev: DataFrame, n: int = 3) -> DataFrame:
         "share_pct",
         F.try_divide(F.col("revenue_at_stake") * 100.0, F.sum("revenue_at_stake").over(total)),
     ).orderBy("rank")
+
+
+def cart_removal_rate(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per main category: units that reached a cart event, how many of them
+    also have a 'remove_from_cart' event in the session, how many of those were
+    bought anyway, and the removal share.  Units are (session, product,
+    category) as in the category funnel."""
+    keys = [*by, *UNIT, "category_main"]
+    cond = F.col("category_main").isNotNull()
+    for k in UNIT:
+        cond = cond & F.col(k).isNotNull()
+    units = (
+        ev.where(cond)
+        .groupBy(*keys)
+        .agg(
+            F.bool_or(is_type(CART)).alias("_cart"),
+            F.bool_or(is_type(REMOVE)).alias("_removed"),
+            F.bool_or(is_type(PURCHASE)).alias("_bought"),
+        )
+        .where(F.col("_cart"))
+    )
+    out = units.groupBy(*by, "category_main").agg(
+        F.count(F.lit(1)).alias("carted_units"),
+        count_where(F.col("_removed")).alias("removed_units"),
+        count_where(F.col("_removed") & F.col("_bought")).alias("removed_then_bought"),
+    )
+    return out.withColumn("removal_pct", pct("removed_units", "carted_units")).orderBy(
+        *by, F.desc("removal_pct"), "category_main"
+    )

@@ -68,6 +68,31 @@ def peak_intensity_hour(ev: DataFrame) -> DataFrame:
     )
 
 
+def weekday_hour_intensity(ev: DataFrame) -> DataFrame:
+    """The weekday by hour grid behind a "when to act" heat map: view, cart and
+    purchase events per (weekday, UTC hour) cell with events, and purchases per
+    100 views (2 decimals, NULL without views).  Monday is day_index 1."""
+    day_index = F.array_position(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("day_of_week")).cast("int")
+    counts = (
+        ev.where(F.col("hour").isNotNull() & F.col("day_of_week").isNotNull())
+        .groupBy("day_of_week", "hour")
+        .agg(
+            count_where(is_type(VIEW)).alias("views"),
+            count_where(is_type(CART)).alias("carts"),
+            count_where(is_type(PURCHASE)).alias("purchases"),
+        )
+    )
+    return counts.select(
+        day_index.alias("day_index"),
+        "day_of_week",
+        "hour",
+        "views",
+        "carts",
+        "purchases",
+        round_half_even(pct("purchases", "views"), 2).alias("purchases_per_100_views"),
+    ).orderBy("day_index", "hour")
+
+
 def purchases_by_hour(ev: DataFrame) -> DataFrame:
     """Purchase events per hour, ranked by count then hour."""
     counts = (

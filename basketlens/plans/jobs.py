@@ -235,6 +235,14 @@ def peak_intensity_hour(spark: SparkSession, root: str) -> DataFrame:
     return timing.peak_intensity_hour(prepared_events(spark, root))
 
 
+def weekday_hour_intensity(spark: SparkSession, root: str) -> DataFrame:
+    return timing.weekday_hour_intensity(prepared_events(spark, root))
+
+
+def cart_removal_rate(spark: SparkSession, root: str) -> DataFrame:
+    return abandonment.cart_removal_rate(prepared_events(spark, root))
+
+
 def purchases_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return timing.purchases_by_hour(prepared_events(spark, root))
 
@@ -395,6 +403,13 @@ def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
     return pricing.price_vs_conversion(_filtered(spark, root), 500, by=["filter_id"])
 
 
+def filtered_decision_speed(spark: SparkSession, root: str) -> DataFrame:
+    per_filter = timing.decision_speed(_filtered(spark, root), by=["filter_id"])
+    return filters.every_filter(
+        dashboard_filters(spark, root), per_filter, counts=("n_units", "n_neg", "n_valid")
+    ).orderBy("filter_id")
+
+
 def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
     return kpis.anchor_kpis(materialize(prepared_events(spark, root)), "electronics")
 

@@ -49,7 +49,7 @@ PREPARED_SCHEMA = T.StructType(
 UNIT = ("user_session", "product_id")
 
 # Event types that carry meaning for the funnel; other values are kept but never match.
-VIEW, CART, PURCHASE = "view", "cart", "purchase"
+VIEW, CART, PURCHASE, REMOVE = "view", "cart", "purchase", "remove_from_cart"
 
 DASHBOARD_FILTERS_SCHEMA = T.StructType(
     [
