@@ -75,12 +75,17 @@ def brand_coverage(ev: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
 
 
 def top_cart_brands(
-    ev: DataFrame, category: str = FOCUS_CATEGORY, min_carts: int = 100, n: int = 8
+    ev: DataFrame,
+    category: str = FOCUS_CATEGORY,
+    min_carts: int = 100,
+    n: int = 8,
+    order_by: str = "carts",
 ) -> DataFrame:
-    """The ``n`` brands of ``brand_mix`` with most carts, ranked."""
+    """The ``n`` brands of ``brand_mix`` with the highest ``order_by`` (carts
+    for the dashboard chart, abandoned for the notebook's table), ranked."""
     bm = brand_mix(ev, category, min_carts)
-    # brand_mix has one row per brand: a small table.
-    w = Window.orderBy(F.desc("carts"), "brand")
+    # Spark keeps only the top n of each partition before the final ranking.
+    w = Window.orderBy(F.desc(order_by), "brand")
     return (
         bm.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)

@@ -127,17 +127,27 @@ def category_funnel(
     return out.orderBy(*by, F.desc("conv_rate"), F.asc(category_col))
 
 
-def closing_gap(ev: DataFrame, min_units: int = 500, by: Sequence[str] = ()) -> DataFrame:
+def closing_gap(
+    ev: DataFrame,
+    min_units: int = 500,
+    by: Sequence[str] = (),
+    categories: Sequence[str] = (),
+) -> DataFrame:
     """Per category: cart_rate - conv_rate in points, beside the median
-    conversion of all kept categories (each category weighing once)."""
+    conversion of all kept categories (each category weighing once).
+    ``categories``, when given, limits the rows shown; the median still covers
+    every kept category."""
     cf = category_funnel(ev, min_units, by=by)
     # At most one row per category: a whole-group window is cheap here.
     all_rows = Window.partitionBy(*by)
-    return cf.select(
+    out = cf.select(
         *by,
         "category_main",
         "cart_rate",
         "conv_rate",
         (F.col("cart_rate") - F.col("conv_rate")).alias("gap_points"),
         F.median("conv_rate").over(all_rows).alias("median_conv_rate"),
-    ).orderBy(*by, F.desc("gap_points"), "category_main")
+    )
+    if categories:
+        out = out.where(F.col("category_main").isin(*categories))
+    return out.orderBy(*by, F.desc("gap_points"), "category_main")

@@ -132,16 +132,22 @@ def purchases_by_weekday(ev: DataFrame) -> DataFrame:
     ).orderBy("day_index")
 
 
-def category_hour_profile(ev: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
-    """For the ``top`` categories with most purchases: purchases per hour as a
-    share of the category's purchases (2 decimals)."""
+def category_hour_profile(
+    ev: DataFrame, top: int = TOP_CATEGORIES, categories: Sequence[str] = ()
+) -> DataFrame:
+    """For the ``top`` categories with most purchases (or the given
+    ``categories``): purchases per hour as a share of the category's
+    purchases (2 decimals)."""
     p = ev.where(
         is_type(PURCHASE) & F.col("category_main").isNotNull() & F.col("hour").isNotNull()
     )
     per_cat = p.groupBy("category_main").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per category: a bounded table.
-    w = Window.orderBy(F.desc("_n"), "category_main")
-    top_cats = per_cat.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top)
+    if categories:
+        top_cats = per_cat.where(F.col("category_main").isin(*categories))
+    else:
+        # One row per category: a bounded table.
+        w = Window.orderBy(F.desc("_n"), "category_main")
+        top_cats = per_cat.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top)
     cells = p.groupBy("category_main", "hour").agg(F.count(F.lit(1)).alias("purchases"))
     return (
         cells.join(top_cats, "category_main")
@@ -155,9 +161,11 @@ def category_hour_profile(ev: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame
     )
 
 
-def category_peak_hours(ev: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
+def category_peak_hours(
+    ev: DataFrame, top: int = TOP_CATEGORIES, categories: Sequence[str] = ()
+) -> DataFrame:
     """Each top category's hour with the highest share; earliest on ties."""
-    prof = category_hour_profile(ev, top)
+    prof = category_hour_profile(ev, top, categories)
     w = Window.partitionBy("category_main").orderBy(F.desc("pct"), "hour")
     return (
         prof.withColumn("_r", F.row_number().over(w))

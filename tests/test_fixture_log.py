@@ -168,3 +168,13 @@ def test_empty_log_gives_zero_counts_and_null_rates(spark, raw):
     assert concentration.pareto_thresholds(ev).count() == 0
     s = one(timing.decision_speed(ev))
     assert (s.n_units, s.median_minutes) == (0, None)
+
+
+def test_optional_parameters(ev):
+    gaps = funnel.closing_gap(ev, 1, categories=["apparel"]).collect()
+    assert [g.category_main for g in gaps] == ["apparel"]
+    assert gaps[0].median_conv_rate == pytest.approx((200 / 3 + 50) / 2)
+    top = brands.top_cart_brands(ev, "electronics", 1, n=1, order_by="abandoned").collect()
+    assert [(t.rank, t.brand) for t in top] == [(1, "bolt")]
+    prof = timing.category_hour_profile(ev, categories=["apparel"]).collect()
+    assert {(r.category_main, r.hour, r.purchases) for r in prof} == {("apparel", 7, 2)}
