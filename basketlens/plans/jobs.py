@@ -31,7 +31,7 @@ from basketlens.operators import (
     units,
 )
 from basketlens.operators.prepare import prepare_events as prepare
-from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS
+from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
 from basketlens.sources.tables import (
     read_dashboard_filters,
     read_events_parquet,

@@ -191,3 +191,19 @@ def test_live_preparation_survives_restart(spark, sf0001, scratch_dir):
     assert stored.exceptAll(batch).count() == 0 and batch.exceptAll(stored).count() == 0
     funnel_now = latest_result(spark, os.path.join(results, "global_funnel")).drop("abandoned", "abandon_rate")
     assert funnel_now.collect() == funnel.global_funnel(batch).collect()
+
+
+def test_store_samples_reports_each_stored_sample(spark, sf0001, scratch_dir):
+    dest = os.path.join(scratch_dir, "samples")
+    report = {r.request_id: r for r in jobs.store_samples(spark, sf0001, dest).collect()}
+    raw = jobs.raw_events(spark, sf0001)
+    req = jobs.sampling_requests(spark, sf0001)
+    cal = {r.request_id: r.n_users for r in sampling.calibrate_sample(raw, req).collect()}
+    for rid, n in cal.items():
+        if n == 0:
+            assert rid not in report
+        else:
+            assert report[rid].users == n
+    stored = spark.read.parquet(dest)
+    assert set(stored.columns) == {"request_id", *RAW_COLUMNS}
+    assert stored.count() == sum(r.events for r in report.values())
