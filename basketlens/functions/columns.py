@@ -121,9 +121,15 @@ def non_empty_or_all(values: Column, candidate: Column) -> Column:
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join two per-group results on their ``by`` columns.  Without groups both
-    sides hold at most one row and are joined on a constant key."""
+    """Join two per-group results on their ``by`` columns.  Without groups the
+    right side holds at most one row (an aggregate); its columns are attached
+    to every left row as scalar subqueries (NULL when it has no row)."""
     if by:
         return left.join(right, list(by), how)
-    one = "_one_row"
-    return left.withColumn(one, F.lit(1)).join(right.withColumn(one, F.lit(1)), one, how).drop(one)
+    return attach_scalars(left, right)
+
+
+def attach_scalars(left: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``left`` with every column of the at-most-one-row ``one_row`` added as a
+    scalar subquery; Spark computes the subquery once and merges siblings."""
+    return left.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

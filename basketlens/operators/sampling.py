@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import attach_scalars
 from basketlens.schema import RAW_COLUMNS
 
 # 2**16 hash buckets: the boundary bucket holds about 1/65536 of the rows.
@@ -36,11 +37,7 @@ def calibrate_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
     epu = F.try_divide(F.col("events").cast("double"), F.col("users").cast("double"))
     wanted = F.rint(F.try_divide(F.col("target_events").cast("double"), F.col("events_per_user")))
     users_req = requests.where(F.col("method") == "users").select("request_id", "target_events", "salt")
-    out = (
-        users_req.withColumn("_one", F.lit(1))
-        .join(stats.withColumn("_one", F.lit(1)), "_one")
-        .withColumn("events_per_user", epu)
-    )
+    out = attach_scalars(users_req, stats).withColumn("events_per_user", epu)
     n_users = F.when(
         (F.col("users") == 0) | (F.col("target_events") <= 0), F.lit(0)
     ).otherwise(F.least(F.col("users"), F.coalesce(wanted, F.lit(0.0)).cast("long")))
@@ -82,8 +79,10 @@ def smallest_hashes(candidates: DataFrame, wanted: DataFrame, order_cols: list[s
 
 
 def per_salt(df: DataFrame, salts: DataFrame) -> DataFrame:
-    """Each row of ``df`` once per distinct salt (a handful of requests)."""
-    return df.withColumn("_one", F.lit(1)).join(salts.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    """Each row of ``df`` once per distinct salt of the requests (a handful),
+    by exploding the list of salts; no join is needed."""
+    salt_list = salts.agg(F.sort_array(F.collect_set("salt")).alias("_salts")).scalar()
+    return df.select("*", F.explode(salt_list).alias("salt"))
 
 
 def sample_users(raw: DataFrame, requests: DataFrame) -> DataFrame:
@@ -122,9 +121,7 @@ def event_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
     without replacement; identical rows are separate candidates."""
     total = raw.agg(F.count(F.lit(1)).alias("_rows"))
     wanted = (
-        requests.where(F.col("method") == "events")
-        .withColumn("_one", F.lit(1))
-        .join(total.withColumn("_one", F.lit(1)), "_one")
+        attach_scalars(requests.where(F.col("method") == "events"), total)
         .select(
             "request_id",
             "salt",
