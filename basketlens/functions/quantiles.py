@@ -28,6 +28,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import join_on_groups
+
 _GROUP = "_quantile_group"
 
 # Rank error of the sketch is at most n / accuracy; the bracket is three times
@@ -52,28 +54,27 @@ def exact_quantiles(
     ps = [float(probs[k]) for k in names]
     keys = list(by) or [_GROUP]
     margin = 3.0 / accuracy
+    k = len(ps)
 
-    vals = df.select(*[F.col(k) for k in by], F.col(value).cast("double").alias("_v"))
-    if not by:
-        vals = vals.withColumn(_GROUP, F.lit(0))
+    vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v"))
     vals = vals.where(F.col("_v").isNotNull())
 
     # (group, value) -> multiplicity; repeated values collapse before the shuffle.
-    freq = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    freq = vals.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
 
     lows = [max(0.0, p - margin) for p in ps]
     highs = [min(1.0, p + margin) for p in ps]
-    sketch = vals.groupBy(*keys).agg(
+    grouped = vals.groupBy(*by) if by else vals.groupBy()
+    sketch = grouped.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("_v", F.array(*[F.lit(x) for x in lows + highs]), accuracy).alias(
             "_brackets"
         ),
     )
-    k = len(ps)
-    targets = sketch.select(
-        *keys,
-        "n",
-        F.explode(
+
+    def per_target(d):
+        """One row per wanted probability, with its bracket and positions."""
+        target = F.explode(
             F.array(
                 *[
                     F.struct(
@@ -85,43 +86,43 @@ def exact_quantiles(
                     for i, p in enumerate(ps)
                 ]
             )
-        ).alias("_t"),
-    ).select(*keys, "n", "_t.*")
-    pos = F.col("p") * (F.col("n") - 1).cast("double")
-    targets = targets.withColumns(
-        {
-            "pos": pos,
-            "r_lo": F.floor(pos).cast("long"),
-            "r_hi": F.ceil(pos).cast("long"),
-        }
-    )
+        )
+        out = d.select("*", target.alias("_t")).select("*", "_t.*").drop("_t", "_brackets")
+        pos = F.col("p") * (F.col("n") - 1).cast("double")
+        return out.withColumns(
+            {"pos": pos, "r_lo": F.floor(pos).cast("long"), "r_hi": F.ceil(pos).cast("long")}
+        )
+
+    # Every distinct value meets its group's brackets (scalar subqueries when
+    # there is a single group).
+    placed = per_target(join_on_groups(freq, sketch, by))
+    if not by:
+        placed = placed.withColumn(_GROUP, F.lit(0))
 
     # Verify the brackets in one distributed pass over the distinct values.
-    checked = (
-        freq.join(targets, keys)
-        .groupBy(*keys, "idx")
-        .agg(
-            F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below_lo"),
-            F.sum(F.when(F.col("_v") <= F.col("hi"), F.col("_c")).otherwise(0)).alias("upto_hi"),
-        )
+    checked = placed.groupBy(*keys, "idx").agg(
+        F.first("pos").alias("pos"),
+        F.first("r_lo").alias("r_lo"),
+        F.first("r_hi").alias("r_hi"),
+        F.first("lo").alias("lo"),
+        F.first("hi").alias("hi"),
+        F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below_lo"),
+        F.sum(F.when(F.col("_v") <= F.col("hi"), F.col("_c")).otherwise(0)).alias("upto_hi"),
     )
-    bounds = targets.join(checked, keys + ["idx"]).select(
+    bounds = checked.select(
         *keys,
         "idx",
-        "pos",
-        "r_lo",
-        "r_hi",
-        F.when(F.col("below_lo") <= F.col("r_lo"), F.col("lo")).alias("lo"),
-        F.when(F.col("upto_hi") > F.col("r_hi"), F.col("hi")).alias("hi"),
+        F.when(F.col("below_lo") <= F.col("r_lo"), F.col("lo")).alias("_lo"),
+        F.when(F.col("upto_hi") > F.col("r_hi"), F.col("hi")).alias("_hi"),
         F.when(F.col("below_lo") <= F.col("r_lo"), F.col("below_lo"))
         .otherwise(F.lit(0))
         .alias("offset"),
     )
 
-    in_bracket = (F.col("lo").isNull() | (F.col("_v") >= F.col("lo"))) & (
-        F.col("hi").isNull() | (F.col("_v") <= F.col("hi"))
+    in_bracket = (F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo"))) & (
+        F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi"))
     )
-    cand = freq.join(bounds, keys).where(in_bracket)
+    cand = placed.join(bounds, [*keys, "idx"]).where(in_bracket)
     w = Window.partitionBy(*keys, "idx").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_upto", F.col("offset") + F.sum("_c").over(w))
     cand = cand.withColumn("_before", F.col("_upto") - F.col("_c"))
@@ -135,15 +136,16 @@ def exact_quantiles(
         F.first("pos").alias("pos"),
         F.first("r_lo").alias("r_lo"),
         F.first("r_hi").alias("r_hi"),
+        F.first("n").alias("n"),
     )
     # Same interpolation as Spark's percentile aggregate.
     q = F.when(F.col("r_lo") == F.col("r_hi"), F.col("v_lo")).otherwise(
         (F.col("r_hi") - F.col("pos")) * F.col("v_lo") + (F.col("pos") - F.col("r_lo")) * F.col("v_hi")
     )
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("idx") == i, q)).alias(name) for i, name in enumerate(names)]
+    out = picked.groupBy(*keys).agg(
+        F.first("n").alias("n"),
+        *[F.max(F.when(F.col("idx") == i, q)).alias(name) for i, name in enumerate(names)],
     )
-    out = sketch.select(*keys, "n").join(wide, keys)
     if not by:
         out = out.drop(_GROUP)
     return out.select(*by, "n", *names)
