@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.columns import join_on_groups
+
 _GROUP = "_hist_group"
 
 
@@ -27,11 +29,12 @@ def equal_width_histogram(
     upper, count."""
     keys = list(by) or [_GROUP]
     vals = df.select(*[F.col(k) for k in by], F.col(value).cast("double").alias("_v"))
-    if not by:
-        vals = vals.withColumn(_GROUP, F.lit(0))
     vals = vals.where(F.col("_v").isNotNull())
 
-    bounds = vals.groupBy(*keys).agg(F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    grouped = vals.groupBy(*by) if by else vals.groupBy()
+    bounds = grouped.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).where(
+        F.col("lo").isNotNull()
+    )
     bounds = bounds.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
 
     lo, hi, width = F.col("lo"), F.col("hi"), F.col("width")
@@ -45,13 +48,17 @@ def equal_width_histogram(
     )
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)))
 
+    # Each value meets its group's bounds (scalar subqueries for one group).
     counts = (
-        vals.join(bounds, keys)
-        .select(*keys, bin_of.alias("bin"))
-        .groupBy(*keys, "bin")
+        join_on_groups(vals, bounds, by)
+        .select(*by, bin_of.alias("bin"))
+        .groupBy(*by, "bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    spine = bounds.select(*keys, "lo", "hi", "width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    spine = bounds.select(*by, "lo", "hi", "width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    if not by:
+        counts = counts.withColumn(_GROUP, F.lit(0))
+        spine = spine.withColumn(_GROUP, F.lit(0))
     b = F.col("bin")
     out = spine.join(counts, keys + ["bin"], "left").select(
         *keys,
