@@ -2,35 +2,28 @@
 
 Jobs that cut a long lineage, or that must store a table as one of their
 steps, write under the folder named by ``spark.checkpoint.dir``.  It must be on
-storage every executor sees (HDFS, an object store, a shared mount).  Only a
-local session without that setting gets a temporary folder of its own.
+storage every executor sees (HDFS, an object store, a shared mount).  A session
+without that setting keeps them under its warehouse folder, which is shared too.
 Every run writes into a new subfolder, so nothing written earlier is touched.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-
-class NoSharedFolder(RuntimeError):
-    """The session names no shared checkpoint folder and is not local."""
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (set for local sessions if unset)."""
+    """The session's shared checkpoint folder; set under the warehouse folder if unset."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if configured:
         return configured
-    if sc.master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="basketlens-checkpoints-")
-        sc.setCheckpointDir(local)
-        return local
-    raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by all executors")
+    folder = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -38,11 +31,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_work_dir(spark), "basketlens", f"{name}-{uuid.uuid4().hex}")
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and return a DataFrame
+def materialize(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write ``df`` once as Parquet to the shared folder and return a DataFrame
     reading it back, with the lineage cut.  Used where one expensive
-    intermediate (prepared or filtered events) feeds many branches of a job:
-    each branch then reads the stored rows instead of recomputing them, and a
-    lost executor never forces a recomputation from the raw log."""
-    shared_work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    intermediate feeds many branches of a job: each branch reads only its own
+    columns of the stored rows, and a lost executor never forces a
+    recomputation from the source tables."""
+    spark = df.sparkSession
+    folder = new_run_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
