@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     many links is summed up before the shuffle.
     """
     stars = materialize(_sorted_links(links.select("a", "b")), "links")
-    before = None
+    before = _fingerprint(stars)
     while True:
         wide = stars.unionByName(stars.select(F.col("a").alias("b"), F.col("b").alias("a")))
         least = wide.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             ),
             "links",
         )
-        now = stars.agg(F.count("*"), F.coalesce(F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")), F.lit(0))).first()
+        now = _fingerprint(stars)
         if now == before:
             break
         before = now
@@ -48,6 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+
+
 def _sorted_links(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node; links to itself go."""
     return (

@@ -31,6 +31,8 @@ from basketlens.sources.workspace import materialize
 TOKENS = 64
 #: Sketches compared with each other at once; larger buckets and groups are compared block by block.
 BLOCK = 512
+#: Bits of the bitmap that tells which texts to read again: 8 MB.
+BITS = 1 << 26
 _RANDOM = np.random.default_rng(64)
 _ODD = _RANDOM.integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -121,26 +123,24 @@ def _split(members: DataFrame, similarity: float, runs: int = 0) -> DataFrame:
     return members.mapInArrow(extend, "path bigint, id bigint, above bigint")
 
 
-def _blocks(members: DataFrame, sizes: DataFrame, key: str) -> DataFrame:
-    """Adds ``block`` to ``members``: every two members of one ``key`` meet in a
-    block, and no block has many more than twice ``BLOCK`` members.
+def _parts(sizes: DataFrame, key: str) -> DataFrame:
+    """Into how many ``parts`` of up to ``BLOCK`` each ``key`` is dealt."""
+    return sizes.select(key, F.ceil(F.col("members") / BLOCK).cast("long").alias("parts"))
 
-    A key of up to ``BLOCK`` members is one block.  A larger one is dealt into
-    parts by id; each part is a block by itself (``alone``) and goes to another
-    one with every other part."""
-    parts = F.ceil(F.col("members") / BLOCK).cast("long")
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Adds ``block`` to ``members`` (id, parts): every two members of one key meet
+    in a block, and no block has many more than twice ``BLOCK`` members.
+
+    Members are dealt into parts by id; each part is a block by itself
+    (``alone``) and goes to another one with every other part."""
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     block = lambda other: F.struct(
         (F.least("part", other) * F.col("parts") + F.greatest("part", other)).alias("block"),
         (F.col("part") == other).alias("alone"),
     )
-    return (
-        members.join(sizes.select(key, parts.alias("parts")), key)
-        .withColumn("part", part)
-        .withColumn("_block", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), block)))
-        .select("*", "_block.*")
-        .drop("_block", "parts")
-    )
+    blocks = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), block)
+    return members.withColumn("part", part).select("*", F.inline(blocks)).drop("parts")
 
 
 def _likely_links(members: DataFrame, least: int) -> DataFrame:
@@ -330,8 +330,8 @@ def _candidates(sketches: DataFrame, similarity: float, recall: float) -> DataFr
         sizes = members.groupBy("path").agg(F.count("*").alias("members"), F.max("above").alias("above"))
         sizes = materialize(sizes.where("members > 1"), "path-sizes")
         splits = (F.col("members") > BLOCK) & (2 * F.col("members") <= F.col("above"))
-        blocks = _blocks(members.select("path", "id"), sizes.where(~splits), "path").join(sketches, "id")
-        found = found.unionByName(materialize(_likely_links(blocks, least), "likely-links"))
+        blocks = _in_blocks(members.select("path", "id").join(_parts(sizes.where(~splits), "path"), "path"))
+        found = found.unionByName(materialize(_likely_links(blocks.join(sketches, "id"), least), "likely-links"))
         again = sizes.where(splits).select("path", "members")
         if again.isEmpty():
             return found
@@ -348,8 +348,27 @@ def _shingle_sets(texts: DataFrame, members: DataFrame, shingle: int) -> DataFra
         shingles, at = shingle_codes(words.codes, words.first, shingle)
         return ([np.unique(shingles[a:b]).tobytes() for a, b in zip(at, at[1:], strict=False)],)
 
-    same = (F.col("t.text_code") == F.col("m.text_code")) & F.col("t.key").eqNullSafe(F.col("m.key"))
-    read = texts.alias("t").join(members.alias("m"), same).select("id", "copies", "group", "text")
-    with_sets = map_texts(read, sets, "shingles binary", ["id", "copies", "group"])
     sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    return _blocks(with_sets, sizes, "group")
+    members = members.join(_parts(sizes, "group"), "group")
+    same = (F.col("t.text_code") == F.col("m.text_code")) & F.col("t.key").eqNullSafe(F.col("m.key"))
+    read = _perhaps_in(texts, members).alias("t").join(members.alias("m"), same)
+    kept = ["id", "copies", "group", "parts"]
+    return _in_blocks(map_texts(read.select(*kept, "text"), sets, "shingles binary", kept))
+
+
+def _perhaps_in(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``text_code`` may be among ``members``.
+
+    Tests one bit of a bitmap for each row, so that few other texts are shuffled.
+    The bitmap has ``BITS`` bits however many members there are, and is sent to
+    all tasks; when it fills up, more rows pass."""
+    code = F.pmod("text_code", F.lit(BITS)) + 1
+    at = F.bitmap_bit_position(code)
+    bits = members.groupBy(F.bitmap_bucket_number(code).alias("_bucket")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (
+        texts.withColumn("_bucket", F.bitmap_bucket_number(code))
+        .join(F.broadcast(bits), "_bucket")
+        .where(F.getbit(byte, (at % 8).cast("int")) == 1)
+        .select(*texts.columns)
+    )
