@@ -20,7 +20,7 @@ MONEY_TYPE = "decimal(20,6)"
 # The three layouts of event_time text that denote an instant, in one pattern:
 # "yyyy-MM-dd HH:mm:ss UTC", "yyyy-MM-ddTHH:mm:ssZ", "yyyy-MM-dd HH:mm:ss+hh:mm".
 _EVENT_TIME_LAYOUTS = (
-    r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?: UTC|[+-]\d{2}:\d{2})|T\d{2}:\d{2}:\d{2}Z)$"
+    r"^\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2}(?: UTC|[+-](?:0\d|1[0-4]):[0-5]\d)|T\d{2}:\d{2}:\d{2}Z)\z"
 )
 # Length of the layout that carries an offset.
 _OFFSET_LAYOUT_LENGTH = 25
@@ -35,7 +35,7 @@ def parse_event_time(c: str | Column) -> Column:
 
     Accepts ``yyyy-MM-dd HH:mm:ss UTC``, ``yyyy-MM-ddTHH:mm:ssZ`` and
     ``yyyy-MM-dd HH:mm:ss+hh:mm`` (or ``-hh:mm``), the last shifted to UTC.
-    Anything else, including impossible dates such as day 32 or hour 25, gives
+    Anything else, such as day 32, hour 25 or an offset beyond 14 hours, gives
     NULL.  The result does not depend on the session time zone.  One regular
     expression validates the layout; the first 19 characters are then cast to
     a zone-less timestamp, which rejects impossible dates and times.

@@ -8,7 +8,7 @@ shuffle of distinct values.  Everything else stays exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import count_where, is_type, join_on_groups, parse_event_time
@@ -17,16 +17,22 @@ from basketlens.operators.retention import repurchase_pairs, timing_from_pairs
 from basketlens.operators.timing import decision_times, speed_from_times
 from basketlens.schema import PURCHASE
 
-# Relative standard deviation of the distinct-count sketch (1%).
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch (2%).
+DISTINCT_RSD = 0.02
 # Rank error of the quantile sketch is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
+def _median(value: str) -> Column:
+    """Mean of the two middle values; the sketch gives the lower one, and of the
+    negated values the upper one."""
+    lower = F.percentile_approx(F.col(value).cast("double"), 0.5, QUANTILE_ACCURACY)
+    upper = -F.percentile_approx(-F.col(value).cast("double"), 0.5, QUANTILE_ACCURACY)
+    return (lower + upper) / 2
+
+
 def _approx_median(df: DataFrame, value: str, name: str) -> DataFrame:
-    return df.agg(
-        F.percentile_approx(F.col(value), 0.5, QUANTILE_ACCURACY).cast("double").alias(name)
-    )
+    return df.agg(_median(value).alias(name))
 
 
 def approx_log_summary(raw: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def approx_product_prices(raw: DataFrame) -> DataFrame:
     per_product = product_medians(raw.where(p.isNotNull() & ~F.isnan(p)))
     overall = per_product.agg(
         F.count(F.lit(1)).alias("n_products"),
-        F.percentile_approx("price", 0.5, QUANTILE_ACCURACY).cast("double").alias("median_of_medians"),
+        _median("price").alias("median_of_medians"),
     )
     return join_on_groups(per_product, overall, ()).select(
         "product_id", "price", "n_products", "median_of_medians"

@@ -53,9 +53,10 @@ def filter_segment(ev: DataFrame, segment: str, segments: DataFrame) -> DataFram
     return ev.join(chosen, "user_id", "left_semi")
 
 
-def segment_filtered_events(ev: DataFrame, filters: DataFrame) -> DataFrame:
-    """For every filter set, the prepared events that pass it, tagged with
-    ``filter_id``."""
+def apply_filter_sets(labelled: DataFrame, filters: DataFrame) -> DataFrame:
+    """Rows of ``labelled`` that pass each filter set, tagged with ``filter_id``.
+
+    Rows have ``hour``, ``category_main``, ``brand`` and the buyer's ``_user_segment``."""
     hours = filters.where(F.col("hour_from") <= F.col("hour_to")).select(
         FILTER_KEY,
         "categories",
@@ -63,18 +64,29 @@ def segment_filtered_events(ev: DataFrame, filters: DataFrame) -> DataFrame:
         F.col("segment").alias("_segment"),
         F.explode(F.sequence("hour_from", "hour_to")).alias("hour"),
     )
-    labelled = ev.join(
-        buyer_segments(ev).withColumnRenamed("segment", "_user_segment"), "user_id", "left"
-    )
     segment_ok = (F.col("_segment") == "all") | (
         F.col("_user_segment").isNotNull() & (F.col("_user_segment") == F.col("_segment"))
     )
-    joined = labelled.join(hours, "hour").where(
-        non_empty_or_all(F.col("categories"), F.col("category_main"))
-        & non_empty_or_all(F.col("brands"), F.col("brand"))
-        & segment_ok
+    return (
+        labelled.join(hours, "hour")
+        .where(
+            non_empty_or_all(F.col("categories"), F.col("category_main"))
+            & non_empty_or_all(F.col("brands"), F.col("brand"))
+            & segment_ok
+        )
+        .select(FILTER_KEY, *labelled.columns)
     )
-    return joined.select(FILTER_KEY, *PREPARED_COLUMNS)
+
+
+def with_user_segment(ev: DataFrame) -> DataFrame:
+    """Events with the buyer segment of their user, null for users who bought nothing."""
+    return ev.join(buyer_segments(ev).withColumnRenamed("segment", "_user_segment"), "user_id", "left")
+
+
+def segment_filtered_events(ev: DataFrame, filters: DataFrame) -> DataFrame:
+    """For every filter set, the prepared events that pass it, tagged with
+    ``filter_id``."""
+    return apply_filter_sets(with_user_segment(ev), filters).select(FILTER_KEY, *PREPARED_COLUMNS)
 
 
 def every_filter(filters: DataFrame, per_filter: DataFrame, counts: Sequence[str] = ()) -> DataFrame:

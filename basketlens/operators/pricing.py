@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import count_where, join_on_groups, round_half_even
@@ -47,41 +47,38 @@ def price_by_event_type(ev: DataFrame) -> DataFrame:
 
 def price_box_stats(ev: DataFrame, types: Sequence[str] = BOX_TYPES) -> DataFrame:
     """Box-plot figures of price per event type: exact quartiles, whiskers at
-    the furthest prices within 1.5 IQR of the box, and the outlier count."""
-    typed = ev.where(F.col("event_type").isin(*types)).select("event_type", "price")
-    q = exact_quantiles(typed, "price", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["event_type"])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    low_fence = F.col("q1") - 1.5 * F.col("iqr")
-    high_fence = F.col("q3") + 1.5 * F.col("iqr")
-    p = F.col("price")
-    whiskers = (
-        typed.join(q.select("event_type", "q1", "q3", "iqr"), "event_type")
-        .groupBy("event_type")
-        .agg(
-            F.min(F.when(p >= low_fence, p)).alias("whisker_low"),
-            F.max(F.when(p <= high_fence, p)).alias("whisker_high"),
-        )
+    the furthest prices within 1.5 IQR of the box, and the outlier count.
+
+    Events are read once and collapse to a count per type and price; everything
+    else follows from that table, which has a row for each distinct price."""
+    prices = (
+        ev.where(F.col("event_type").isin(*types) & F.col("price").isNotNull())
+        .groupBy("event_type", "price")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    counted = (
-        typed.join(whiskers, "event_type")
-        .groupBy("event_type")
-        .agg(
-            count_where((p < F.col("whisker_low")) | (p > F.col("whisker_high"))).alias("outliers")
-        )
+    whole = Window.partitionBy("event_type")
+    ranked = prices.withColumn("n", F.sum("_n").over(whole)).withColumn(
+        "_upto", F.sum("_n").over(whole.orderBy("price").rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+    def quantile(p: float) -> Column:
+        place = (F.col("n") - 1) * p
+        at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("price"))).over(whole)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        return low + (high - low) * (place - F.floor(place))
+
+    p = F.col("price")
+    boxed = (
+        ranked.withColumns({"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)})
+        .withColumn("iqr", F.col("q3") - F.col("q1"))
+        .withColumn("_inside", p.between(F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")))
     )
     return (
-        q.join(whiskers, "event_type")
-        .join(counted, "event_type")
-        .select(
-            "event_type",
-            "n",
-            "q1",
-            "median",
-            "q3",
-            "iqr",
-            "whisker_low",
-            "whisker_high",
-            "outliers",
+        boxed.groupBy("event_type", "n", "q1", "median", "q3", "iqr")
+        .agg(
+            F.min(F.when(F.col("_inside"), p)).alias("whisker_low"),
+            F.max(F.when(F.col("_inside"), p)).alias("whisker_high"),
+            F.coalesce(F.sum(F.when(~F.col("_inside"), F.col("_n"))), F.lit(0)).alias("outliers"),
         )
         .orderBy("event_type")
     )

@@ -21,6 +21,7 @@ from basketlens.functions.columns import (
     round_half_even,
 )
 from basketlens.functions.quantiles import exact_quantiles
+from basketlens.operators.filters import FILTER_KEY, apply_filter_sets, with_user_segment
 from basketlens.schema import CART, PURCHASE, UNIT, VIEW
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -29,10 +30,9 @@ DECISION_EDGES = (0, 5, 10, 30, 60)
 TOP_CATEGORIES = 5
 
 
-def hourly_intensity(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per UTC hour with events: view, cart and purchase event counts, each as a
-    share of its total, and purchases per 100 views, all rounded to 2 decimals."""
-    counts = (
+def hourly_counts(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """View, cart and purchase event counts per UTC hour."""
+    return (
         ev.where(F.col("hour").isNotNull())
         .groupBy(*by, "hour")
         .agg(
@@ -41,19 +41,38 @@ def hourly_intensity(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             count_where(is_type(PURCHASE)).alias("purchases"),
         )
     )
+
+
+def intensity_from_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``hourly_intensity`` from counts, of which an hour can have several rows."""
+    kinds = ("views", "carts", "purchases")
     # At most 24 rows per group.
     total = Window.partitionBy(*by)
-    return counts.select(
-        *by,
-        "hour",
-        "views",
-        "carts",
-        "purchases",
-        round_half_even(pct("views", F.sum("views").over(total)), 2).alias("pct_views"),
-        round_half_even(pct("carts", F.sum("carts").over(total)), 2).alias("pct_carts"),
-        round_half_even(pct("purchases", F.sum("purchases").over(total)), 2).alias("pct_purchases"),
-        round_half_even(pct("purchases", "views"), 2).alias("purchases_per_100_views"),
-    ).orderBy(*by, "hour")
+    return (
+        counts.groupBy(*by, "hour")
+        .agg(*[F.sum(k).alias(k) for k in kinds])
+        .select(
+            *by,
+            "hour",
+            *kinds,
+            *[round_half_even(pct(k, F.sum(k).over(total)), 2).alias(f"pct_{k}") for k in kinds],
+            round_half_even(pct("purchases", "views"), 2).alias("purchases_per_100_views"),
+        )
+        .orderBy(*by, "hour")
+    )
+
+
+def hourly_intensity(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per UTC hour with events: view, cart and purchase event counts, each as a
+    share of its total, and purchases per 100 views, all rounded to 2 decimals."""
+    return intensity_from_counts(hourly_counts(ev, by), by)
+
+
+def filtered_hourly_intensity(ev: DataFrame, filters: DataFrame) -> DataFrame:
+    """``hourly_intensity`` of every saved filter set.  Events are counted by all
+    that filters test before any filter is applied."""
+    counts = hourly_counts(with_user_segment(ev), ("category_main", "brand", "_user_segment"))
+    return intensity_from_counts(apply_filter_sets(counts, filters), (FILTER_KEY,))
 
 
 def peak_intensity_hour(ev: DataFrame) -> DataFrame:

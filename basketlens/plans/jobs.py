@@ -41,6 +41,7 @@ from basketlens.sources.tables import (
     write_events_csv,
     write_table,
 )
+from basketlens.functions.columns import count_where
 from basketlens.sources.workspace import materialize, new_run_folder
 
 
@@ -69,15 +70,14 @@ def store_raw_log(spark: SparkSession, source: str, dest: str) -> DataFrame:
     from basketlens.sources.tables import read_events_csv
 
     raw = read_events_csv(spark, source) if source.endswith(".csv") else read_events_parquet(spark, source)
-    write_table(raw, dest)
-    return read_events_parquet(spark, dest)
+    return read_events_parquet(spark, write_table(raw, dest))
 
 
 def store_prepared_events(spark: SparkSession, raw_path: str, dest: str) -> DataFrame:
     """Prepare the raw log at ``raw_path`` and store it at ``dest`` as Parquet,
     one folder per date, replacing any previous table there."""
-    write_table(prepare(read_events_parquet(spark, raw_path)), dest, partition_by=("date",))
-    return read_prepared_table(spark, dest)
+    stored = write_table(prepare(read_events_parquet(spark, raw_path)), dest, partition_by=("date",))
+    return read_prepared_table(spark, stored)
 
 
 def read_prepared_table(spark: SparkSession, path: str) -> DataFrame:
@@ -362,12 +362,15 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Dashboard ---------------------------------------------------------------------
 
-def _filtered(spark: SparkSession, root: str) -> DataFrame:
-    """Filtered events of every saved filter set, stored once: each per-filter
-    analysis fans out into several branches over them."""
-    return materialize(
-        filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
-    )
+#: What every analysis of units needs of an event.
+_UNIT_EVENTS = ("user_session", "product_id", "event_type")
+
+
+def _filtered(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The given columns of the events of every saved filter set, stored once:
+    each per-filter analysis fans out into several branches over them."""
+    events = filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
+    return materialize(events.select("filter_id", *columns), "filtered-events")
 
 
 def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
@@ -375,36 +378,41 @@ def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_brand_mix(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_mix(_filtered(spark, root), "electronics", min_carts=100, by=["filter_id"])
+    events = _filtered(spark, root, *_UNIT_EVENTS, "event_time", "category_main", "brand")
+    return brands.brand_mix(events, "electronics", min_carts=100, by=["filter_id"])
 
 
 def filtered_revenue_at_stake(spark: SparkSession, root: str) -> DataFrame:
-    return abandonment.revenue_at_stake(_filtered(spark, root), by=["filter_id"])
+    events = _filtered(spark, root, *_UNIT_EVENTS, "event_time", "category_main", "price")
+    return abandonment.revenue_at_stake(events, by=["filter_id"])
 
 
 def filtered_abandonment_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return abandonment.abandonment_by_category(_filtered(spark, root), 500, by=["filter_id"]).select(
+    events = _filtered(spark, root, *_UNIT_EVENTS, "category_main")
+    return abandonment.abandonment_by_category(events, 500, by=["filter_id"]).select(
         "filter_id", "category_main", "units", "reached_cart", "purchased", "abandoned", "abandon_rate"
     )
 
 
 def filtered_repurchase_timing(spark: SparkSession, root: str) -> DataFrame:
-    per_filter = retention.repurchase_timing(_filtered(spark, root), by=["filter_id"])
+    events = _filtered(spark, root, "user_id", "user_session", "event_type", "event_time", "category_main")
+    per_filter = retention.repurchase_timing(events, by=["filter_id"])
     return filters.every_filter(
         dashboard_filters(spark, root), per_filter, counts=("n_recurrent", "n_cat_pairs")
     ).orderBy("filter_id")
 
 
 def filtered_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
-    return timing.hourly_intensity(_filtered(spark, root), by=["filter_id"])
+    return timing.filtered_hourly_intensity(prepared_events(spark, root), dashboard_filters(spark, root))
 
 
 def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.price_vs_conversion(_filtered(spark, root), 500, by=["filter_id"])
+    events = _filtered(spark, root, *_UNIT_EVENTS, "category_main", "price")
+    return pricing.price_vs_conversion(events, 500, by=["filter_id"])
 
 
 def filtered_decision_speed(spark: SparkSession, root: str) -> DataFrame:
-    per_filter = timing.decision_speed(_filtered(spark, root), by=["filter_id"])
+    per_filter = timing.decision_speed(_filtered(spark, root, *_UNIT_EVENTS, "event_time"), by=["filter_id"])
     return filters.every_filter(
         dashboard_filters(spark, root), per_filter, counts=("n_units", "n_neg", "n_valid")
     ).orderBy("filter_id")
@@ -415,7 +423,10 @@ def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.filtered_kpis_from_events(_filtered(spark, root), dashboard_filters(spark, root))
+    return kpis.filtered_kpis_from_events(
+        _filtered(spark, root, "user_id", *_UNIT_EVENTS, "event_time", "category_main", "brand", "price", "hour"),
+        dashboard_filters(spark, root),
+    )
 
 
 # Sampling ----------------------------------------------------------------------
@@ -429,11 +440,25 @@ def sample_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_sample(spark: SparkSession, root: str) -> DataFrame:
-    return sampling.user_sample(raw_events(spark, root), sampling_requests(spark, root))
+    """Store the events of every request's chosen users and return the stored rows."""
+    sample = sampling.user_sample(raw_events(spark, root), sampling_requests(spark, root))
+    return _stored_sample(spark, sample, new_run_folder(spark, "user_sample"))
 
 
 def event_sample(spark: SparkSession, root: str) -> DataFrame:
-    return sampling.event_sample(raw_events(spark, root), sampling_requests(spark, root))
+    """Store every request's sample of single events and return the stored rows."""
+    sample = sampling.event_sample(raw_events(spark, root), sampling_requests(spark, root))
+    return _stored_sample(spark, sample, new_run_folder(spark, "event_sample"))
+
+
+def _stored_sample(spark: SparkSession, sample: DataFrame, dest: str) -> DataFrame:
+    path = write_table(sample, dest, partition_by=("request_id",))
+    return spark.read.schema(sample.schema).parquet(path).select(*sample.columns)
+
+
+def sample_report(spark: SparkSession, root: str) -> DataFrame:
+    """Store every requested sample, then count its events by type, users and sessions."""
+    return store_samples(spark, root, new_run_folder(spark, "samples"))
 
 
 def store_samples(spark: SparkSession, root: str, dest: str) -> DataFrame:
@@ -444,17 +469,18 @@ def store_samples(spark: SparkSession, root: str, dest: str) -> DataFrame:
     raw = raw_events(spark, root)
     req = sampling_requests(spark, root)
     samples = sampling.user_sample(raw, req).unionByName(sampling.event_sample(raw, req))
-    write_table(samples, dest, partition_by=("request_id",))
-    stored = spark.read.parquet(dest)
-    return (
-        stored.groupBy("request_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("user_session").alias("sessions"),
-        )
-        .orderBy("request_id")
+    stored = _stored_sample(spark, samples, dest)
+    of_type = lambda name: count_where(F.col("event_type") == name)
+    counts = stored.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("user_session").alias("sessions"),
+        of_type("view").alias("views"),
+        of_type("cart").alias("carts"),
+        of_type("purchase").alias("purchases"),
     )
+    asked = req.where(F.col("method").isin("users", "events")).select("request_id", "method", "target_events")
+    return asked.join(counts, "request_id", "left").na.fill(0, counts.columns[1:]).orderBy("request_id")
 
 
 # Retired definitions -----------------------------------------------------------

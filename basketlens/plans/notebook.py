@@ -52,16 +52,19 @@ def analyses(raw: DataFrame, ev: DataFrame, category: str, min_units: int, min_c
         "closing_gap": funnel.closing_gap(ev, min_units),
         "abandonment_summary": abandonment.abandonment_summary(ev),
         "abandonment_by_category": abandonment.abandonment_by_category(ev, min_units),
+        "abandoned_units": abandonment.abandoned_units(ev),
         "revenue_at_stake": abandonment.revenue_at_stake(ev),
         "revenue_at_stake_total": abandonment.revenue_at_stake_total(ev),
         "recovery_scenarios": abandonment.recovery_scenarios(ev),
         "stake_top_n_and_rest": abandonment.stake_top_n_and_rest(ev),
         "brand_mix": brands.brand_mix(ev, category, min_carts),
+        "top_cart_brands": brands.top_cart_brands(ev, category, min_carts=min_carts, n=8),
         "brand_coverage": brands.brand_coverage(ev, category),
         "brand_revenue_at_stake": brands.brand_revenue_at_stake(ev, category, min_carts),
         "price_by_event_type": pricing.price_by_event_type(ev),
         "price_box_stats": pricing.price_box_stats(ev),
         "event_price_histogram": pricing.event_price_histogram(ev),
+        "product_price_histogram": pricing.product_price_histogram(raw, bins=60),
         "category_prices": pricing.category_prices(ev),
         "price_vs_conversion": pricing.price_vs_conversion(ev, min_units),
         "hourly_intensity": timing.hourly_intensity(ev),
@@ -75,6 +78,7 @@ def analyses(raw: DataFrame, ev: DataFrame, category: str, min_units: int, min_c
         "retention_upside": retention.retention_upside(ev),
         "repurchase_timing": retention.timing_from_pairs(pairs),
         "repurchase_days_histogram": equal_width_histogram(pairs.where(F.col("days") <= 30), "days", 30),
+        "describe_decision_minutes": profile.describe_numeric(times.where(m >= 0), "minutes"),
         "decision_speed": timing.speed_from_times(times),
         "decision_time_buckets": timing.decision_time_buckets(ev),
         "decision_time_histogram": equal_width_histogram(times.where((m >= 0) & (m <= 60)), "minutes", 30),
@@ -97,13 +101,10 @@ def run_notebook_analysis(
     with its name, path and row count."""
     raw = read_shop_events(spark, root)
     prepared_path = os.path.join(dest, "prepared_events")
-    write_table(prepare_events(raw), prepared_path, partition_by=("date",))
-    ev = read_prepared_table(spark, prepared_path)
+    ev = read_prepared_table(spark, write_table(prepare_events(raw), prepared_path, partition_by=("date",)))
     index = []
     for name, df in analyses(raw, ev, category, min_units, min_carts).items():
-        path = os.path.join(dest, name)
-        write_table(df, path)
-        index.append((name, path))
+        index.append((name, write_table(df, os.path.join(dest, name))))
     tables = spark.createDataFrame(index, "table string, path string")
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")

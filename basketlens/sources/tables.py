@@ -2,12 +2,14 @@
 
 Every reader takes the schema it expects and fails loudly on a missing input or
 a column of another type, instead of letting a mistyped column flow into the
-analysis.  Writers replace a table as a whole on rerun.
+analysis.  Writers add a whole new version of a table, and readers take the newest.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +66,20 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw event log as a CSV export with a header line.
 
     The declared schema is applied, so nothing is inferred and a malformed
-    file fails instead of silently changing types.
+    file fails instead of silently changing types.  An empty field is null, a
+    quoted empty one an empty string; quoted text can hold line breaks.
     """
     return (
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .select(*RAW_COLUMNS)
     )
@@ -91,25 +100,47 @@ def read_sampling_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_checked(spark, table_path(root, "sampling_requests"), SAMPLING_REQUESTS_SCHEMA)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Store ``df`` as a Parquet table at ``path``, replacing any previous
-    content as a whole.  Spark's commit protocol only publishes files of
-    finished tasks, and ``_SUCCESS`` marks a complete table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """The newest complete version of the table in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(folder)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted((f.getPath().getName() for f in files.listStatus(root)), reverse=True) if files.exists(root) else []
+    for name in versions:
+        if files.exists(path(f"{folder}/{name}/_SUCCESS")):
+            return f"{folder}/{name}"
+    raise FileNotFoundError(f"no complete table under {folder}")
+
+
+def _new_version(folder: str) -> str:
+    return os.path.join(folder, f"v{time.time_ns():020d}-{uuid.uuid4().hex}")
+
+
+def write_table(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Store ``df`` as a new version of the Parquet table in ``folder``.
+
+    Readers take the newest complete version, so the table before stays whole
+    until this one is, also if the write fails.  Earlier versions are kept.
+    With ``partition_by`` a folder's rows are brought together first, so the
+    number of files follows the amount of data.  Returns the version's path."""
+    path = _new_version(folder)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    return path
 
 
-def write_events_csv(df: DataFrame, path: str) -> None:
-    """Store events as CSV files with a header line, replacing the folder whole.
+def write_events_csv(df: DataFrame, folder: str) -> str:
+    """Store events as a new version of the CSV table in ``folder``, with header lines.
 
     Times are written to the second without a zone, NULL as an empty field,
-    and text is quoted where needed so commas and quotes survive.
+    and text is quoted where needed so commas and quotes survive.  The table
+    before stays whole until this version is complete.  Returns its path.
     """
+    path = _new_version(folder)
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
@@ -119,9 +150,10 @@ def write_events_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    return path
 
 
-def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back prepared events written by ``write_events_csv``."""
     from basketlens.schema import PREPARED_SCHEMA
 
@@ -134,6 +166,6 @@ def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(latest_version(spark, folder))
         .select(*PREPARED_COLUMNS)
     )

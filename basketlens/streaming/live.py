@@ -17,26 +17,27 @@ schema; every micro-batch goes through ``foreachBatch``:
    from the stored table.
 
 Progress lives in the checkpoint folder, so a stopped query resumes where it
-stopped and neither loses nor repeats a row.  Each publication goes to its own
-``batch=<id>/<attempt>`` folder; ``latest_result`` reads the newest complete
-one.
+stopped and neither loses nor repeats a row.  Each publication is a new version
+of its table, and ``latest_result`` reads the newest complete one, so half a
+version left by a stop is never read.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.functions.columns import count_where, is_type, pct, round_half_even
 from basketlens.operators.abandonment import abandonment_summary, revenue_at_stake
 from basketlens.operators.funnel import global_funnel
 from basketlens.operators.prepare import prepare_events
-from basketlens.schema import CART, PREPARED_COLUMNS, PREPARED_SCHEMA, PURCHASE, RAW_COLUMNS, RAW_SCHEMA, VIEW
+from basketlens.operators.timing import hourly_counts, intensity_from_counts
+from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from basketlens.sources.tables import latest_version, write_table
 
 RESULTS = ("revenue_at_stake", "global_funnel", "hourly_intensity")
 
@@ -73,59 +74,25 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def append_new_prepared(spark: SparkSession, batch: DataFrame, table: str) -> DataFrame:
+def _on_dates(dates: Sequence[date | None]) -> Column:
+    """Whether a row's date is one of ``dates``, where null equals null."""
+    known = [d for d in dates if d is not None]
+    on = F.coalesce(F.col("date").isin(*known), F.lit(False)) if known else F.lit(False)
+    return on | F.col("date").isNull() if None in dates else on
+
+
+def append_new_prepared(spark: SparkSession, batch: DataFrame, table: str) -> list[date | None]:
     """Prepare ``batch``, drop rows the stored table already holds, append the
-    rest to ``table`` (partitioned by date).  Returns the dates touched."""
+    rest to ``table`` (partitioned by date).  Returns the dates touched.  A first
+    batch of which nothing remains creates an empty table."""
     fresh = prepare_events(batch)
     dates = [r["date"] for r in fresh.select("date").distinct().collect()]
-    if not dates:
-        return spark.createDataFrame([], "date date")
     if _table_exists(spark, table):
-        known = [d for d in dates if d is not None]
-        stored = read_prepared(spark, table)
-        cond = F.col("date").isin(*known) if known else F.lit(False)
-        if None in dates:
-            cond = cond | F.col("date").isNull()
-        stored = stored.where(cond)
+        stored = read_prepared(spark, table).where(_on_dates(dates))
         same = [fresh[c].eqNullSafe(stored[c]) for c in RAW_COLUMNS]
         fresh = fresh.join(stored, same, "left_anti")
-    fresh.write.mode("append").partitionBy("date").parquet(table)
-    return spark.createDataFrame([(d,) for d in dates], "date date")
-
-
-def hourly_partials(prepared: DataFrame) -> DataFrame:
-    """Per date and hour: view, cart and purchase event counts."""
-    return (
-        prepared.where(F.col("hour").isNotNull())
-        .groupBy("date", "hour")
-        .agg(
-            count_where(is_type(VIEW)).alias("views"),
-            count_where(is_type(CART)).alias("carts"),
-            count_where(is_type(PURCHASE)).alias("purchases"),
-        )
-    )
-
-
-def hourly_from_partials(partials: DataFrame) -> DataFrame:
-    """hourly_intensity from per-date partial counts."""
-    from pyspark.sql import Window
-
-    counts = partials.groupBy("hour").agg(
-        F.sum("views").cast("long").alias("views"),
-        F.sum("carts").cast("long").alias("carts"),
-        F.sum("purchases").cast("long").alias("purchases"),
-    )
-    total = Window.partitionBy()
-    return counts.select(
-        "hour",
-        "views",
-        "carts",
-        "purchases",
-        round_half_even(pct("views", F.sum("views").over(total)), 2).alias("pct_views"),
-        round_half_even(pct("carts", F.sum("carts").over(total)), 2).alias("pct_carts"),
-        round_half_even(pct("purchases", F.sum("purchases").over(total)), 2).alias("pct_purchases"),
-        round_half_even(pct("purchases", "views"), 2).alias("purchases_per_100_views"),
-    ).orderBy("hour")
+    fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table)
+    return dates
 
 
 def funnel_with_abandonment(ev: DataFrame) -> DataFrame:
@@ -136,53 +103,35 @@ def funnel_with_abandonment(ev: DataFrame) -> DataFrame:
     return join_on_groups(global_funnel(ev), ab, ())
 
 
-def _publish(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.parquet(os.path.join(folder, f"batch={batch_id:012d}", uuid.uuid4().hex))
-
-
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete publication under ``folder``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = sorted((s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()), reverse=True)
-    for b in batches:
-        for attempt in fs.listStatus(jvm.org.apache.hadoop.fs.Path(folder, b)):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
-                return spark.read.parquet(attempt.getPath().toString())
-    raise FileNotFoundError(f"no complete result under {folder}")
+    return spark.read.parquet(latest_version(spark, folder))
+
+
+def _recount_hours(spark: SparkSession, ev: DataFrame, dates: Sequence[date | None], folder: str) -> DataFrame:
+    """Counts per date and hour, recounted for ``dates`` and kept from the last
+    complete version for all others."""
+    counts = hourly_counts(ev.where(_on_dates(dates)), ("date",))
+    if _table_exists(spark, folder):
+        counts = counts.unionByName(latest_result(spark, folder).where(~_on_dates(dates)))
+    return spark.read.parquet(write_table(counts, folder))
 
 
 def _batch_handler(
     spark: SparkSession, table: str, results: str | None, wanted: tuple[str, ...]
 ) -> Callable[[DataFrame, int], None]:
-    partial_path = os.path.join(results, "_hourly_partials") if results else None
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = append_new_prepared(spark, batch, table)
-        if not results or not _table_exists(spark, table):
+        dates = append_new_prepared(spark, batch, table)
+        if not results:
             return
         ev = read_prepared(spark, table)
         if "hourly_intensity" in wanted:
-            dates = [r["date"] for r in touched.collect()]
-            known = [d for d in dates if d is not None]
-            cond = F.col("date").isin(*known) if known else F.lit(False)
-            if None in dates:
-                cond = cond | F.col("date").isNull()
-            # Recount only the touched dates; earlier partials stay valid.
-            # A re-executed batch writes a second, equally valid recount under
-            # a new attempt id; one recount per date is picked below.
-            version = F.lit(f"{batch_id:012d}-{uuid.uuid4().hex}")
-            fresh = hourly_partials(ev.where(cond)).withColumn("_version", version)
-            fresh.write.mode("append").parquet(partial_path)
-            parts = spark.read.parquet(partial_path)
-            latest = parts.groupBy("date").agg(F.max("_version").alias("_version"))
-            current = parts.join(latest, ["date", "_version"]).drop("_version")
-            _publish(hourly_from_partials(current), os.path.join(results, "hourly_intensity"), batch_id)
+            counts = _recount_hours(spark, ev, dates, os.path.join(results, "_hourly_counts"))
+            write_table(intensity_from_counts(counts), os.path.join(results, "hourly_intensity"))
         if "revenue_at_stake" in wanted:
-            _publish(revenue_at_stake(ev), os.path.join(results, "revenue_at_stake"), batch_id)
+            write_table(revenue_at_stake(ev), os.path.join(results, "revenue_at_stake"))
         if "global_funnel" in wanted:
-            _publish(funnel_with_abandonment(ev), os.path.join(results, "global_funnel"), batch_id)
+            write_table(funnel_with_abandonment(ev), os.path.join(results, "global_funnel"))
 
     return handle
 

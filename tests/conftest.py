@@ -1,58 +1,5 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Fixtures for all tests in this folder."""
 
-from __future__ import annotations
+from tests.fixtures import odd, scratch_dir, sf001, sf0001, spark
 
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="basketlens-test-")
-    session = (
-        SparkSession.builder.master("local[4]")
-        .appName("basketlens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .config("spark.driver.memory", "4g")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture()
-def scratch_dir() -> str:
-    return tempfile.mkdtemp(prefix="basketlens-run-")
+__all__ = ["odd", "scratch_dir", "sf001", "sf0001", "spark"]

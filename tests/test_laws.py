@@ -14,7 +14,7 @@ from basketlens.operators import approx, funnel, profile, sampling
 from basketlens.operators.prepare import prepare_events
 from basketlens.plans import jobs
 from basketlens.schema import PREPARED_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
-from basketlens.sources.tables import SchemaMismatch, read_events_csv, read_events_parquet, read_prepared_csv, write_events_csv
+from basketlens.sources.tables import SchemaMismatch, latest_version, read_events_csv, read_events_parquet, read_prepared_csv, write_events_csv
 from basketlens.streaming.live import latest_result, read_prepared, start_live_preparation
 
 
@@ -140,11 +140,11 @@ def test_csv_round_trip_with_awkward_text(spark, scratch_dir):
     ]
     ev = prepare_events(spark.createDataFrame(rows, RAW_SCHEMA))
     path = os.path.join(scratch_dir, "csv")
-    write_events_csv(ev, path)
+    stored = write_events_csv(ev, path)
     back = read_prepared_csv(spark, path)
     assert rows_of(back, PREPARED_COLUMNS) == rows_of(ev, PREPARED_COLUMNS)
     first_line = open(
-        next(os.path.join(path, f) for f in sorted(os.listdir(path)) if f.endswith(".csv"))
+        next(os.path.join(stored, f) for f in sorted(os.listdir(stored)) if f.endswith(".csv"))
     ).readline().strip()
     assert first_line == ",".join(PREPARED_COLUMNS)
 
@@ -200,10 +200,7 @@ def test_store_samples_reports_each_stored_sample(spark, sf0001, scratch_dir):
     req = jobs.sampling_requests(spark, sf0001)
     cal = {r.request_id: r.n_users for r in sampling.calibrate_sample(raw, req).collect()}
     for rid, n in cal.items():
-        if n == 0:
-            assert rid not in report
-        else:
-            assert report[rid].users == n
-    stored = spark.read.parquet(dest)
+        assert report[rid].users == n
+    stored = spark.read.parquet(latest_version(spark, dest))
     assert set(stored.columns) == {"request_id", *RAW_COLUMNS}
     assert stored.count() == sum(r.events for r in report.values())
