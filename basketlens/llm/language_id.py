@@ -66,20 +66,26 @@ class TextModel(NamedTuple):
 
 
 def train_text_model(
-    labelled: DataFrame, rows_per_language: int = 2000, text: str = "text", language: str = "lang"
+    labelled: DataFrame, texts_per_language: int = 1000, text: str = "text", language: str = "lang"
 ) -> TextModel:
     """A model of every language in ``labelled``.
 
-    Counts letter runs in at most ``rows_per_language`` texts of each language,
-    the same ones in every run.  Rows without text or language are left out."""
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        labelled.select(F.col(language).alias("language"), F.col(text).alias("text"))
-        .where("language is not null and length(text) > 2")
+    Counts letter runs in ``texts_per_language`` different texts of each language,
+    the same ones in every run; copies of a text count again.  Rows without text or language are left out."""
+    coded = labelled.select(
+        F.col(language).alias("language"), F.col(text).alias("text"), F.xxhash64(text).alias("code")
+    ).where("language is not null and length(text) > 2")
+    # The texts with the smallest hashes are found by their hashes alone, so no text is shuffled.
+    order = Window.partitionBy("language").orderBy("code")
+    last = (
+        coded.groupBy("language", "code")
+        .agg(F.lit(1))
         .withColumn("_turn", F.row_number().over(order))
-        .where(F.col("_turn") <= rows_per_language)
-        .select("language", "text")
+        .where(F.col("_turn") <= texts_per_language)
+        .groupBy("language")
+        .agg(F.max("code").alias("last"))
     )
+    sample = coded.join(last, "language").where("code <= last").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}

@@ -41,6 +41,7 @@ class LicenceAutomaton:
         self.link, self.length = [-1], [0]
         ends: dict[int, list[tuple[int, int]]] = defaultdict(list)
         codes = [words.codes[a:b] for a, b in zip(words.first, words.first[1:], strict=False)]
+        self.texts = [text.tolist() for text in codes]
         for which, text in enumerate(codes):
             state = 0
             for at, code in enumerate(text.tolist(), 1):
@@ -95,15 +96,22 @@ class LicenceAutomaton:
         return state
 
     def stream(self, codes: Sequence[int], least: int):
-        """Matching statistics of a run of words: licence names by last word,
-        and pieces of at least ``least`` words that can't be longer, as
-        (past-the-end word, words, state)."""
+        """Matching statistics of a run of words: licence names by first word,
+        and pieces of notices of at least ``least`` words that can't be longer,
+        as (past-the-end word, words, notice, past-the-end word there)."""
         names, pieces = [], []
         state = size = 0
         for at, code in enumerate([*codes, None]):
+            # Shorter endings of the match can stand in other notices.
+            ending, words, seen = state, size, set()
+            while words >= least:
+                for which, until in self.places.get(ending, ()):
+                    if (which, until) not in seen and self.texts[which][until : until + 1] != [code]:
+                        pieces.append((at, words, which, until))
+                    seen.add((which, until))
+                ending = self.link[ending]
+                words = self.length[ending]
             following = self.next[state].get(code)
-            if following is None and size >= least:
-                pieces.append((at, size, state))
             while following is None and state:
                 state = self.link[state]
                 size = self.length[state]
@@ -185,9 +193,8 @@ def scan_licences(
             base = first - int(words.first[doc])
             named, longest = automaton.stream(words.codes[first : int(near[b - 1]) + 2].tolist(), least_words)
             names[doc] += [{"word": base + at, "label": label} for at, label in named]
-            for end, size, state in longest:
-                for which, until in automaton.places.get(state, ()):
-                    pieces[doc, which].append((base + end - size, base + end, until - size, until))
+            for end, size, which, until in longest:
+                pieces[doc, which].append((base + end - size, base + end, until - size, until))
         for (doc, which), own in pieces.items():
             for first, last, covered in _chains(own, gap):
                 share = min(1.0, covered / automaton.sizes[which])
