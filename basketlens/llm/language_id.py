@@ -85,7 +85,8 @@ def train_text_model(
         .groupBy("language")
         .agg(F.max("code").alias("last"))
     )
-    sample = coded.join(last, "language").where("code <= last").select("language", "text")
+    # The model has a row for each language in the driver, so there are few of them.
+    sample = coded.join(F.broadcast(last), "language").where("code <= last").select("language", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
