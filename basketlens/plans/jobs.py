@@ -378,7 +378,7 @@ def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_brand_mix(spark: SparkSession, root: str) -> DataFrame:
-    events = _filtered(spark, root, *_UNIT_EVENTS, "event_time", "category_main", "brand")
+    events = _filtered(spark, root, *_UNIT_EVENTS, "event_time", "category_main", "brand", "price")
     return brands.brand_mix(events, "electronics", min_carts=100, by=["filter_id"])
 
 
