@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import count_where, pct
+from basketlens.functions.columns import count_where, first_non_null_by_time, pct
 from basketlens.operators.units import flag_aggregates, unit_flags
 from basketlens.schema import UNIT
 
@@ -151,3 +151,28 @@ def closing_gap(
     if categories:
         out = out.where(F.col("category_main").isin(*categories))
     return out.orderBy(*by, F.desc("gap_points"), "category_main")
+
+
+def brand_funnel(ev: DataFrame, min_units: int = 500) -> DataFrame:
+    """The unit funnel per brand within each main category, for brands with at
+    least ``min_units`` units there.
+
+    A unit's brand is that of its earliest event with one, so its events
+    lacking the brand still count."""
+    keys = [*UNIT, "category_main"]
+    units = ev.dropna(subset=keys).groupBy(*keys).agg(*flag_aggregates(), first_non_null_by_time("brand").alias("brand"))
+    funnel = funnel_from_units(units.where("brand is not null"), ["category_main", "brand"])
+    return (
+        funnel.where(F.col("n_units") >= min_units)
+        .select(
+            "category_main",
+            "brand",
+            F.col("n_units").alias("units"),
+            "reached_cart",
+            "purchased",
+            "cart_rate",
+            "conv_rate",
+            "cart_to_purchase",
+        )
+        .orderBy("category_main", F.desc("conv_rate"), "brand")
+    )

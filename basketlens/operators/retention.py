@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
+    MONEY_TYPE,
     count_where,
     days_between,
     is_type,
@@ -118,15 +119,10 @@ def retention_upside(ev: DataFrame, rate: float = UPSIDE_RATE) -> DataFrame:
     )
 
 
-def purchase_occasions(ev: DataFrame, by: Sequence[str] = (), max_rank: int | None = None) -> DataFrame:
-    """Each buyer's purchase occasions in time order: first purchase time, most
-    bought category (ties to the alphabetically first) and 1-based rank.
-
-    ``max_rank`` keeps only the first occasions of each buyer; Spark then trims
-    every buyer to that many rows before the shuffle, so a buyer with very
-    many occasions does not load one task.
-    """
-    occ = (
+def occasions(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each buyer's purchase occasions: first purchase time and most bought
+    category (ties to the alphabetically first)."""
+    return (
         purchases(ev)
         .where(F.col("user_session").isNotNull())
         .groupBy(*by, "user_id", "user_session")
@@ -135,8 +131,17 @@ def purchase_occasions(ev: DataFrame, by: Sequence[str] = (), max_rank: int | No
             F.mode("category_main", deterministic=True).alias("category"),
         )
     )
+
+
+def purchase_occasions(ev: DataFrame, by: Sequence[str] = (), max_rank: int | None = None) -> DataFrame:
+    """Each buyer's purchase occasions in time order, with their 1-based rank.
+
+    ``max_rank`` keeps only the first occasions of each buyer; Spark then trims
+    every buyer to that many rows before the shuffle, so a buyer with very
+    many occasions does not load one task.
+    """
     w = Window.partitionBy(*by, "user_id").orderBy(F.asc_nulls_last("t"), "user_session")
-    ranked = occ.withColumn("rank", F.row_number().over(w))
+    ranked = occasions(ev, by).withColumn("rank", F.row_number().over(w))
     if max_rank is not None:
         ranked = ranked.where(F.col("rank") <= max_rank)
     return ranked.select(*by, "user_id", "user_session", "t", "category", "rank")
@@ -199,3 +204,41 @@ def timing_from_pairs(pairs: DataFrame, by: Sequence[str] = (), median: DataFram
 def repurchase_timing(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How soon repeat buyers buy again and how often in the same category."""
     return timing_from_pairs(repurchase_pairs(ev, by), by)
+
+
+def daily_sales_trend(ev: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue of every calendar day from the first sale to the
+    last, with the part of first-time buyers and a seven-day average of revenue."""
+    per_buyer = (
+        purchases(ev)
+        .where("date is not null")
+        .groupBy("date", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast(MONEY_TYPE)).alias("spent"))
+        .withColumn("new", F.col("date") == F.min("date").over(Window.partitionBy("user_id")))
+    )
+    days = per_buyer.groupBy("date").agg(
+        F.sum("n").alias("purchases"),
+        F.count(F.lit(1)).alias("buyers"),
+        count_where(F.col("new")).alias("new_buyers"),
+        F.sum("spent").alias("revenue"),
+        F.sum(F.when(F.col("new"), F.col("spent"))).alias("new_revenue"),
+    )
+    calendar = days.agg(F.min("date").alias("first"), F.max("date").alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("date")
+    )
+    # One row per calendar day, so a window over all of them is small.
+    week = Window.orderBy("date").rowsBetween(-6, 0)
+    filled = lambda c: F.coalesce(c, F.lit(0))
+    money = lambda c: filled(c).cast("double").alias(c)
+    return (
+        calendar.join(days, "date", "left")
+        .withColumn("revenue_7d", F.sum(filled("revenue")).over(week).cast("double") / F.count(F.lit(1)).over(week))
+        .select(
+            "date",
+            *[filled(c).alias(c) for c in ("purchases", "buyers", "new_buyers")],
+            money("revenue"),
+            money("new_revenue"),
+            "revenue_7d",
+        )
+        .orderBy("date")
+    )

@@ -18,6 +18,8 @@ from basketlens.operators import (
     abandonment,
     approx,
     brands,
+    campaigns,
+    comparison,
     concentration,
     filters,
     funnel,
@@ -27,6 +29,7 @@ from basketlens.operators import (
     retention,
     retired,
     sampling,
+    sessions,
     timing,
     units,
 )
@@ -124,6 +127,10 @@ def category_funnel(spark: SparkSession, root: str) -> DataFrame:
     return funnel.category_funnel(prepared_events(spark, root), min_units=500)
 
 
+def brand_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.brand_funnel(prepared_events(spark, root), min_units=500)
+
+
 def closing_gap(spark: SparkSession, root: str) -> DataFrame:
     return funnel.closing_gap(prepared_events(spark, root), min_units=500)
 
@@ -225,6 +232,39 @@ def repurchase_days_histogram(spark: SparkSession, root: str) -> DataFrame:
     return equal_width_histogram(pairs.where(F.col("days") <= 30), "days", 30).orderBy("bin")
 
 
+def daily_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    return retention.daily_sales_trend(prepared_events(spark, root))
+
+
+# Sessions and comparisons ------------------------------------------------------
+
+def session_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.session_length_profile(prepared_events(spark, root), materialize)
+
+
+def behaviour_signals(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.behaviour_signals(prepared_events(spark, root), materialize)
+
+
+def compared_products(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.compared_products(prepared_events(spark, root), top=3)
+
+
+# Campaigns ---------------------------------------------------------------------
+
+def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.cart_recovery_list(prepared_events(spark, root))
+
+
+def repurchase_nudges(spark: SparkSession, root: str) -> DataFrame:
+    return campaigns.repurchase_nudges(prepared_events(spark, root))
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Who buys in the last week of October 2019, from what they did before."""
+    return campaigns.purchase_propensity(prepared_events(spark, root), "2019-10-25")
+
+
 # Timing ------------------------------------------------------------------------
 
 def hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
