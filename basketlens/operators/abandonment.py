@@ -22,8 +22,12 @@ RECOVERY_RATES = (0.05, 0.10, 0.20)
 
 def abandonment_summary(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Carts reached, bought and abandoned, and abandon_rate = 100 - cart_to_purchase."""
-    f = global_funnel(ev, by)
-    return f.select(
+    return abandonment_from_funnel(global_funnel(ev, by), by)
+
+
+def abandonment_from_funnel(funnel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``abandonment_summary`` out of a ``global_funnel`` table."""
+    return funnel.select(
         *by,
         "reached_cart",
         "purchased",
@@ -34,8 +38,12 @@ def abandonment_summary(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def abandonment_by_category(ev: DataFrame, min_units: int = 500, by: Sequence[str] = ()) -> DataFrame:
     """category_funnel plus abandoned units and abandon_rate, worst first."""
-    cf = category_funnel(ev, min_units, by=by)
-    return cf.withColumns(
+    return abandonment_from_categories(category_funnel(ev, min_units, by=by), by)
+
+
+def abandonment_from_categories(categories: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``abandonment_by_category`` out of a ``category_funnel`` table."""
+    return categories.withColumns(
         {
             "abandoned": F.col("reached_cart") - F.col("purchased"),
             "abandon_rate": F.lit(100.0) - F.col("cart_to_purchase"),
@@ -67,7 +75,12 @@ def stake_by_category(abandoned: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def revenue_at_stake(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue in abandoned carts per main category, largest first."""
-    return stake_by_category(abandoned_units(ev, by), by).orderBy(
+    return stake_from_abandoned(abandoned_units(ev, by), by)
+
+
+def stake_from_abandoned(abandoned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``revenue_at_stake`` out of an ``abandoned_units`` table."""
+    return stake_by_category(abandoned, by).orderBy(
         *by, F.desc("revenue_at_stake"), "category_main"
     )
 
@@ -75,12 +88,16 @@ def revenue_at_stake(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def revenue_at_stake_total(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Total abandoned-cart revenue, uncategorised carts included, beside the
     category with the most at stake."""
-    ab = abandoned_units(ev, by)
-    grouped = ab.groupBy(*by) if by else ab.groupBy()
+    return total_from_abandoned(abandoned_units(ev, by), by)
+
+
+def total_from_abandoned(abandoned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``revenue_at_stake_total`` out of an ``abandoned_units`` table."""
+    grouped = abandoned.groupBy(*by) if by else abandoned.groupBy()
     total = grouped.agg(
         F.count(F.lit(1)).alias("abandoned_units"), money_sum("price").alias("total_at_stake")
     )
-    stake = stake_by_category(ab, by)
+    stake = stake_by_category(abandoned, by)
     w = Window.partitionBy(*by).orderBy(F.desc("revenue_at_stake"), "category_main")
     top = (
         stake.withColumn("_r", F.row_number().over(w))
@@ -100,7 +117,12 @@ def revenue_at_stake_total(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def recovery_scenarios(ev: DataFrame, rates: Sequence[float] = RECOVERY_RATES) -> DataFrame:
     """What recovering each rate of the top category's stake would be worth."""
-    stake = stake_by_category(abandoned_units(ev))
+    return scenarios_from_abandoned(abandoned_units(ev), rates)
+
+
+def scenarios_from_abandoned(abandoned: DataFrame, rates: Sequence[float] = RECOVERY_RATES) -> DataFrame:
+    """``recovery_scenarios`` out of an ``abandoned_units`` table."""
+    stake = stake_by_category(abandoned)
     top = stake.orderBy(F.desc("revenue_at_stake"), "category_main").limit(1)
     rate = F.explode(F.array(*[F.lit(float(r)) for r in rates])).alias("rate")
     return (
@@ -113,7 +135,12 @@ def recovery_scenarios(ev: DataFrame, rates: Sequence[float] = RECOVERY_RATES) -
 def stake_top_n_and_rest(ev: DataFrame, n: int = 3) -> DataFrame:
     """The top ``n`` categories by revenue at stake, then one 'other' row for
     the remaining ones, with shares of the categorised total."""
-    stake = stake_by_category(abandoned_units(ev))
+    return top_from_abandoned(abandoned_units(ev), n)
+
+
+def top_from_abandoned(abandoned: DataFrame, n: int = 3) -> DataFrame:
+    """``stake_top_n_and_rest`` out of an ``abandoned_units`` table."""
+    stake = stake_by_category(abandoned)
     w = Window.orderBy(F.desc("revenue_at_stake"), "category_main")
     # One row per category (a bounded set), so a whole-table window is cheap.
     ranked = stake.withColumn("_r", F.row_number().over(w))

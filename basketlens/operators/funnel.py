@@ -67,7 +67,11 @@ def funnel_stage_shares(ev: DataFrame) -> DataFrame:
     """The funnel as chart rows: the cumulative stages (all, reached_cart,
     purchased) and the split by deepest stage (view_only, cart_only,
     purchased), each with its share of all units."""
-    f = global_funnel(ev)
+    return shares_from_funnel(global_funnel(ev))
+
+
+def shares_from_funnel(funnel: DataFrame) -> DataFrame:
+    """``funnel_stage_shares`` out of a ``global_funnel`` table."""
     stages = [
         ("cumulative", "all", "n_units"),
         ("cumulative", "reached_cart", "reached_cart"),
@@ -85,7 +89,7 @@ def funnel_stage_shares(ev: DataFrame) -> DataFrame:
         )
     )
     return (
-        f.select("n_units", rows.alias("r"))
+        funnel.select("n_units", rows.alias("r"))
         .select("r.kind", "r.stage", "r.units", pct("r.units", "n_units").alias("pct"))
     )
 
@@ -137,10 +141,14 @@ def closing_gap(
     conversion of all kept categories (each category weighing once).
     ``categories``, when given, limits the rows shown; the median still covers
     every kept category."""
-    cf = category_funnel(ev, min_units, by=by)
+    return gap_from_categories(category_funnel(ev, min_units, by=by), by, categories)
+
+
+def gap_from_categories(funnel: DataFrame, by: Sequence[str] = (), categories: Sequence[str] = ()) -> DataFrame:
+    """``closing_gap`` out of a ``category_funnel`` table."""
     # At most one row per category: a whole-group window is cheap here.
     all_rows = Window.partitionBy(*by)
-    out = cf.select(
+    out = funnel.select(
         *by,
         "category_main",
         "cart_rate",

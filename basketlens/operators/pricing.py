@@ -111,10 +111,13 @@ def category_prices(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def price_vs_conversion(ev: DataFrame, min_units: int = 500, by: Sequence[str] = ()) -> DataFrame:
     """Per category with enough units: conversion beside typical product price."""
-    cf = category_funnel(ev, min_units, by=by).select(
-        *by, "category_main", "units", "purchased", "cart_rate", "conv_rate"
-    )
-    prices = category_prices(ev, by).select(*by, "category_main", "mean_price", "median_price")
+    return conversion_beside_prices(category_funnel(ev, min_units, by=by), category_prices(ev, by), by)
+
+
+def conversion_beside_prices(categories: DataFrame, prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``price_vs_conversion`` out of ``category_funnel`` and ``category_prices`` tables."""
+    cf = categories.select(*by, "category_main", "units", "purchased", "cart_rate", "conv_rate")
+    prices = prices.select(*by, "category_main", "mean_price", "median_price")
     return cf.join(prices, [*by, "category_main"]).orderBy(
         *by, F.desc("conv_rate"), "category_main"
     )

@@ -258,8 +258,13 @@ def decision_speed(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def decision_time_buckets(ev: DataFrame, edges: Sequence[float] = DECISION_EDGES) -> DataFrame:
     """Non-negative decision times in left-closed buckets between ``edges``, the
     last one open-ended; empty buckets are kept."""
+    return buckets_from_times(decision_times(ev), edges)
+
+
+def buckets_from_times(times: DataFrame, edges: Sequence[float] = DECISION_EDGES) -> DataFrame:
+    """``decision_time_buckets`` out of a table with a ``minutes`` column."""
     m = F.col("minutes")
-    times = decision_times(ev).where(m >= 0)
+    times = times.where(m >= 0)
     labels = [f"{edges[i]:g}-{edges[i + 1]:g}" for i in range(len(edges) - 1)] + [f"{edges[-1]:g}+"]
     counts = times.groupBy().agg(
         *[

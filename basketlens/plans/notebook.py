@@ -4,12 +4,15 @@ result table.
 The prepared events are written once as a Parquet table partitioned by date and
 read back, so every analysis starts from that stored table instead of
 repeating the cleaning (and its shuffle) forty times, and a lost executor never
-forces a recomputation from the raw log.
+forces a recomputation from the raw log.  Tables that others build on (units, the
+funnels, abandoned units, repurchase pairs) are stored first and read back, so
+events are grouped by unit once.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,15 +29,29 @@ from basketlens.operators import (
     timing,
 )
 from basketlens.operators.prepare import prepare_events
+from basketlens.operators.units import unit_summary
 from basketlens.plans.jobs import read_prepared_table
 from basketlens.sources.tables import read_shop_events, write_table
 from basketlens.sources.workspace import new_run_folder
 
 
-def analyses(raw: DataFrame, ev: DataFrame, category: str, min_units: int, min_carts: int) -> dict[str, DataFrame]:
-    """Every result table of the analysis, by name."""
-    times = timing.decision_times(ev)
-    pairs = retention.repurchase_pairs(ev)
+def analyses(
+    raw: DataFrame,
+    ev: DataFrame,
+    category: str,
+    min_units: int,
+    min_carts: int,
+    store: Callable[[str, DataFrame], DataFrame],
+) -> dict[str, DataFrame]:
+    """Every result table of the analysis, by name, but for those that others
+    build on: these go through ``store``, which writes a table and reads it back."""
+    units = store("unit_summary", unit_summary(ev))
+    overall = store("global_funnel", funnel.funnel_from_units(units))
+    by_category = store("category_funnel", funnel.category_funnel(ev, min_units))
+    abandoned = store("abandoned_units", abandonment.abandoned_units_from_summary(units))
+    prices = store("category_prices", pricing.category_prices(ev))
+    pairs = store("repurchase_pairs", retention.repurchase_pairs(ev))
+    times = timing.times_from_summary(units)
     m = F.col("minutes")
     return {
         "log_summary": profile.log_summary(raw),
@@ -46,17 +63,14 @@ def analyses(raw: DataFrame, ev: DataFrame, category: str, min_units: int, min_c
         "cardinality_profile": profile.cardinality_profile(raw, ev),
         "describe_price": profile.describe_price(raw),
         "product_prices": pricing.product_prices(raw),
-        "global_funnel": funnel.global_funnel(ev),
-        "funnel_stage_shares": funnel.funnel_stage_shares(ev),
-        "category_funnel": funnel.category_funnel(ev, min_units),
-        "closing_gap": funnel.closing_gap(ev, min_units),
-        "abandonment_summary": abandonment.abandonment_summary(ev),
-        "abandonment_by_category": abandonment.abandonment_by_category(ev, min_units),
-        "abandoned_units": abandonment.abandoned_units(ev),
-        "revenue_at_stake": abandonment.revenue_at_stake(ev),
-        "revenue_at_stake_total": abandonment.revenue_at_stake_total(ev),
-        "recovery_scenarios": abandonment.recovery_scenarios(ev),
-        "stake_top_n_and_rest": abandonment.stake_top_n_and_rest(ev),
+        "funnel_stage_shares": funnel.shares_from_funnel(overall),
+        "closing_gap": funnel.gap_from_categories(by_category),
+        "abandonment_summary": abandonment.abandonment_from_funnel(overall),
+        "abandonment_by_category": abandonment.abandonment_from_categories(by_category),
+        "revenue_at_stake": abandonment.stake_from_abandoned(abandoned),
+        "revenue_at_stake_total": abandonment.total_from_abandoned(abandoned),
+        "recovery_scenarios": abandonment.scenarios_from_abandoned(abandoned),
+        "stake_top_n_and_rest": abandonment.top_from_abandoned(abandoned),
         "brand_mix": brands.brand_mix(ev, category, min_carts),
         "top_cart_brands": brands.top_cart_brands(ev, category, min_carts=min_carts, n=8),
         "brand_coverage": brands.brand_coverage(ev, category),
@@ -65,8 +79,7 @@ def analyses(raw: DataFrame, ev: DataFrame, category: str, min_units: int, min_c
         "price_box_stats": pricing.price_box_stats(ev),
         "event_price_histogram": pricing.event_price_histogram(ev),
         "product_price_histogram": pricing.product_price_histogram(raw, bins=60),
-        "category_prices": pricing.category_prices(ev),
-        "price_vs_conversion": pricing.price_vs_conversion(ev, min_units),
+        "price_vs_conversion": pricing.conversion_beside_prices(by_category, prices),
         "hourly_intensity": timing.hourly_intensity(ev),
         "peak_intensity_hour": timing.peak_intensity_hour(ev),
         "purchases_by_hour": timing.purchases_by_hour(ev),
@@ -80,7 +93,7 @@ def analyses(raw: DataFrame, ev: DataFrame, category: str, min_units: int, min_c
         "repurchase_days_histogram": equal_width_histogram(pairs.where(F.col("days") <= 30), "days", 30),
         "describe_decision_minutes": profile.describe_numeric(times.where(m >= 0), "minutes"),
         "decision_speed": timing.speed_from_times(times),
-        "decision_time_buckets": timing.decision_time_buckets(ev),
+        "decision_time_buckets": timing.buckets_from_times(times),
         "decision_time_histogram": equal_width_histogram(times.where((m >= 0) & (m <= 60)), "minutes", 30),
         "revenue_pareto": concentration.revenue_pareto(ev),
         "pareto_thresholds": concentration.pareto_thresholds(ev),
@@ -103,7 +116,12 @@ def run_notebook_analysis(
     prepared_path = os.path.join(dest, "prepared_events")
     ev = read_prepared_table(spark, write_table(prepare_events(raw), prepared_path, partition_by=("date",)))
     index = []
-    for name, df in analyses(raw, ev, category, min_units, min_carts).items():
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        index.append((name, write_table(df, os.path.join(dest, name))))
+        return spark.read.schema(df.schema).parquet(index[-1][1])
+
+    for name, df in analyses(raw, ev, category, min_units, min_carts, store).items():
         index.append((name, write_table(df, os.path.join(dest, name))))
     tables = spark.createDataFrame(index, "table string, path string")
     counts = [
