@@ -4,12 +4,15 @@ Known forms are assignments to names such as ``password``, access keys and long
 hexadecimal strings.  Other strings near a sensitive word are judged by novelty:
 how many bytes the string adds to the compressed surrounding text, when the
 compressor already knows common identifiers.  Names, paths and repeated words
-add little; random keys add nearly all of their length.
+add little; random keys add nearly all of their length.  A key that is wrapped
+over several lines is followed from its first line to its last.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -39,6 +42,21 @@ _SENSITIVE = re.compile(
     re.A | re.I,
 )
 
+#: The line that opens a private key, with the header fields after it.
+_OPENING = re.compile(
+    r"-----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+    r"(?:(?:\s|\\[nr])*[A-Z][A-Za-z-]*:\x20[^\r\n\\]*)*"
+)
+#: What may stand between two lines of a key (breaks, quotes, escapes), and a string that fills the next line.
+_NEXT_LINE = re.compile(
+    r"""((?:[\s"'`]|\\[nrt]?|\+(?=\s))++)(=?[A-Za-z0-9+/_-]++={0,2})(?=[\x20\t]*(?:[\r\n"'`\\,;]|\Z))"""
+)
+_CLOSING = re.compile(r"""(?:[\s"'`+]|\\[nrt]?)*+-----END""")
+#: A short line that is no end of a key: words and numbers, or a rule.
+_WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[_/+-]++)+|=+")
+#: A line of so many characters is taken for one of a wrapped key; shorter ones are if the next is equally long.
+_WRAP = 48
+
 #: Identifiers that code uses again and again, so that the compressor knows them.
 IDENTIFIERS = """
 abstract application argument array assert async attribute authentication authorization await boolean browser
@@ -73,6 +91,14 @@ def novelty(candidate: str, before: str, after: str, identifiers: bytes = IDENTI
     return max(0.0, (len(compress(around + own)) - len(compress(around))) / max(1, len(own)))
 
 
+def random_novelty(candidate: str) -> float:
+    """Novelty that random characters of the candidate's alphabet reach at any length.
+
+    The margin of 5% leaves room for chance repeats; fewer than ten different
+    characters count as ten, so that rules and other patterns never look random."""
+    return 0.95 * math.log2(max(10, len(set(candidate.rstrip("="))))) / 8
+
+
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
     """Assignments with a value of 8 or more characters, access keys of 16 or
     more and lower-case hexadecimal strings of 32 or more, by kind and place."""
@@ -109,6 +135,38 @@ def novel_secrets(
     return found
 
 
+def continued_secrets(
+    text: str, reported: Sequence[tuple], context: int, least: float, identifiers: bytes
+) -> list[tuple[str, int, int, float]]:
+    """Further lines of keys whose first line is ``reported`` or follows the opening of a private key.
+
+    Lines count if they are novel.  Once the key is known to be wrapped, being as
+    novel as random characters is enough, and so it is for a line too short to
+    measure not to consist of words, or for the key to be closed after it."""
+    found = []
+    spans = sorted((s[1], s[2]) for s in reported)
+    starts = [start for start, _ in spans]
+    heads = {m.end(): m.end() for m in _OPENING.finditer(text)} if "PRIVATE KEY" in text else {}
+    for end, start in (heads | {end: start for start, end in spans}).items():
+        width = len(re.split(r"""[\s"':=]""", text[start:end].rstrip("="))[-1])
+        wrapped = width >= _WRAP
+        while line := _NEXT_LINE.match(text, end):
+            begin, stop = line.span(2)
+            at = bisect_left(starts, end)
+            if not line[1].strip("\x20\t") or at < len(starts) and starts[at] < stop:
+                break
+            size = stop - begin
+            wrapped = wrapped or size == width >= 16
+            least_here = min(least, random_novelty(line[2])) if wrapped or size >= _WRAP else least
+            new = novelty(line[2], text[max(0, begin - context) : begin], text[stop : stop + context], identifiers)
+            ends_key = size < _WRAP and not _WORDS.fullmatch(line[2]) or _CLOSING.match(text, stop)
+            if not (size >= 16 and new >= least_here or wrapped and ends_key):
+                break
+            found.append(("novel", begin, stop, new))
+            wrapped, width, end = wrapped or size >= _WRAP, size, stop
+    return found
+
+
 def scan_secrets(
     docs: DataFrame,
     keep: Sequence[str],
@@ -124,8 +182,9 @@ def scan_secrets(
     more characters are reported as ``novel`` if they follow a sensitive word
     within ``reach`` characters, overlap no known form, and add at least
     ``least_novelty`` bytes for each of their own to up to ``context`` compressed
-    characters on either side.  Places are code points, end exclusive.  A null or
-    empty text has no secrets.
+    characters on either side.  Lines that continue a reported string, with only
+    breaks, quotes or escapes between, are reported as ``novel`` too.  Places are
+    code points, end exclusive.  A null or empty text has no secrets.
     """
 
     def measure(texts: pa.Array):
@@ -137,6 +196,7 @@ def scan_secrets(
             known = known_secrets(value)
             spans = [(*s, None) for s in known]
             spans += novel_secrets(value, known, reach, context, least_novelty, identifiers)
+            spans += continued_secrets(value, spans, context, least_novelty, identifiers)
             spans.sort(key=lambda s: (s[1], KINDS.index(s[0])))
             found.append([{"kind": k, "start": a, "end": b, "novelty": n} for k, a, b, n in spans])
         return (found,)
