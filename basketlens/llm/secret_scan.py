@@ -54,7 +54,8 @@ _NEXT_LINE = re.compile(
 _CLOSING = re.compile(r"""(?:[\s"'`+]|\\[nrt]?)*+-----END""")
 #: A short line that is no end of a key: words and numbers, or a rule.
 _WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[_/+-]++)+|=+")
-#: A line of so many characters is taken for one of a wrapped key; shorter ones are if the next is equally long.
+#: Strings of so many characters are long: compression nears what their alphabet carries, and a line of that
+#: length is taken for one of a wrapped key.  Shorter lines are if the next is equally long.
 _WRAP = 48
 
 #: Identifiers that code uses again and again, so that the compressor knows them.
@@ -99,6 +100,11 @@ def random_novelty(candidate: str) -> float:
     return 0.95 * math.log2(max(10, len(set(candidate.rstrip("="))))) / 8
 
 
+def least_for(candidate: str, least: float) -> float:
+    """The novelty asked of a string: ``least``, which no long one reaches if its alphabet carries less."""
+    return min(least, random_novelty(candidate)) if len(candidate) >= _WRAP else least
+
+
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
     """Assignments with a value of 8 or more characters, access keys of 16 or
     more and lower-case hexadecimal strings of 32 or more, by kind and place."""
@@ -130,7 +136,7 @@ def novel_secrets(
         if not _SENSITIVE.search(text, max(0, start - reach), start):
             continue
         new = novelty(match[0], text[max(0, start - context) : start], text[end : end + context], identifiers)
-        if new >= least:
+        if new >= least_for(match[0], least):
             found.append(("novel", start, end, new))
     return found
 
@@ -157,7 +163,7 @@ def continued_secrets(
                 break
             size = stop - begin
             wrapped = wrapped or size == width >= 16
-            least_here = min(least, random_novelty(line[2])) if wrapped or size >= _WRAP else least
+            least_here = min(least, random_novelty(line[2])) if wrapped else least_for(line[2], least)
             new = novelty(line[2], text[max(0, begin - context) : begin], text[stop : stop + context], identifiers)
             ends_key = size < _WRAP and not _WORDS.fullmatch(line[2]) or _CLOSING.match(text, stop)
             if not (size >= 16 and new >= least_here or wrapped and ends_key):
@@ -182,7 +188,8 @@ def scan_secrets(
     more characters are reported as ``novel`` if they follow a sensitive word
     within ``reach`` characters, overlap no known form, and add at least
     ``least_novelty`` bytes for each of their own to up to ``context`` compressed
-    characters on either side.  Lines that continue a reported string, with only
+    characters on either side; for long strings, what random characters of the
+    same alphabet add is enough.  Lines that continue a reported string, with only
     breaks, quotes or escapes between, are reported as ``novel`` too.  Places are
     code points, end exclusive.  A null or empty text has no secrets.
     """
