@@ -20,8 +20,13 @@ from basketlens.sources.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that are in no language: without letters, or no likelier in one than at random."""
-    found = identify_languages(docs, train_text_model(docs), docs.columns, "lang", "source")
+    """Drops documents that are in no language: without letters, or no likelier in one than at random.
+
+    If no document declares a language, there is none to tell apart, and all with letters stay."""
+    model = train_text_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model, docs.columns, "lang", "source")
     return found.where(F.col("language") != UNKNOWN).select(*docs.columns)
 
 

@@ -96,6 +96,12 @@ def test_audit_finds_exactly_the_damage(spark):
     assert audit_replicas(frame(records).limit(0), frame(records)).count() == len(records)
 
 
+def test_documents_without_declared_languages_stay(spark):
+    texts = ["A plain sentence about the weather.", "Überall liegt Schnee.", "これは文です", "123 -- 456", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
+
+
 def test_pipeline_on_odd_rows(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES:
