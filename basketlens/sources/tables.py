@@ -68,13 +68,19 @@ def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
     The declared schema is applied, so nothing is inferred and a malformed
     file fails instead of silently changing types.  An empty field is null, a
     quoted empty one an empty string; quoted text can hold line breaks.
+
+    A file with such breaks has to be read by one task.  Breaks leave a line
+    with an odd number of quotes, so a first pass over the lines tells whether
+    there are any; without them Spark splits a large file over many tasks.
     """
+    unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
+    broken = bool(spark.read.text(path).agg(F.bool_or(unclosed)).first()[0])
     return (
         spark.read.schema(RAW_SCHEMA)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", broken)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")

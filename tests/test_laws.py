@@ -159,6 +159,25 @@ def test_raw_csv_reader_uses_declared_schema(spark, scratch_dir):
     assert df.count() == 1
 
 
+def test_raw_csv_is_split_unless_text_has_line_breaks(spark, scratch_dir):
+    # Made-up rows; the brand of one of them holds a line break.
+    plain, broken = (os.path.join(scratch_dir, name) for name in ("plain.csv", "broken.csv"))
+    for path, brands in ((plain, ['"x ""y"", z"'] * 500), (broken, ["x"] * 250 + ['"x\ny"'] + ["x"] * 249)):
+        with open(path, "w") as f:
+            f.write(",".join(RAW_COLUMNS) + "\n")
+            f.writelines(f"2019-10-01 07:00:00 UTC,view,{i},10,a.b,{b},1.5,7,s\n" for i, b in enumerate(brands))
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "4k")
+    try:
+        split, whole = read_events_csv(spark, plain), read_events_csv(spark, broken)
+        assert split.rdd.getNumPartitions() > 1
+        assert {r.brand for r in split.collect()} == {'x "y", z'} and split.count() == 500
+        assert sorted(r.brand for r in whole.collect()) == ["x"] * 499 + ["x\ny"]
+    finally:
+        spark.conf.set(size, before)
+
+
 # Live preparation -------------------------------------------------------------------
 
 def _split_into_files(spark, sf_dir, folder, parts):
