@@ -98,7 +98,7 @@ def _tokens(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, TOKENS)
 
 
-def _split(members: DataFrame, similarity: float, runs: int = 0) -> DataFrame:
+def _split(members: DataFrame, similarity: float, runs: range = range(0)) -> DataFrame:
     """``path`` and ``id`` one token further for all rows (path, id, members,
     sketch); with ``runs``, for the first token of each run.  ``above`` is the
     size of the bucket that was split."""
@@ -107,8 +107,7 @@ def _split(members: DataFrame, similarity: float, runs: int = 0) -> DataFrame:
         for batch in batches:
             ids = batch.column("id").to_numpy()
             tokens = _tokens(batch.column("sketch"))
-            starts = range(runs) if runs else [None]
-            for run in starts:
+            for run in runs or [None]:
                 paths = (
                     np.full(len(ids), mix(np.array([run + 1], np.uint64))[0])
                     if runs
@@ -319,23 +318,30 @@ def _candidates(sketches: DataFrame, similarity: float, recall: float) -> DataFr
 
     A bucket of more than ``BLOCK`` is split again, unless it has over half of
     the bucket above it: then its members are too alike to be told apart by
-    tokens, and it is compared in blocks."""
+    tokens, and it is compared in blocks.  The deeper the splits go, the more
+    runs a pair needs to meet with chance ``recall``; they are added until the
+    depth that was reached has enough."""
     # Three standard errors below the threshold, so that the sketch loses hardly any pair.
     least = math.floor(TOKENS * similarity - 3 * math.sqrt(TOKENS * similarity * (1 - similarity)))
     found = sketches.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     whole = sketches.withColumns({"path": F.lit(0).cast("long"), "members": F.lit(2**62).cast("long")})
-    members = _split(whole, similarity, runs_for(recall, similarity))
-    while True:
-        members = materialize(members, "paths")
-        sizes = members.groupBy("path").agg(F.count("*").alias("members"), F.max("above").alias("above"))
-        sizes = materialize(sizes.where("members > 1"), "path-sizes")
-        splits = (F.col("members") > BLOCK) & (2 * F.col("members") <= F.col("above"))
-        blocks = _in_blocks(members.select("path", "id").join(_parts(sizes.where(~splits), "path"), "path"))
-        found = found.unionByName(materialize(_likely_links(blocks.join(sketches, "id"), least), "likely-links"))
-        again = sizes.where(splits).select("path", "members")
-        if again.isEmpty():
-            return found
-        members = _split(members.select("path", "id").join(again, "path").join(sketches, "id"), similarity)
+    done, depth = 0, 3
+    while (runs := runs_for(recall, similarity, depth)) > done:
+        members, level = _split(whole, similarity, range(done, runs)), 1
+        while True:
+            members = materialize(members, "paths")
+            sizes = members.groupBy("path").agg(F.count("*").alias("members"), F.max("above").alias("above"))
+            sizes = materialize(sizes.where("members > 1"), "path-sizes")
+            splits = (F.col("members") > BLOCK) & (2 * F.col("members") <= F.col("above"))
+            blocks = _in_blocks(members.select("path", "id").join(_parts(sizes.where(~splits), "path"), "path"))
+            found = found.unionByName(materialize(_likely_links(blocks.join(sketches, "id"), least), "likely-links"))
+            again = sizes.where(splits).select("path", "members")
+            if again.isEmpty():
+                break
+            members = _split(members.select("path", "id").join(again, "path").join(sketches, "id"), similarity)
+            level += 1
+        done, depth = runs, max(depth, level)
+    return found
 
 
 def _shingle_sets(texts: DataFrame, members: DataFrame, shingle: int) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from basketlens.llm import jaccard_join
 from basketlens.llm.components import connected_components
 from basketlens.llm.embedding_dedup import near_duplicate_embeddings
 from basketlens.llm.jaccard_join import drop_near_duplicates, near_duplicates
@@ -54,6 +55,19 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(root))
 
 
+def test_pairs_are_found_in_deeply_split_buckets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    random_ = np.random.default_rng(4)
+    first = random_.integers(0, 3, (1500, 64), dtype=np.uint32)
+    second = first.copy()
+    for row in second:
+        row[random_.permutation(64)[:13]] += 3
+    rows = [(i, bytearray(s.tobytes())) for i, s in enumerate(np.concatenate([first, second]))]
+    found = jaccard_join._candidates(spark.createDataFrame(rows, "id bigint, sketch binary"), 0.8, 0.99)
+    pairs = {(min(r), max(r)) for r in found.distinct().collect()}
+    assert len(pairs & {(i, i + 1500) for i in range(1500)}) >= 0.98 * 1500
+
+
 def test_near_duplicate_embeddings_equal_all_pairs(spark):
     random_ = np.random.default_rng(2)
     centres = random_.standard_normal((20, 32))
