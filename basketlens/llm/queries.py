@@ -11,10 +11,13 @@ from basketlens.llm.decontamination import find_benchmark_passages
 from basketlens.llm.embedding_dedup import near_duplicate_embeddings
 from basketlens.llm.jaccard_join import near_duplicates
 from basketlens.llm.language_id import identify_languages, train_text_model, web_evidence
+from basketlens.llm.lexical_search import search_documents
 from basketlens.llm.license_scan import licence_report, scan_licences
 from basketlens.llm.mixing import mix_sources
+from basketlens.llm.packing import pack_documents
 from basketlens.llm.pii import find_personal_data, personal_data_report, train_field
 from basketlens.llm.secret_scan import scan_secrets, secret_report
+from basketlens.llm.source_divergence import audit_sources
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,3 +90,24 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Mail and IP addresses, card and phone numbers in every document."""
     docs = _table(spark, root, "documents")
     return personal_data_report(find_personal_data(docs, train_field(docs), ["doc_id"]))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens lie in sequences of 2048, with a checksum of each piece.
+
+    The vocabulary comes from the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = pack_documents(_table(spark, root, "documents"), ["doc_id"], vocabulary)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def sources_compared(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words are from those of the others, and its most typical terms."""
+    return audit_sources(_table(spark, root, "documents"))
