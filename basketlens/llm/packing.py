@@ -97,36 +97,39 @@ def possible_ends(ids: np.ndarray, first: np.ndarray, encoder: Encoder, window:
     return places, price[places]
 
 
-def cheapest_cuts(places: Sequence[int], price: Sequence[int], window: int) -> list[int]:
+def cheapest_cuts(places: np.ndarray, price: np.ndarray, window: int) -> np.ndarray:
     """The places, from 0 to the last, that cost least in padding and prices.
 
     ``places`` begin with 0 and lie at most a window apart."""
-    lengths = [1 << k for k in range(window.bit_length()) if 1 << k < window]
-    far = float("inf")
-    cost, back = {0: 0}, {}
-    # Beginnings within the window, dearer and later ones behind cheaper ones.
-    queue = deque([(0, 0)])
-    for place, own in zip(places[1:], price[1:], strict=True):
+    # Earlier places from which a sequence would need no padding, for each place.
+    exact: list[list[int]] = [[] for _ in places]
+    for length in (1 << k for k in range(window.bit_length()) if 1 << k < window):
+        at = np.searchsorted(places, places - length)
+        found = np.flatnonzero(places[at] == places - length)
+        for k, begin in zip(found.tolist(), at[found].tolist(), strict=True):
+            exact[k].append(begin)
+    cost, back = [0], [0]
+    # Beginnings within the window by cost and place; the cheapest comes first.
+    queue = deque([(0, 0, 0)])
+    steps = zip(places[1:].tolist(), price[1:].tolist(), exact[1:], strict=True)
+    for k, (place, own, unpadded) in enumerate(steps, 1):
         while queue[0][1] < place - window:
             queue.popleft()
-        least, begin = queue[0]
+        least, _, begin = queue[0]
         least += window - place
-        for length in lengths:
-            if length > place:
-                break
-            shorter = cost.get(place - length, far)
-            if shorter < least:
-                least, begin = shorter, place - length
-        cost[place] = least = least + own
-        back[place] = begin
-        least += place
-        while queue and queue[-1][0] >= least:
+        for other in unpadded:
+            if cost[other] < least:
+                least, begin = cost[other], other
+        least += own
+        cost.append(least)
+        back.append(begin)
+        while queue and queue[-1][0] >= least + place:
             queue.pop()
-        queue.append((least, place))
-    cuts = [places[-1]]
+        queue.append((least + place, place, k))
+    cuts = [len(places) - 1]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])
-    return cuts[::-1]
+    return places[cuts[::-1]]
 
 
 def _stretches(
@@ -186,7 +189,7 @@ def pack_documents(
             ids = np.concatenate(tokens).astype("<u4")
             first = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
             places, price = possible_ends(ids, first, encoder, window, prices)
-            cuts = np.array(cheapest_cuts(places.tolist(), price.tolist(), window))
+            cuts = cheapest_cuts(places, price, window)
             begin = np.union1d(cuts, first)
             begin, end = begin[:-1], begin[1:]
             doc = np.searchsorted(first, begin, side="right") - 1

@@ -38,7 +38,7 @@ def test_cuts_are_cheapest(steps):
     for k in range(1, len(places)):
         within = [p for p in places[:k] if places[k] - p <= 16]
         cost[places[k]] = price[k] + min(cost[p] + _padding(places[k] - p, 16) for p in within)
-    cuts = cheapest_cuts(places, price, 16)
+    cuts = cheapest_cuts(np.array(places), np.array(price), 16).tolist()
     own = dict(zip(places, price, strict=True))
     assert cuts[0] == 0 and cuts[-1] == places[-1]
     assert sum(own[b] + _padding(b - a, 16) for a, b in zip(cuts, cuts[1:], strict=False)) == cost[places[-1]]
