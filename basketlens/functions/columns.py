@@ -84,9 +84,12 @@ def money_sum_or_null(c: str | Column) -> Column:
     return F.sum(col(c).cast(MONEY_TYPE)).cast("double")
 
 
-def count_where(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true; 0 over no rows."""
-    return F.count(F.when(cond, F.lit(1)))
+def count_where(cond: Column, times: str | None = None) -> Column:
+    """Number of rows where ``cond`` is true; 0 over no rows.  A row that stands
+    for several equal ones counts as many ``times`` as that column says."""
+    if times is None:
+        return F.count(F.when(cond, F.lit(1)))
+    return F.coalesce(F.sum(F.when(cond, F.col(times))), F.lit(0))
 
 
 def is_type(event_type: str) -> Column:

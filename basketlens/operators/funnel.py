@@ -31,17 +31,18 @@ FUNNEL_COLUMNS = (
 )
 
 
-def funnel_from_units(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Funnel counts and rates over a unit table with the three flags."""
+def funnel_from_units(units: DataFrame, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
+    """Funnel counts and rates over a unit table with the three flags.  Where a
+    row stands for several equal units, ``times`` names their number."""
     v, c, p = F.col("has_view"), F.col("has_cart"), F.col("has_purchase")
     grouped = units.groupBy(*by) if by else units.groupBy()
     counts = grouped.agg(
-        F.count(F.lit(1)).alias("n_units"),
-        count_where(v).alias("reached_view"),
-        count_where(c | p).alias("reached_cart"),
-        count_where(p).alias("reached_purchase"),
-        count_where(v & ~c & ~p).alias("view_only"),
-        count_where(c & ~p).alias("cart_only"),
+        count_where(F.lit(True), times).alias("n_units"),
+        count_where(v, times).alias("reached_view"),
+        count_where(c | p, times).alias("reached_cart"),
+        count_where(p, times).alias("reached_purchase"),
+        count_where(v & ~c & ~p, times).alias("view_only"),
+        count_where(c & ~p, times).alias("cart_only"),
     )
     return counts.select(
         *by,
@@ -108,13 +109,25 @@ def category_funnel(
     for k in UNIT:
         cond = cond & F.col(k).isNotNull()
     units = ev.where(cond).groupBy(*keys).agg(*flag_aggregates())
+    return categories_from_units(units, min_units, category_col, by)
+
+
+def categories_from_units(
+    units: DataFrame,
+    min_units: int = 500,
+    category_col: str = "category_main",
+    by: Sequence[str] = (),
+    times: str | None = None,
+) -> DataFrame:
+    """``category_funnel`` out of a unit table with category and flags.  Where a
+    row stands for several equal units, ``times`` names their number."""
     c, p = F.col("has_cart"), F.col("has_purchase")
     out = (
         units.groupBy(*by, category_col)
         .agg(
-            F.count(F.lit(1)).alias("units"),
-            count_where(c | p).alias("reached_cart"),
-            count_where(p).alias("purchased"),
+            count_where(F.lit(True), times).alias("units"),
+            count_where(c | p, times).alias("reached_cart"),
+            count_where(p, times).alias("purchased"),
         )
         .where(F.col("units") >= min_units)
         .select(

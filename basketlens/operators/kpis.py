@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import join_on_groups, money_sum
 from basketlens.operators.abandonment import abandoned_units_from_summary, stake_by_category
-from basketlens.operators.filters import FILTER_KEY, every_filter, segment_filtered_events
+from basketlens.operators.filters import FILTER_KEY
 from basketlens.operators.funnel import funnel_from_units
 from basketlens.operators.retention import recurrence, repurchase_timing
 from basketlens.operators.timing import speed_from_times, times_from_summary
@@ -62,42 +62,26 @@ def anchor_kpis(ev: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
     )
 
 
-def filtered_kpis(ev: DataFrame, filters: DataFrame) -> DataFrame:
-    """For every filter set, the reactive figures recomputed over its events as
-    if they were the whole log; all NULL when no event passes."""
-    return filtered_kpis_from_events(segment_filtered_events(ev, filters), filters)
-
-
-def filtered_kpis_from_events(fev: DataFrame, filters: DataFrame) -> DataFrame:
-    """``filtered_kpis`` over events already tagged by ``segment_filtered_events``."""
-    by = [FILTER_KEY]
-    matched = fev.groupBy(FILTER_KEY).agg(F.count(F.lit(1)).alias("matched_events"))
-    units = unit_summary(fev, by)
-    stake = (
-        abandoned_units_from_summary(units, by)
-        .groupBy(FILTER_KEY)
-        .agg(money_sum("price").alias("_stake"))
-    )
-    funnel = funnel_from_units(units, by).select(FILTER_KEY, "conv_rate", "cart_to_purchase")
-    rec = recurrence(fev, by).select(FILTER_KEY, "pct_repeat", "pct_rev_repeat")
-    speed = speed_from_times(times_from_summary(units), by).select(
-        FILTER_KEY, F.col("median_minutes").alias("median_decision_minutes")
+def kpis_from_parts(
+    matched: DataFrame, funnel: DataFrame, abandoned: DataFrame, recurrence: DataFrame, speed: DataFrame
+) -> DataFrame:
+    """The reactive figures of every filter set with events: ``matched`` events, abandonment,
+    conversion, revenue at stake, repeat shares and median decision minutes, each
+    as if the set's events were the whole log."""
+    stake = abandoned.groupBy(FILTER_KEY).agg(money_sum("price").alias("_stake"))
+    return (
+        matched.join(stake, FILTER_KEY, "left")
+        .join(funnel.select(FILTER_KEY, "conv_rate", "cart_to_purchase"), FILTER_KEY, "left")
+        .join(recurrence.select(FILTER_KEY, "pct_repeat", "pct_rev_repeat"), FILTER_KEY, "left")
+        .join(speed.select(FILTER_KEY, "median_minutes"), FILTER_KEY, "left")
+        .select(
+            FILTER_KEY,
+            "matched_events",
+            F.coalesce(F.col("_stake"), F.lit(0.0)).alias("stake_total"),
+            (F.lit(100.0) - F.col("cart_to_purchase")).alias("abandon_rate"),
+            "conv_rate",
+            "pct_repeat",
+            "pct_rev_repeat",
+            F.col("median_minutes").alias("median_decision_minutes"),
+        )
     )
-    out = (
-        every_filter(filters, matched)
-        .join(stake, FILTER_KEY, "left")
-        .join(funnel, FILTER_KEY, "left")
-        .join(rec, FILTER_KEY, "left")
-        .join(speed, FILTER_KEY, "left")
-    )
-    kept = F.col("matched_events").isNotNull()
-    return out.select(
-        FILTER_KEY,
-        F.coalesce(F.col("matched_events"), F.lit(0)).cast("long").alias("matched_events"),
-        F.when(kept, F.coalesce(F.col("_stake"), F.lit(0.0))).alias("stake_total"),
-        (F.lit(100.0) - F.col("cart_to_purchase")).alias("abandon_rate"),
-        "conv_rate",
-        "pct_repeat",
-        "pct_rev_repeat",
-        "median_decision_minutes",
-    ).orderBy(FILTER_KEY)

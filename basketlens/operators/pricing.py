@@ -89,15 +89,17 @@ def event_price_histogram(ev: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
     return equal_width_histogram(ev, "price", bins).orderBy("bin")
 
 
-def product_medians(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Median price of each (group, product) over its events."""
-    return ev.groupBy(*by, "product_id").agg(F.median("price").alias("price"))
+def product_medians(ev: DataFrame, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
+    """Median price of each (group, product) over its events.  Where a row stands
+    for several equal events, ``times`` names their number."""
+    median = F.percentile("price", F.lit(0.5), F.col(times)) if times else F.median("price")
+    return ev.groupBy(*by, "product_id").agg(median.alias("price"))
 
 
-def category_prices(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def category_prices(ev: DataFrame, by: Sequence[str] = (), times: str | None = None) -> DataFrame:
     """Per main category: mean and median of its products' median prices
-    (2 decimals) and the number of products."""
-    per_product = product_medians(ev.where(F.col("category_main").isNotNull()), [*by, "category_main"])
+    (2 decimals) and the number of products.  ``times`` as in ``product_medians``."""
+    per_product = product_medians(ev.where(F.col("category_main").isNotNull()), [*by, "category_main"], times)
     return (
         per_product.groupBy(*by, "category_main")
         .agg(

@@ -29,6 +29,7 @@ from basketlens.operators import (
     retention,
     retired,
     sampling,
+    saved_filters,
     sessions,
     timing,
     units,
@@ -402,44 +403,29 @@ def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # Dashboard ---------------------------------------------------------------------
 
-#: What every analysis of units needs of an event.
-_UNIT_EVENTS = ("user_session", "product_id", "event_type")
-
-
-def _filtered(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    """The given columns of the events of every saved filter set, stored once:
-    each per-filter analysis fans out into several branches over them."""
-    events = filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
-    return materialize(events.select("filter_id", *columns), "filtered-events")
-
-
 def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
     return filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
 
 
 def filtered_brand_mix(spark: SparkSession, root: str) -> DataFrame:
-    events = _filtered(spark, root, *_UNIT_EVENTS, "event_time", "category_main", "brand", "price")
-    return brands.brand_mix(events, "electronics", min_carts=100, by=["filter_id"])
+    return saved_filters.brand_mix(prepared_events(spark, root), dashboard_filters(spark, root), "electronics", min_carts=100)
 
 
 def filtered_revenue_at_stake(spark: SparkSession, root: str) -> DataFrame:
-    events = _filtered(spark, root, *_UNIT_EVENTS, "event_time", "category_main", "price")
-    return abandonment.revenue_at_stake(events, by=["filter_id"])
+    return saved_filters.revenue_at_stake(prepared_events(spark, root), dashboard_filters(spark, root))
 
 
 def filtered_abandonment_by_category(spark: SparkSession, root: str) -> DataFrame:
-    events = _filtered(spark, root, *_UNIT_EVENTS, "category_main")
-    return abandonment.abandonment_by_category(events, 500, by=["filter_id"]).select(
+    categories = saved_filters.abandonment_by_category(prepared_events(spark, root), dashboard_filters(spark, root), 500)
+    return categories.select(
         "filter_id", "category_main", "units", "reached_cart", "purchased", "abandoned", "abandon_rate"
     )
 
 
 def filtered_repurchase_timing(spark: SparkSession, root: str) -> DataFrame:
-    events = _filtered(spark, root, "user_id", "user_session", "event_type", "event_time", "category_main")
-    per_filter = retention.repurchase_timing(events, by=["filter_id"])
-    return filters.every_filter(
-        dashboard_filters(spark, root), per_filter, counts=("n_recurrent", "n_cat_pairs")
-    ).orderBy("filter_id")
+    saved = dashboard_filters(spark, root)
+    per_filter = saved_filters.repurchase_timing(prepared_events(spark, root), saved, materialize)
+    return filters.every_filter(saved, per_filter, counts=("n_recurrent", "n_cat_pairs")).orderBy("filter_id")
 
 
 def filtered_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
@@ -447,15 +433,13 @@ def filtered_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
-    events = _filtered(spark, root, *_UNIT_EVENTS, "category_main", "price")
-    return pricing.price_vs_conversion(events, 500, by=["filter_id"])
+    return saved_filters.price_vs_conversion(prepared_events(spark, root), dashboard_filters(spark, root), 500, materialize)
 
 
 def filtered_decision_speed(spark: SparkSession, root: str) -> DataFrame:
-    per_filter = timing.decision_speed(_filtered(spark, root, *_UNIT_EVENTS, "event_time"), by=["filter_id"])
-    return filters.every_filter(
-        dashboard_filters(spark, root), per_filter, counts=("n_units", "n_neg", "n_valid")
-    ).orderBy("filter_id")
+    saved = dashboard_filters(spark, root)
+    per_filter = saved_filters.decision_speed(prepared_events(spark, root), saved, materialize)
+    return filters.every_filter(saved, per_filter, counts=("n_units", "n_neg", "n_valid")).orderBy("filter_id")
 
 
 def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -463,10 +447,7 @@ def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.filtered_kpis_from_events(
-        _filtered(spark, root, "user_id", *_UNIT_EVENTS, "event_time", "category_main", "brand", "price", "hour"),
-        dashboard_filters(spark, root),
-    )
+    return saved_filters.dashboard_kpis(prepared_events(spark, root), dashboard_filters(spark, root), materialize)
 
 
 # Sampling ----------------------------------------------------------------------
