@@ -7,18 +7,18 @@ analysis.  Writers add a whole new version of a table, and readers take the newe
 
 from __future__ import annotations
 
+import csv
 import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.schema import (
     DASHBOARD_FILTERS_SCHEMA,
-    PREPARED_COLUMNS,
-    RAW_COLUMNS,
+    PREPARED_SCHEMA,
     RAW_SCHEMA,
     SAMPLING_REQUESTS_SCHEMA,
 )
@@ -62,33 +62,85 @@ def read_events_parquet(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet_checked(spark, path, RAW_SCHEMA)
 
 
-def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw event log as a CSV export with a header line.
+#: How CSV text is read so that it comes back as it was written.
+CSV_OPTIONS = {
+    "mode": "FAILFAST",
+    "escape": '"',
+    # Text that no field holds stands for null, so that an empty string stays one.
+    "nullValue": "\x00\x01",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "maxCharsPerColumn": "-1",
+}
+
 
-    The declared schema is applied, so nothing is inferred and a malformed
-    file fails instead of silently changing types.  An empty field is null, a
-    quoted empty one an empty string; quoted text can hold line breaks.
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, **formats: str) -> DataFrame:
+    """A CSV export with a header line, as the declared columns.
 
-    A file with such breaks has to be read by one task.  Breaks leave a line
-    with an odd number of quotes, so a first pass over the lines tells whether
-    there are any; without them Spark splits a large file over many tasks.
+    An empty field is null and a quoted empty one an empty string; all other text,
+    line breaks and blanks included, comes back as it was written.  A header
+    with other names raises ``SchemaMismatch``; a field of another type or a quote that is
+    never closed fails, too.  Quotes stand around fields and are doubled inside them.
+
+    Spark splits large files over many tasks, also where fields hold line
+    breaks.  A line with an odd number of quotes opens or closes such a field, so
+    the number of them before each split tells whether the split begins inside
+    one, and only the lines of broken records are put together again.
     """
-    unclosed = F.regexp_count("value", F.lit('"')) % 2 == 1
-    broken = bool(spark.read.text(path).agg(F.bool_or(unclosed)).first()[0])
-    return (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .option("multiLine", broken)
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-        .select(*RAW_COLUMNS)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (quotes % 2).alias("odd"),
+    )
+    top = lines.where("split = 0").select("value").first()
+    if top is None:
+        return spark.createDataFrame([], schema)
+    end = "\r" if top[0].endswith("\r") else ""
+    names = next(csv.reader([top[0].removesuffix(end)]))
+    if names != schema.names:
+        raise SchemaMismatch(f"the header names {names}, expected {schema.names}")
+    broken, unclosed = lines.groupBy("file").agg(F.sum("odd").alias("n")).agg(F.max("n") > 0, F.max(F.col("n") % 2) > 0).first()
+    if unclosed:
+        raise ValueError(f"a quote is never closed in {path}")
+    records = _whole_records(lines) if broken else lines.select("value")
+    text = F.regexp_replace("value", "\r$", "") if end else F.col("value")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    # Spark may test a parsed field before it drops a line, so lines that are no records are never parsed.
+    is_record = ~F.col("value").isin(top[0], end)
+    parsed = F.from_csv(F.when(is_record, text), fields, CSV_OPTIONS | formats).alias("record")
+    return records.where(is_record).select(parsed).select("record.*")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """The lines of CSV files, with those of each broken record joined."""
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each split of a file.
+    splits = lines.groupBy("file", "split").agg(F.sum("odd").alias("n"))
+    splits = splits.select("file", "split", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    so_far = F.sum("odd").over(Window.partitionBy("file", "split").orderBy("line"))
+    counted = (
+        lines.withColumn("line", F.monotonically_increasing_id())
+        .withColumn("seen", so_far)
+        .join(splits, ["file", "split"])
+        .withColumn("seen", F.col("seen") + F.col("before"))
+    )
+    part = (F.col("odd") == 1) | (F.col("seen") % 2 == 1)
+    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+    joined = (
+        counted.where(part)
+        .groupBy("file", F.expr("(seen + 1) div 2"))
+        .agg(F.array_join(F.transform(pieces, lambda p: p["value"]), "\n").alias("value"))
     )
+    whole = counted.select(F.when(~part, F.col("value")).alias("value")).where("value is not null")
+    return whole.unionByName(joined.select("value"))
+
+
+def read_events_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw event log as a CSV export with a header line."""
+    return read_csv_table(spark, path, RAW_SCHEMA)
 
 
 def read_shop_events(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +189,28 @@ def write_table(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     return path
 
 
+class Publisher:
+    """Writes new versions of tables and removes its own old ones.
+
+    The ``keep`` newest versions of each table stay, so whoever reads one has
+    that many publications' time to finish, while the disk a long-running job uses stays level.
+    Versions that another run wrote are never touched."""
+
+    def __init__(self, spark: SparkSession, keep: int = 5):
+        self._spark, self._keep = spark, keep
+        self._written: dict[str, list[str]] = {}
+
+    def write(self, df: DataFrame, folder: str) -> DataFrame:
+        """``df`` read back from its new version in ``folder``."""
+        own = self._written.setdefault(folder, [])
+        own.append(write_table(df, folder))
+        context = self._spark.sparkContext
+        while len(own) > self._keep:
+            old = context._jvm.org.apache.hadoop.fs.Path(own.pop(0))
+            old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
+        return self._spark.read.parquet(own[-1])
+
+
 def write_events_csv(df: DataFrame, folder: str) -> str:
     """Store events as a new version of the CSV table in ``folder``, with header lines.
 
@@ -161,17 +235,5 @@ def write_events_csv(df: DataFrame, folder: str) -> str:
 
 def read_prepared_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read back prepared events written by ``write_events_csv``."""
-    from basketlens.schema import PREPARED_SCHEMA
-
-    return (
-        spark.read.schema(PREPARED_SCHEMA)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(latest_version(spark, folder))
-        .select(*PREPARED_COLUMNS)
-    )
+    path = latest_version(spark, folder)
+    return read_csv_table(spark, path, PREPARED_SCHEMA, timestampNTZFormat="yyyy-MM-dd HH:mm:ss")

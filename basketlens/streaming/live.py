@@ -11,15 +11,15 @@ schema; every micro-batch goes through ``foreachBatch``:
    copy may arrive long after its original.  The same anti-join makes a
    re-executed batch (after a crash) append nothing twice.
 3. The new rows are appended (no state store, no unbounded in-memory state).
-4. Result tables are republished from the stored table.  Hour-of-day counts
-   are kept as per-date partial counts and only the dates a batch touched are
-   recounted; unit-based results (funnel, revenue at stake) are recomputed
-   from the stored table.
+4. Result tables are republished from partial counts, of which only those are
+   renewed that the batch touched: hour-of-day counts per date, and units per
+   bucket of sessions.  All events of a session lie in one bucket, so a bucket's units
+   are complete; the more buckets, the fewer events a small batch has to read again.
 
 Progress lives in the checkpoint folder, so a stopped query resumes where it
 stopped and neither loses nor repeats a row.  Each publication is a new version
 of its table, and ``latest_result`` reads the newest complete one, so half a
-version left by a stop is never read.
+version left by a stop is never read.  A running query removes its own old versions.
 """
 
 from __future__ import annotations
@@ -30,15 +30,18 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.operators.abandonment import abandonment_summary, revenue_at_stake
-from basketlens.operators.funnel import global_funnel
+from basketlens.functions.columns import MONEY_TYPE, ratio
+from basketlens.operators.funnel import funnel_from_units
 from basketlens.operators.prepare import prepare_events
 from basketlens.operators.timing import hourly_counts, intensity_from_counts
+from basketlens.operators.units import unit_summary
 from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from basketlens.sources.tables import latest_version, write_table
+from basketlens.sources.tables import CSV_OPTIONS, Publisher, latest_version
 
+BUCKET = "session_bucket"
 RESULTS = ("revenue_at_stake", "global_funnel", "hourly_intensity")
 
 
@@ -59,12 +62,18 @@ def raw_event_stream(spark: SparkSession, source: str, max_files_per_trigger: in
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = _stream_path(source)
     if source.endswith(".csv"):
-        return reader.option("header", True).csv(path).select(*RAW_COLUMNS)
+        # A file is read as a whole, so fields may hold line breaks.
+        return reader.options(header=True, multiLine=True, enforceSchema=False, **CSV_OPTIONS).csv(path).select(*RAW_COLUMNS)
     return reader.parquet(path).select(*RAW_COLUMNS)
 
 
 def read_prepared(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(PREPARED_SCHEMA).parquet(table).select(*PREPARED_COLUMNS)
+    return _read_bucketed(spark, table).select(*PREPARED_COLUMNS)
+
+
+def _read_bucketed(spark: SparkSession, table: str) -> DataFrame:
+    """Prepared events with the bucket of their session."""
+    return spark.read.schema(T.StructType([*PREPARED_SCHEMA, T.StructField(BUCKET, T.IntegerType())])).parquet(table)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -81,26 +90,22 @@ def _on_dates(dates: Sequence[date | None]) -> Column:
     return on | F.col("date").isNull() if None in dates else on
 
 
-def append_new_prepared(spark: SparkSession, batch: DataFrame, table: str) -> list[date | None]:
+def append_new_prepared(
+    spark: SparkSession, batch: DataFrame, table: str, buckets: int
+) -> tuple[list[date | None], list[int]]:
     """Prepare ``batch``, drop rows the stored table already holds, append the
-    rest to ``table`` (partitioned by date).  Returns the dates touched.  A first
-    batch of which nothing remains creates an empty table."""
-    fresh = prepare_events(batch)
-    dates = [r["date"] for r in fresh.select("date").distinct().collect()]
+    rest to ``table`` (partitioned by date and session bucket).  Returns the dates and
+    buckets of the batch, also of rows stored before, since a stopped run may not have
+    counted these.  A first batch of which nothing remains creates an empty table."""
+    fresh = prepare_events(batch).withColumn(BUCKET, F.pmod(F.xxhash64("user_session"), F.lit(buckets)).cast("int"))
+    touched = fresh.agg(F.collect_set(F.struct("date")), F.collect_set(BUCKET)).first()
+    dates = [r["date"] for r in touched[0]]
     if _table_exists(spark, table):
         stored = read_prepared(spark, table).where(_on_dates(dates))
         same = [fresh[c].eqNullSafe(stored[c]) for c in RAW_COLUMNS]
         fresh = fresh.join(stored, same, "left_anti")
-    fresh.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(table)
-    return dates
-
-
-def funnel_with_abandonment(ev: DataFrame) -> DataFrame:
-    """global_funnel plus abandoned carts and the abandonment rate."""
-    ab = abandonment_summary(ev).select("abandoned", "abandon_rate")
-    from basketlens.functions.columns import join_on_groups
-
-    return join_on_groups(global_funnel(ev), ab, ())
+    fresh.hint("rebalance", "date", BUCKET).write.mode("append").partitionBy("date", BUCKET).parquet(table)
+    return dates, touched[1]
 
 
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,30 +113,64 @@ def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, folder))
 
 
-def _recount_hours(spark: SparkSession, ev: DataFrame, dates: Sequence[date | None], folder: str) -> DataFrame:
-    """Counts per date and hour, recounted for ``dates`` and kept from the last
-    complete version for all others."""
-    counts = hourly_counts(ev.where(_on_dates(dates)), ("date",))
+def _renew(publisher: Publisher, counts: DataFrame, touched: Column, folder: str) -> DataFrame:
+    """Partial ``counts`` of what a batch touched, with those of the last complete version for all else."""
+    spark = counts.sparkSession
     if _table_exists(spark, folder):
-        counts = counts.unionByName(latest_result(spark, folder).where(~_on_dates(dates)))
-    return spark.read.parquet(write_table(counts, folder))
+        counts = counts.unionByName(latest_result(spark, folder).where(~touched))
+    return publisher.write(counts, folder)
+
+
+def unit_counts(events: DataFrame) -> DataFrame:
+    """Units of each session bucket by category and flags: their number ``n`` and their exact ``value``."""
+    return (
+        unit_summary(events, [BUCKET])
+        .groupBy(BUCKET, "category_main", "has_view", "has_cart", "has_purchase")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast(MONEY_TYPE)).alias("value"))
+    )
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
+    """``global_funnel`` plus abandoned carts and the abandonment rate."""
+    return funnel_from_units(counts, times="n").select(
+        "*",
+        (F.col("reached_cart") - F.col("purchased")).alias("abandoned"),
+        (F.lit(100.0) - F.col("cart_to_purchase")).alias("abandon_rate"),
+    )
+
+
+def stake_from_counts(counts: DataFrame) -> DataFrame:
+    """``revenue_at_stake`` out of ``unit_counts``."""
+    return (
+        counts.where("has_cart and not has_purchase and category_main is not null")
+        .groupBy("category_main")
+        .agg(F.sum("n").alias("carts"), F.sum("value").cast("double").alias("revenue_at_stake"))
+        .withColumn("avg_ticket", ratio("revenue_at_stake", "carts"))
+    )
 
 
 def _batch_handler(
-    spark: SparkSession, table: str, results: str | None, wanted: tuple[str, ...]
+    spark: SparkSession, table: str, results: str | None, wanted: tuple[str, ...], buckets: int
 ) -> Callable[[DataFrame, int], None]:
+    publisher = Publisher(spark)
+    folder = lambda name: os.path.join(results, name)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dates = append_new_prepared(spark, batch, table)
+        dates, touched = append_new_prepared(spark, batch, table, buckets)
         if not results:
             return
-        ev = read_prepared(spark, table)
+        events = _read_bucketed(spark, table)
         if "hourly_intensity" in wanted:
-            counts = _recount_hours(spark, ev, dates, os.path.join(results, "_hourly_counts"))
-            write_table(intensity_from_counts(counts), os.path.join(results, "hourly_intensity"))
-        if "revenue_at_stake" in wanted:
-            write_table(revenue_at_stake(ev), os.path.join(results, "revenue_at_stake"))
-        if "global_funnel" in wanted:
-            write_table(funnel_with_abandonment(ev), os.path.join(results, "global_funnel"))
+            on = _on_dates(dates)
+            hours = _renew(publisher, hourly_counts(events.where(on), ("date",)), on, folder("_hourly_counts"))
+            publisher.write(intensity_from_counts(hours), folder("hourly_intensity"))
+        if {"revenue_at_stake", "global_funnel"} & set(wanted):
+            inside = F.col(BUCKET).isin(*touched)
+            units = _renew(publisher, unit_counts(events.where(inside)), inside, folder("_unit_counts"))
+            if "revenue_at_stake" in wanted:
+                publisher.write(stake_from_counts(units), folder("revenue_at_stake"))
+            if "global_funnel" in wanted:
+                publisher.write(funnel_from_counts(units), folder("global_funnel"))
 
     return handle
 
@@ -145,12 +184,15 @@ def start_live_preparation(
     wanted: tuple[str, ...] = RESULTS,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Start the stream from ``source`` into the prepared ``table``,
     republishing the ``wanted`` results under ``results`` after each batch.
-    ``checkpoint`` keeps progress; a restart with the same folders resumes."""
+    ``checkpoint`` keeps progress; a restart with the same folders resumes.
+    A table keeps the number of ``buckets`` it began with; a log with many
+    sessions in each batch needs more than there are sessions to read little again."""
     stream = raw_event_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_batch_handler(spark, table, results, wanted)).option(
+    writer = stream.writeStream.foreachBatch(_batch_handler(spark, table, results, wanted, buckets)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
