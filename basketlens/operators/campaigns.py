@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -97,13 +98,12 @@ def repurchase_nudges(ev: DataFrame, from_hours: int = 24, to_hours: int = 72, o
 FEATURES = ("sessions", "views", "carts", "purchases", "products", "idle_days")
 
 
-def user_behaviour(ev: DataFrame, day: str, days: int) -> DataFrame:
-    """What every user did before ``day``, and whether they bought in the ``days`` from it on.
+def user_behaviour(ev: DataFrame, moment: datetime, window: timedelta) -> DataFrame:
+    """What every user did before ``moment``, and whether they bought in the ``window`` from it on.
 
     Counts are on a logarithmic scale, so a crawler doesn't outweigh everybody."""
     t = F.col("event_time")
-    start = F.lit(day).cast("timestamp_ntz")
-    end = F.timestamp_add("DAY", F.lit(days), start)
+    start, end = (F.lit(str(m)).cast("timestamp_ntz") for m in (moment, moment + window))
     past = t < start
     per_product = (
         ev.where(t < end)
@@ -131,18 +131,32 @@ def user_behaviour(ev: DataFrame, day: str, days: int) -> DataFrame:
     )
 
 
-def purchase_propensity(ev: DataFrame, day: str, days: int = 7) -> DataFrame:
+def purchase_propensity(ev: DataFrame, day: str, days: int = 7, store: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Probability that each user seen before ``day`` buys in the ``days`` from it on.
 
     A logistic regression learns from the ``days`` before ``day``: what users had
-    done until then, and whether they bought in them.  Nothing later is used.
-    Without any user to learn from, everyone's probability is 0."""
-    past = user_behaviour(ev, str(date.fromisoformat(day) - timedelta(days)), days)
-    users = user_behaviour(ev, day, days)
+    done until then, and whether they bought in them.  Nothing later is used.  A log
+    that begins less than twice ``days`` before is cut in the middle: its second half
+    tells who bought, and chances are carried over to the full number of days.
+    Without any user to learn from, everyone's probability is 0.
+
+    What a user did is compared with the average user of the same time, since counts
+    grow with the days that a log covers.  ``store`` may keep the two user tables, which are read several times."""
+    moment, full = datetime.fromisoformat(day), timedelta(days)
+    first = ev.where(F.col("event_time") < F.lit(day).cast("timestamp_ntz")).agg(F.min("event_time")).first()[0]
+    window = max(timedelta(seconds=1), min(full, (moment - (first or moment)) / 2))
+    past = store(user_behaviour(ev, moment - window, window))
+    users = store(user_behaviour(ev, moment, full))
     if past.isEmpty():
         return users.select("user_id", F.lit(0.0).alias("p_buy"), "bought")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     learner = LogisticRegression(labelCol="label", regParam=1e-4, tol=1e-8)
-    model = learner.fit(vectors.transform(past.withColumn("label", F.col("bought").cast("double"))))
-    scored = model.transform(vectors.transform(users))
-    return scored.select("user_id", vector_to_array("probability")[1].alias("p_buy"), "bought")
+    model = learner.fit(vectors.transform(_beside_average(past).withColumn("label", F.col("bought").cast("double"))))
+    scored = model.transform(vectors.transform(_beside_average(users)))
+    in_window = vector_to_array("probability")[1]
+    return scored.select("user_id", (1 - F.pow(1 - in_window, F.lit(full / window))).alias("p_buy"), "bought")
+
+
+def _beside_average(users: DataFrame) -> DataFrame:
+    average = users.agg(*[F.avg(c).alias(f"_{c}") for c in FEATURES])
+    return attach_scalars(users, average).withColumns({c: F.col(c) - F.col(f"_{c}") for c in FEATURES})

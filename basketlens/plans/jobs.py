@@ -263,7 +263,9 @@ def repurchase_nudges(spark: SparkSession, root: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Who buys in the last week of October 2019, from what they did before."""
-    return campaigns.purchase_propensity(prepared_events(spark, root), "2019-10-25")
+    columns = ("user_id", "user_session", "product_id", "event_type", "event_time")
+    events = materialize(prepared_events(spark, root).select(*columns))
+    return campaigns.purchase_propensity(events, "2019-10-25", store=materialize)
 
 
 # Timing ------------------------------------------------------------------------
