@@ -3,18 +3,21 @@
 Known forms are assignments to names such as ``password``, access keys and long
 hexadecimal strings.  Other strings near a sensitive word are judged by novelty:
 how many bytes the string adds to the compressed surrounding text, when the
-compressor already knows common identifiers.  Names, paths and repeated words
-add little; random keys add nearly all of their length.  A key that is wrapped
+compressor already knows common identifiers, beside what random strings add
+there.  Names, paths and repeated words add less; random keys add as much.  A key that is wrapped
 over several lines is followed from its first line to its last.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from bisect import bisect_left
 from collections.abc import Sequence
 from functools import lru_cache
+from statistics import median
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
 import zstandard
@@ -54,10 +57,28 @@ _NEXT_LINE = re.compile(
 _CLOSING = re.compile(r"""(?:[\s"'`+]|\\[nrt]?)*+-----END""")
 #: A short line that is no end of a key: words and numbers, or a rule.
 _WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[0-9]++|[_/+-]++)+|=+")
-#: Strings of so many characters are long: compression nears what their alphabet carries, and a line of that
-#: length is taken for one of a wrapped key.  Shorter lines are if the next is equally long.
+#: A line of so many characters is taken for one of a wrapped key; shorter ones are if the next is equally long.
 _WRAP = 48
 
+#: A string that may itself be a line of a key.
+_LONG = re.compile(r"[A-Za-z0-9+/_=-]{48,}+")
+
+#: Characters that keys are made of, fewest first.
+_ALPHABETS = (
+    digits,
+    digits + "abcdef",
+    digits + "ABCDEF",
+    ascii_lowercase,
+    ascii_uppercase,
+    digits + ascii_lowercase,
+    digits + ascii_uppercase,
+    ascii_letters,
+    digits + ascii_letters,
+    digits + ascii_letters + "+/",
+    digits + ascii_letters + "-_",
+    digits + ascii_letters + "+/-_=",
+)
+
 #: Identifiers that code uses again and again, so that the compressor knows them.
 IDENTIFIERS = """
 abstract application argument array assert async attribute authentication authorization await boolean browser
@@ -74,35 +95,45 @@ repository request resource response result return router schema script secret s
 server service session setting signature source standard static status storage stream string structure submit
 template temporary terminal testing thread timeout timestamp token transaction transform undefined update upload
 username validate value variable version version_info warning webhook window workflow wrapper www.example.com
-https://api. /usr/local/bin /var/log/ _test_ ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789
+https://api. /usr/local/bin /var/log/ _test_ ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567890123456789
 """.encode()
 
 
 @lru_cache(maxsize=4)
 def _compressor(identifiers: bytes) -> zstandard.ZstdCompressor:
     known = zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=9, dict_data=known, write_checksum=False, write_content_size=False)
-
-
-def novelty(candidate: str, before: str, after: str, identifiers: bytes = IDENTIFIERS) -> float:
-    """Bytes that ``candidate`` adds to its compressed surroundings, for each of its own."""
-    compress = _compressor(identifiers).compress
-    around = f"{after}\n{before}".encode("utf-8", "replace")
-    own = candidate.encode("utf-8", "replace")
-    return max(0.0, (len(compress(around + own)) - len(compress(around))) / max(1, len(own)))
+    # Matches of three bytes tell words, which share their syllables with others, from random characters.
+    finest = zstandard.ZstdCompressionParameters.from_level(
+        9, strategy=zstandard.STRATEGY_BTOPT, min_match=3, write_checksum=False, write_content_size=False
+    )
+    return zstandard.ZstdCompressor(compression_params=finest, dict_data=known)
 
 
-def random_novelty(candidate: str) -> float:
-    """Novelty that random characters of the candidate's alphabet reach at any length.
+@lru_cache(maxsize=4096)
+def _random_strings(letters: str, length: int) -> list[bytes]:
+    """Five random strings, the same ones at every call."""
+    draw = random.Random(f"{letters} {length}")
+    return ["".join(draw.choices(letters, k=length)).encode() for _ in range(5)]
 
-    The margin of 5% leaves room for chance repeats; fewer than ten different
-    characters count as ten, so that rules and other patterns never look random."""
-    return 0.95 * math.log2(max(10, len(set(candidate.rstrip("="))))) / 8
 
+def novelty(candidate: str, before: str, after: str, identifiers: bytes = IDENTIFIERS, least: float = 0.0) -> float:
+    """Bytes that ``candidate`` adds to its compressed surroundings, for each that a random string adds there.
 
-def least_for(candidate: str, least: float) -> float:
-    """The novelty asked of a string: ``least``, which no long one reaches if its alphabet carries less."""
-    return min(least, random_novelty(candidate)) if len(candidate) >= _WRAP else least
+    Random strings have its length and the smallest usual alphabet of keys that has
+    its characters, so one limit serves all lengths and alphabets.  Below ``least``
+    the value may be an upper bound: fewer bytes than ``least`` of what such an alphabet carries are never compared."""
+    compress = _compressor(identifiers).compress
+    # Beside random characters, words would look random, too.
+    around = _LONG.sub("", f"{after}\n{before}").encode("utf-8", "replace")
+    size = len(compress(around))
+    added = lambda own: max(0, len(compress(around + own)) - size)
+    new = added(candidate.encode("utf-8", "replace"))
+    characters = set(candidate.rstrip("="))
+    letters = next((a for a in _ALPHABETS if characters <= set(a)), _ALPHABETS[-1])
+    carried = len(candidate) * math.log2(len(letters)) / 8
+    if new < least * carried:
+        return new / carried
+    return new / max(1.0, median(map(added, _random_strings(letters, len(candidate)))))
 
 
 def known_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -135,8 +166,8 @@ def novel_secrets(
             continue
         if not _SENSITIVE.search(text, max(0, start - reach), start):
             continue
-        new = novelty(match[0], text[max(0, start - context) : start], text[end : end + context], identifiers)
-        if new >= least_for(match[0], least):
+        new = novelty(match[0], text[max(0, start - context) : start], text[end : end + context], identifiers, least)
+        if new >= least:
             found.append(("novel", start, end, new))
     return found
 
@@ -146,9 +177,8 @@ def continued_secrets(
 ) -> list[tuple[str, int, int, float]]:
     """Further lines of keys whose first line is ``reported`` or follows the opening of a private key.
 
-    Lines count if they are novel.  Once the key is known to be wrapped, being as
-    novel as random characters is enough, and so it is for a line too short to
-    measure not to consist of words, or for the key to be closed after it."""
+    Lines count if they are novel.  Once the key is known to be wrapped, it is enough
+    for a line too short to measure not to consist of words, or for the key to be closed after it."""
     found = []
     spans = sorted((s[1], s[2]) for s in reported)
     starts = [start for start, _ in spans]
@@ -163,10 +193,9 @@ def continued_secrets(
                 break
             size = stop - begin
             wrapped = wrapped or size == width >= 16
-            least_here = min(least, random_novelty(line[2])) if wrapped else least_for(line[2], least)
-            new = novelty(line[2], text[max(0, begin - context) : begin], text[stop : stop + context], identifiers)
+            new = novelty(line[2], text[max(0, begin - context) : begin], text[stop : stop + context], identifiers, least)
             ends_key = size < _WRAP and not _WORDS.fullmatch(line[2]) or _CLOSING.match(text, stop)
-            if not (size >= 16 and new >= least_here or wrapped and ends_key):
+            if not (size >= 16 and new >= least or wrapped and ends_key):
                 break
             found.append(("novel", begin, stop, new))
             wrapped, width, end = wrapped or size >= _WRAP, size, stop
@@ -178,7 +207,7 @@ def scan_secrets(
     keep: Sequence[str],
     reach: int = 40,
     context: int = 2000,
-    least_novelty: float = 0.85,
+    least_novelty: float = 0.8,
     identifiers: bytes = IDENTIFIERS,
     text: str = "text",
 ) -> DataFrame:
@@ -186,10 +215,9 @@ def scan_secrets(
 
     Known forms are always reported, with novelty null.  Other strings of 16 or
     more characters are reported as ``novel`` if they follow a sensitive word
-    within ``reach`` characters, overlap no known form, and add at least
-    ``least_novelty`` bytes for each of their own to up to ``context`` compressed
-    characters on either side; for long strings, what random characters of the
-    same alphabet add is enough.  Lines that continue a reported string, with only
+    within ``reach`` characters, overlap no known form, and add to up to ``context``
+    compressed characters on either side at least ``least_novelty`` of the bytes that
+    random strings of their length and alphabet add.  Lines that continue a reported string, with only
     breaks, quotes or escapes between, are reported as ``novel`` too.  Places are
     code points, end exclusive.  A null or empty text has no secrets.
     """

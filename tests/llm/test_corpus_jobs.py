@@ -102,6 +102,20 @@ def test_documents_without_declared_languages_stay(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [0, 1, 2]
 
 
+def test_stages_carry_columns_named_like_their_own(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).where("doc_id < 60")
+    own = ["secrets", "language", "n_words", "size", "copies", "Text_", "items", "_row", "target"]
+    wide = docs.select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in own])
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, wide, odd)
+        plain = stage(spark, docs, odd)
+        added = [c for c in plain.columns if c not in docs.columns]
+        carried = [c for c in own if c not in added]
+        assert sorted(kept.columns) == sorted([*docs.columns, *carried, *added]), name
+        assert kept.where(" or ".join(f"`{c}` <> concat('{c}', doc_id)" for c in carried)).count() == 0, name
+        assert kept.select(*plain.columns).exceptAll(plain).count() == 0 < kept.count(), name
+
+
 def test_pipeline_on_odd_rows(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     for name, stage in corpus_pipeline.STAGES:
