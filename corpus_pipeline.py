@@ -7,6 +7,8 @@ next begins, so a failed run can be taken up at its last finished stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,31 @@ from basketlens.llm.secret_scan import mask_secrets, scan_secrets
 from basketlens.sources.workspace import materialize
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+#: The columns of documents.  Stages carry any others along.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def carries_other_columns(stage: Stage) -> Stage:
+    """Hides further columns behind neutral names while ``stage`` runs, so that none clashes with its own.
+
+    One that is named like a column which the stage adds to its result gives way to it."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        others = {f"_other_{k}": c for k, c in enumerate(docs.columns) if c.lower() not in COLUMNS}
+        hidden = docs.withColumnsRenamed({c: name for name, c in others.items()})
+        kept = stage(spark, hidden, root)
+        added = [c for c in kept.columns if c not in hidden.columns]
+        taken = {c.lower() for c in added}
+        carried = [F.col(c).alias(others.get(c, c)) for c in hidden.columns if others.get(c, c).lower() not in taken]
+        return kept.select(*carried, *added)
+
+    return run
+
+
+@carries_other_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that are in no language: without letters, or no likelier in one than at random.
 
@@ -30,17 +57,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return found.where(F.col("language") != UNKNOWN).select(*docs.columns)
 
 
+@carries_other_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
     return drop_near_duplicates(docs)
 
 
+@carries_other_columns
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents with at least one word in twenty from a benchmark passage."""
     benchmark = spark.read.parquet(os.path.join(root, "benchmark.parquet"))
     return find_benchmark_passages(docs, benchmark, docs.columns).where(~F.col("contaminated")).select(*docs.columns)
 
 
+@carries_other_columns
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces secrets within the texts; every document stays."""
     masked = mask_secrets(scan_secrets(docs.withColumn("_before", F.length("text")), [*docs.columns, "_before"]))
@@ -48,6 +78,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return masked.withColumn("n_chars", F.col("n_chars") + shorter).select(*docs.columns)
 
 
+@carries_other_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the mix takes, with their number of ``copies``."""
     return mix_sources(docs, docs.columns).where("copies > 0")
