@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import count_where, join_on_groups, round_half_even
+from basketlens.functions.columns import join_on_groups, round_half_even
 from basketlens.functions.histogram import equal_width_histogram
 from basketlens.functions.quantiles import exact_quantiles
 from basketlens.operators.funnel import category_funnel

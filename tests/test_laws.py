@@ -159,7 +159,7 @@ def test_raw_csv_reader_uses_declared_schema(spark, scratch_dir):
     assert df.count() == 1
 
 
-def test_raw_csv_is_split_unless_text_has_line_breaks(spark, scratch_dir):
+def test_raw_csv_is_split(spark, scratch_dir):
     # Made-up rows; the brand of one of them holds a line break.
     plain, broken = (os.path.join(scratch_dir, name) for name in ("plain.csv", "broken.csv"))
     for path, brands in ((plain, ['"x ""y"", z"'] * 500), (broken, ["x"] * 250 + ['"x\ny"'] + ["x"] * 249)):
