@@ -178,7 +178,7 @@ def repurchase_timing(ev: DataFrame, saved: DataFrame, store: Store) -> DataFram
 
 
 def dashboard_kpis(ev: DataFrame, saved: DataFrame, store: Store) -> DataFrame:
-    """``kpis.filtered_kpis``: the reactive headline figures of every saved set."""
+    """The reactive headline figures of every saved set, all null where no event passes."""
     needed = ("user_id", *UNIT, "event_type", "event_time", "category_main", "price", "bits")
 
     def one_block(tagged: DataFrame, block: FilterBlock) -> DataFrame:
