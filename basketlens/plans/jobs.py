@@ -21,13 +21,16 @@ from basketlens.operators import (
     campaigns,
     comparison,
     concentration,
+    date_summaries,
     filters,
     funnel,
     kpis,
     pricing,
     profile,
+    quality_gate,
     retention,
     retired,
+    returns,
     sampling,
     saved_filters,
     sessions,
@@ -102,6 +105,22 @@ def prepare_events(spark: SparkSession, root: str) -> DataFrame:
     return store_prepared_events(spark, f"{root}/shop_events.parquet", dest)
 
 
+def store_checked_log(raw: DataFrame, dest: str) -> DataFrame:
+    """Store rows that the analyses can use as the table ``dest``/passing and
+    the others, with reasons, as ``dest``/quarantined; a rerun replaces both.
+    Returns the quarantined rows."""
+    checked = quality_gate.with_faults(raw)
+    write_table(checked.where("reasons = ''").drop("reasons"), f"{dest}/passing")
+    # A few rows of every file: brought together, or each would get a file of its own.
+    faulty = checked.where("reasons <> ''")
+    path = write_table(faulty.hint("rebalance"), f"{dest}/quarantined")
+    return raw.sparkSession.read.schema(faulty.schema).parquet(path)
+
+
+def quarantined_events(spark: SparkSession, root: str) -> DataFrame:
+    return store_checked_log(raw_events(spark, root), new_run_folder(spark, "checked_log"))
+
+
 def export_events_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the prepared events as CSV with a header (a new folder under the
     shared checkpoint folder) and return them read back from the files."""
@@ -327,6 +346,22 @@ def decision_time_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 # Prices ------------------------------------------------------------------------
 
+def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return returns.retention_cohorts(prepared_events(spark, root))
+
+
+def abandoned_cart_returns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.abandoned_cart_returns(prepared_events(spark, root))
+
+
+def date_range_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary per date and answer every range of dates from them alone."""
+    summaries = date_summaries.date_summaries(prepared_events(spark, root))
+    stored = write_table(summaries, new_run_folder(spark, "date_summaries"))
+    ranges = date_summaries.date_range_summary(spark.read.schema(summaries.schema).parquet(stored))
+    return ranges.orderBy("date_from", "date_to")
+
+
 def price_by_event_type(spark: SparkSession, root: str) -> DataFrame:
     return pricing.price_by_event_type(prepared_events(spark, root))
 
