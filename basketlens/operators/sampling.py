@@ -104,21 +104,24 @@ def user_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
     return raw.join(chosen, "user_id").select("request_id", *RAW_COLUMNS)
 
 
-def numbered_copies(raw: DataFrame) -> DataFrame:
-    """Raw rows with ``_copy`` = 1..k numbering the k identical copies of a
-    row, so that identical rows are told apart without using file order."""
-    groups = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """The different rows with ``_copy`` = 1..k for the k times that each occurs,
+    so that identical rows are told apart without using file order."""
+    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_k"))
     chunks = groups.select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_k") - 1) / _COPY_CHUNK))).alias("_chunk")
-    ).repartition(*[F.col(c) for c in RAW_COLUMNS], F.col("_chunk"))
+    )
     first = F.col("_chunk") * _COPY_CHUNK + 1
     last = F.least(F.col("_k"), (F.col("_chunk") + 1) * _COPY_CHUNK)
-    return chunks.select(*RAW_COLUMNS, F.explode(F.sequence(first, last)).alias("_copy"))
+    return chunks.select(*rows.columns, F.explode(F.sequence(first, last)).alias("_copy"))
 
 
 def event_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Per single-event request: min(target, rows) raw rows chosen uniformly
-    without replacement; identical rows are separate candidates."""
+    without replacement; identical rows are separate candidates.
+
+    The choice is made among 128-bit hashes of the rows.  Whole rows are read
+    only afterwards, to fetch the chosen ones."""
     total = raw.agg(F.count(F.lit(1)).alias("_rows"))
     wanted = (
         attach_scalars(requests.where(F.col("method") == "events"), total)
@@ -128,10 +131,14 @@ def event_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
             F.greatest(F.least(F.col("target_events"), F.col("_rows")), F.lit(0)).alias("n"),
         )
     )
-    salts = wanted.select("salt").distinct()
-    rows = numbered_copies(raw)
-    hashed = per_salt(rows, salts).withColumn(
-        "_h", F.xxhash64(F.col("salt"), *[F.col(c) for c in RAW_COLUMNS], F.col("_copy"))
+    # Hashes pass over nulls, so which columns are null is hashed, too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in RAW_COLUMNS])
+    row = ["_row", "_row2"]
+    marked = raw.select(
+        *RAW_COLUMNS, F.xxhash64(nulls, *RAW_COLUMNS).alias("_row"), F.xxhash64(F.lit(1), nulls, *RAW_COLUMNS).alias("_row2")
     )
-    picked = smallest_hashes(hashed, wanted, [*RAW_COLUMNS, "_copy"])
-    return picked.select("request_id", *RAW_COLUMNS)
+    copies = per_salt(numbered_copies(marked.select(*row)), wanted.select("salt").distinct())
+    hashed = copies.withColumn("_h", F.xxhash64("salt", *row, "_copy"))
+    picked = smallest_hashes(hashed, wanted, [*row, "_copy"]).select("request_id", *row)
+    chosen = marked.join(picked, row, "left_semi").groupBy(*row).agg(F.first(F.struct(*RAW_COLUMNS)).alias("event"))
+    return chosen.join(picked, row).select("request_id", "event.*")
