@@ -1,10 +1,11 @@
 """Near-duplicate embeddings, found by counting collisions of projections.
 
 Two vectors that nearly agree fall close together on almost any line, two that
-don't only on some.  Vectors are projected on many random lines.  On each line a
-window is laid around the query, and pairs that share enough windows are
-compared exactly.  The first lines also cut space into cells, so that a query
-meets only the vectors of the cells that its windows touch.
+don't only on some.  Vectors are projected on many random lines.  A few lines at
+a time are cut into short pieces, and vectors that share the pieces of all of
+them share a cell.  This is done in several runs with other lines.  Inside a cell
+vectors are sorted along further lines, a window is laid around each of them,
+and pairs that share enough windows are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,24 +18,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.llm.components import group_edges, linked_classes, local_roots, sorted_groups
 from basketlens.sources.workspace import materialize
 
-#: Lines that cut space into cells, and lines on which collisions are counted.
-CELL_LINES, LINES = 3, 32
-#: Half a window in standard deviations of what two vectors at the threshold are apart on a line.
-CELL_REACH, REACH = 3.0, 1.5
-#: Chance that a pair at the threshold has the collisions asked for.
-RECALL = 0.995
-#: Vectors of one cell compared with each other at once.
-BLOCK = 1024
+#: Lines that cut space into cells in each run, and lines on which collisions are counted.
+CELL_LINES, LINES = 8, 32
+#: Length of a piece, and half a window, in standard deviations of what two vectors at the threshold are apart on a line.
+PIECE, REACH = 4.0, 1.5
+#: Chance that a pair at the threshold shares a cell in some run, and that it has the collisions asked for.
+RECALL = 0.997
+#: Vectors of one cell compared with as many others at once, and pairs looked at together.
+BLOCK, PAIRS = 1024, 1 << 18
 
 
-@lru_cache(maxsize=8)
-def _lines(size: int) -> np.ndarray:
-    lines = np.random.default_rng(size).standard_normal((size, CELL_LINES + LINES))
-    return lines / np.linalg.norm(lines, axis=0)
+def runs_needed() -> int:
+    """Runs after which a pair at the threshold has shared a cell with chance ``RECALL``."""
+    # What two vectors are apart on a line is normally distributed; a cut falls between them in proportion to it.
+    together = (1 - math.sqrt(2 / math.pi) / PIECE) ** CELL_LINES
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - together))
 
 
 def collisions_needed() -> int:
@@ -48,6 +51,12 @@ def collisions_needed() -> int:
     return LINES
 
 
+@lru_cache(maxsize=8)
+def _lines(size: int, count: int) -> np.ndarray:
+    lines = np.random.default_rng([size, count]).standard_normal((size, count))
+    return lines / np.linalg.norm(lines, axis=0)
+
+
 def _units(column: pa.Array, size: int) -> np.ndarray:
     vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
     # Scaling first keeps very large and very small vectors from overflowing.
@@ -55,95 +64,109 @@ def _units(column: pa.Array, size: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _touched(vectors: DataFrame, apart: float) -> DataFrame:
-    """``id``, ``cell`` and ``home`` for every cell that a vector's windows touch."""
+def _with_cells(vectors: DataFrame, apart: float) -> DataFrame:
+    """Adds ``cells``, the name of a vector's cell in each run."""
+    runs = runs_needed()
+    random = np.random.default_rng(runs)
+    shift = random.random(runs * CELL_LINES)
+    names = random.integers(1 << 62, size=CELL_LINES) * 2 + 1
+    columns = vectors.columns
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, ids = batch.column("size").to_numpy(), batch.column("id").to_numpy()
+            size = batch.column("size").to_numpy()
+            cells = np.empty((len(size), runs), np.int64)
             for own in np.unique(size).tolist():
                 rows = np.flatnonzero(size == own)
-                at = _units(batch.column("embedding").take(pa.array(rows)), own) @ _lines(own)[:, :CELL_LINES]
-                window = CELL_REACH * apart / math.sqrt(own)
-                home, low = np.floor(at / (2 * window)), np.floor((at - window) / (2 * window))
-                for corner in range(1 << CELL_LINES):
-                    cell = low + [(corner >> k) & 1 for k in range(CELL_LINES)]
-                    name = (cell.astype(np.int64) + (1 << 20)) @ (np.int64(1) << np.arange(0, 21 * CELL_LINES, 21))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids[rows]), pa.array(name), pa.array((cell == home).all(1))], ["id", "cell", "home"]
-                    )
+                at = _units(batch.column("embedding").take(pa.array(rows)), own) @ _lines(own, runs * CELL_LINES)
+                piece = np.floor(at * math.sqrt(own) / (PIECE * apart) + shift).astype(np.int64)
+                cells[rows] = piece.reshape(-1, runs, CELL_LINES) @ names
+            lists = pa.ListArray.from_arrays(np.arange(len(size) + 1, dtype=np.int32) * runs, cells.ravel())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), lists], [*columns, "cells"])
+
+    schema = T.StructType([*vectors.schema.fields, T.StructField("cells", T.ArrayType(T.LongType()))])
+    return vectors.mapInArrow(place, schema)
+
+
+def _in_blocks(vectors: DataFrame) -> DataFrame:
+    """The vectors of every cell that holds several, in blocks.
+
+    A large cell is dealt into parts, and every two parts meet in one block.
+    ``within`` marks blocks of one part, whose vectors meet each other."""
+    cell = ["label", "size", "run", "cell"]
+    placed = vectors.select("id", "label", "size", F.posexplode("cells").alias("run", "cell"))
+    shared = placed.groupBy(*cell).agg(F.count("*").alias("n")).where("n > 1")
+    parts = shared.select(*cell, F.ceil(F.col("n") / BLOCK).alias("parts"))
+    part, other = F.col("part"), F.col("other")
+    return (
+        placed.join(parts, cell)
+        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("block", F.least(part, other) * F.col("parts") + F.greatest(part, other))
+        .select("id", *cell, "block", "part", (part == other).alias("within"))
+        .join(vectors.select("id", "copies", "embedding", "cells"), "id")
+    )
 
-    return vectors.select("id", "size", "embedding").mapInArrow(place, "id bigint, cell bigint, home boolean")
+
+def _pairs(group: np.ndarray, at: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one group at most ``reach`` apart, from a sort along a line (``at`` lies in -1 to 1)."""
+    spot = group * 4.0 + at
+    order = np.argsort(spot, kind="stable")
+    spot = spot[order]
+    many = np.searchsorted(spot, spot + reach, side="right") - np.arange(1, len(spot) + 1)
+    before = np.concatenate([[0], np.cumsum(many)])
+    start = 0
+    while start < len(many):
+        end = max(start + 1, int(np.searchsorted(before, before[start] + PAIRS, side="right")) - 1)
+        first = np.repeat(np.arange(start, end), many[start:end])
+        second = first + 1 + np.arange(len(first)) - np.repeat(before[start:end] - before[start], many[start:end])
+        yield order[first], order[second]
+        start = end
 
 
 def _links(members: DataFrame, cosine: float, apart: float) -> DataFrame:
-    """``id``, its ``links`` to classes at home in a block, and a class ``to`` which it is connected."""
-    least = collisions_needed()
-    keys = ("label", "size", "cell", "block")
+    """``id``, its ``links`` found in a block, and a class ``to`` which it is connected."""
+    least, runs = collisions_needed(), runs_needed()
+    keys = ("label", "size", "run", "cell", "block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_groups(batches, keys):
+            edges = group_edges(table, keys)
+            group = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
             table = table.combine_chunks()
-            ids, copies, size, asks, answers = (
-                table.column(c).to_numpy() for c in ("id", "copies", "size", "asks", "answers")
-            )
-            edges, found = group_edges(table, keys).tolist(), []
-            for a, b in zip(edges, edges[1:], strict=False):
-                own = int(size[a])
-                unit = _units(table.column("embedding").chunk(0).slice(a, b - a), own)
-                at = (unit @ _lines(own)).astype(np.float32)
-                query, target = np.flatnonzero(asks[a:b]), np.flatnonzero(answers[a:b])
-                window = apart / math.sqrt(own)
-                shared = np.zeros((len(query), len(target)), np.uint8)
-                for k in range(CELL_LINES, CELL_LINES + LINES):
-                    shared += np.abs(at[query, k][:, None] - at[target, k]) <= REACH * window
-                i, j = np.nonzero(shared >= least)
-                i, j = query[i], target[j]
-                # The same windows as for cells, so that both of a pair find each other or neither does.
-                near = (np.abs(at[i, :CELL_LINES] - at[j, :CELL_LINES]) <= 0.999 * CELL_REACH * window).all(1) & (i != j)
-                i, j = i[near], j[near]
-                alike = np.concatenate(
-                    [np.einsum("ij,ij->i", unit[i[s : s + 65536]], unit[j[s : s + 65536]]) for s in range(0, len(i), 65536)]
-                    or [np.zeros(0)]
-                )
-                i, j = i[alike >= cosine], j[alike >= cosine]
-                links = np.bincount(i, copies[a:b][j], b - a).astype(np.int64)
-                root = local_roots(b - a, i, j)
-                rows = np.flatnonzero((links > 0) | (root != np.arange(b - a)))
-                found.append((ids[a:b][rows], links[rows], ids[a:b][root[rows]]))
+            ids, copies, size, run, part = (table.column(c).to_numpy() for c in ("id", "copies", "size", "run", "part"))
+            within = table.column("within").to_numpy()
+            cells = table.column("cells").chunk(0).flatten().to_numpy().reshape(-1, runs)
+            links, found = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
+            for own in np.unique(size).tolist():
+                rows = np.flatnonzero(size == own)
+                unit = _units(table.column("embedding").chunk(0).take(pa.array(rows)), own)
+                at = unit @ _lines(own, LINES)
+                window = REACH * apart / math.sqrt(own)
+                # No two vectors that link are further apart than ``apart`` on any line.
+                for a, b in _pairs(group[rows], at[:, 0], 1.001 * apart):
+                    meet = within[rows[a]] | (part[rows[a]] != part[rows[b]])
+                    a, b = a[meet], b[meet]
+                    near = (np.abs(at[a] - at[b]) <= window).sum(1) >= least
+                    a, b = a[near], b[near]
+                    # A pair counts in the first run that brings it together.
+                    new = (cells[rows[a]] == cells[rows[b]]).argmax(1) == run[rows[a]]
+                    a, b = a[new], b[new]
+                    alike = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
+                    i, j = rows[a[alike]], rows[b[alike]]
+                    np.add.at(links, i, copies[j])
+                    np.add.at(links, j, copies[i])
+                    found.append(np.stack([i, j]))
+            root = local_roots(len(ids), *np.concatenate(found, 1))
+            linked = np.flatnonzero(links)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["id", "links", "to"]
+                [pa.array(ids[linked]), pa.array(links[linked]), pa.array(ids[root[linked]])], ["id", "links", "to"]
             )
 
     rows = members.repartition(*keys).sortWithinPartitions(*keys, "id")
     return rows.mapInArrow(compare, "id bigint, links bigint, to bigint")
 
 
-def _in_blocks(touched: DataFrame) -> DataFrame:
-    """Adds ``block``, and whether a vector ``asks`` or ``answers`` there.
-
-    Every vector that touches a cell asks all that are at home in it, once.  A
-    large cell is dealt into parts, and each part asks every other one in a
-    block of its own."""
-    cell = ["label", "size", "cell"]
-    sizes = touched.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("parts"), F.max("home").alias("used"))
-    part = F.pmod(F.xxhash64("id"), F.col("parts"))
-    role = lambda block, asks, answers: F.struct(
-        block.alias("block"), F.lit(asks).alias("asks"), answers.alias("answers")
-    )
-    all_parts = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    asking = F.transform(
-        all_parts, lambda o: role(F.col("part") * F.col("parts") + o, True, F.col("home") & (o == F.col("part")))
-    )
-    others = F.filter(all_parts, lambda o: F.col("home") & (o != F.col("part")))
-    answering = F.transform(others, lambda o: role(o * F.col("parts") + F.col("part"), False, F.lit(True)))
-    return (
-        touched.join(sizes.where("used"), cell)
-        .withColumn("part", part)
-        .select("id", *cell, F.inline(F.concat(asking, answering)))
-    )
-
-
 def near_duplicate_embeddings(
     vectors: DataFrame, cosine: float = 0.98, key: str = "vec_id", label: str = "label", embedding: str = "embedding"
 ) -> DataFrame:
@@ -157,7 +180,7 @@ def near_duplicate_embeddings(
     A vector that is null, empty or zero or holds null or non-finite components,
     or whose label is null, links with nothing.  Vectors of different lengths
     don't link.  Equal vectors are compared once.  Links found are exact; a pair
-    at the threshold is missed with a chance of about one in a hundred.
+    at the threshold is missed with a chance of less than one in a hundred.
     """
     value = F.col(embedding)
     usable = (
@@ -172,16 +195,15 @@ def near_duplicate_embeddings(
         value.alias("embedding"),
         F.when(usable, F.xxhash64(label, value)).alias("id"),
     )
-    classes = materialize(
+    classes = (
         rows.where("id is not null")
         .groupBy("id", "label", "size")
-        .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
-        "vectors",
+        .agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
-    apart = math.sqrt(2 - 2 * cosine)
-    touched = materialize(_touched(classes, apart).join(classes.select("id", "label", "size"), "id"), "cells")
-    members = _in_blocks(touched).join(classes.select("id", "copies", "embedding"), "id")
-    found = materialize(_links(members, cosine, apart), "links")
+    # At a cosine of 1 only rounding keeps two vectors apart.
+    apart = max(math.sqrt(max(0.0, 2 - 2 * cosine)), 1e-6)
+    classes = materialize(_with_cells(classes, apart), "vectors")
+    found = materialize(_links(_in_blocks(classes), cosine, apart), "links")
     per_class = linked_classes(classes.select("id", "key", "copies"), found)
     component = F.coalesce("component_id", "key")
     return rows.select("key", "id").join(per_class, "id", "left").select(
