@@ -27,21 +27,20 @@ _STRETCH = 256
 class Patterns:
     """Patterns of one length with their shift table and suffix buckets."""
 
-    def __init__(self, patterns: np.ndarray, items: np.ndarray):
-        """``patterns``: a row of word codes each; ``items``: the item of each."""
-        self.length = patterns.shape[1]
-        block = min(2, self.length)
-        suffix = patterns[:, -min(4, self.length) :]
-        keys = self._key(suffix)
+    def __init__(self, codes: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int):
+        """``codes``: words of all items; ``starts``: where a pattern begins in them; ``items``: the item of each."""
+        self.length, self.codes = length, codes
+        block, suffix = min(2, length), min(4, length)
+        keys = runs_of_words(codes, suffix)[starts + length - suffix]
         order = np.lexsort((items, keys))
-        self.patterns, self.items, self.keys = patterns[order], items[order], keys[order]
-        bits = max(12, int(np.ceil(np.log2(16 * patterns.size + 1))))
-        self.right = np.uint64(64 - min(bits, 26))
-        self.farthest = self.length - block + 1
-        self.shift = np.full(1 << min(bits, 26), self.farthest, np.int64)
-        for last in range(block - 1, self.length):
-            at = self._slot(patterns[:, last - block + 1], patterns[:, last])
-            np.minimum.at(self.shift, at, self.length - 1 - last)
+        self.starts, self.items, self.keys = starts[order], items[order], keys[order]
+        # Neighbouring patterns share all but one of their word pairs.
+        bits = min(26, max(12, int(np.ceil(np.log2(16 * (len(starts) + length))))))
+        self.right = np.uint64(64 - bits)
+        self.shift = np.full(1 << bits, min(255, length - block + 1), np.uint8)
+        for last in range(block - 1, length):
+            at = self._slot(codes[starts + last - block + 1], codes[starts + last])
+            np.minimum.at(self.shift, at, np.uint8(min(255, length - 1 - last)))
 
     def _slot(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xD6E8FEB86659FD93) >> self.right
@@ -74,23 +73,20 @@ class Patterns:
         at = np.repeat(at, many)
         same = np.ones(len(at), bool)
         for k in range(self.length):
-            same[same] = codes[at[same] - k] == self.patterns[which[same], self.length - 1 - k]
+            same[same] = codes[at[same] - k] == self.codes[self.starts[which[same]] + self.length - 1 - k]
         return at[same], which[same]
 
 
 def patterns_of(texts: Sequence[str | None], items: Sequence[int], window: int) -> list[Patterns]:
     """The patterns of all items, grouped by length."""
     words = words_of(pa.array(texts, pa.string()))
-    groups: dict[int, list[tuple[np.ndarray, int]]] = {}
-    for item, a, b in zip(items, words.first, words.first[1:], strict=False):
-        size = min(window, int(b - a))
+    groups: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for item, a, b in zip(items, words.first.tolist(), words.first[1:].tolist(), strict=False):
+        size = min(window, b - a)
         if size:
-            rows = np.lib.stride_tricks.sliding_window_view(words.codes[a:b], size)
-            groups.setdefault(size, []).append((rows, item))
-    return [
-        Patterns(np.concatenate([r for r, _ in g]), np.concatenate([np.full(len(r), i) for r, i in g]))
-        for g in groups.values()
-    ]
+            starts = np.arange(a, b - size + 1)
+            groups.setdefault(size, []).append((starts, np.full(len(starts), item)))
+    return [Patterns(words.codes, *map(np.concatenate, zip(*g, strict=True)), size) for size, g in groups.items()]
 
 
 def _scan(docs: DataFrame, groups: list[Patterns], keep: Sequence[str], text: str) -> DataFrame:
