@@ -12,6 +12,7 @@ what the strict patterns find in the corpus itself.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -84,6 +85,8 @@ def strict_matches(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[in
 _MOST_DIGITS = {KINDS.index("card"): 19, KINDS.index("phone"): 15}
 _SHAPES = 1 << 12
 _LABELS = len(KINDS) + 1  # the last one is "nothing personal"
+#: Links worked through at once.
+_LINKS = 1 << 16
 
 
 class Tokens(NamedTuple):
@@ -111,7 +114,7 @@ def _shape(token: str) -> str:
 
 def tokens_of(texts: Sequence[str | None], matches: Sequence[tuple[list, list]]) -> Tokens:
     """All clue tokens of ``texts``, with links within each text."""
-    rows, near, alike = [], [], []
+    rows, near, alike = array("q"), array("q"), array("q")
     for row, (text, (found, failed)) in enumerate(zip(texts, matches, strict=True)):
         if not text:
             continue
@@ -135,20 +138,24 @@ def tokens_of(texts: Sequence[str | None], matches: Sequence[tuple[list, list]])
                 continue
             while at < len(taken) and taken[at][1] <= start:
                 at += 1
-            covered = [kind for a, b, kind in taken[at : at + 3] if a < stop and b > start]
+            covered, other = [], at
+            while other < len(taken) and taken[other][0] < stop:
+                if taken[other][1] > start:
+                    covered.append(taken[other][2])
+                other += 1
             token = text[start:stop]
             digits = _NOT_DIGIT.sub("", token)
-            me, word = len(rows), text[max(0, start - 24) : start].split()[-1:]
+            me, word = len(rows) // 8, text[max(0, start - 24) : start].split()[-1:]
             features = (_shape(token), f"{len(digits)}", "".join(word).lower())
             kind = min(covered) if covered else _LABELS - 1
             checked = bool(covered) and kind == _LABELS - 1
-            rows.append((row, start, stop, *map(_slot, features), kind, checked))
-            if me and rows[me - 1][0] == row and start - before <= 2:
-                near.append((me - 1, me))
+            if me and rows[-8] == row and start - before <= 2:
+                near.extend((me - 1, me))
+            rows.extend((row, start, stop, *map(_slot, features), kind, checked))
             # Similar: the same seven last digits, or the same token where there are fewer.
             name = digits[-7:] if len(digits) >= 7 else token.lower()
             if name in seen:
-                alike.append((seen[name], me))
+                alike.extend((seen[name], me))
             seen[name] = me
     table = np.array(rows, np.int64).reshape(-1, 8)
     features = table[:, 3:6] + np.arange(3) * _SHAPES
@@ -211,21 +218,25 @@ def beliefs(tokens: Tokens, field: Field, rounds: int = 10) -> np.ndarray:
     known = tokens.strict < _LABELS - 1
     local[known] = np.where(np.arange(_LABELS) == tokens.strict[known][:, None], 0.0, -20.0)
     links = np.concatenate([tokens.near, tokens.alike])
-    weight = np.concatenate(
-        [np.broadcast_to(w, (len(x), _LABELS, _LABELS)) for w, x in ((field.near, tokens.near), (field.alike, tokens.alike))]
-    )
-    source, target = links.T.ravel(), links[:, ::-1].T.ravel()
-    weight = np.concatenate([weight, weight.transpose(0, 2, 1)])
-    message = np.zeros((len(source), _LABELS))
-    back = np.roll(np.arange(len(source)), len(links))
+    # Messages go both ways along each link; row k of one way answers row k of the other.
+    messages = np.zeros((2, len(links), _LABELS), np.float32)
+    blocks = [
+        (slice(at, min(at + _LINKS, end)), np.exp(weight))
+        for first, end, weight in ((0, len(tokens.near), field.near), (len(tokens.near), len(links), field.alike))
+        for at in range(first, end, _LINKS)
+    ]
     total = local
     for _ in range(rounds if len(links) else 0):
-        out = (total[source] - message[back])[:, :, None] + weight
-        top = out.max(1, keepdims=True)
-        new = np.log(np.exp(out - top).sum(1)) + top[:, 0]
-        message = 0.5 * message + 0.5 * (new - new.max(1, keepdims=True))
-        total = local.copy()
-        np.add.at(total, target, message)
+        before, after = total, local.copy()
+        for block, weight in blocks:
+            sent = messages[:, block].copy()
+            for way in range(2):
+                source, target = links[block, way], links[block, 1 - way]
+                out = before[source] - sent[1 - way]
+                new = np.log(np.exp(out - out.max(1, keepdims=True)) @ (weight.T if way else weight))
+                messages[way, block] = 0.5 * sent[way] + 0.5 * (new - new.max(1, keepdims=True))
+                np.add.at(after, target, messages[way, block])
+        total = after
     chance = np.exp(total - total.max(1, keepdims=True))
     return chance / chance.sum(1, keepdims=True)
 
