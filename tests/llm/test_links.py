@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from basketlens.llm import jaccard_join
+from basketlens.llm import embedding_dedup, jaccard_join
 from basketlens.llm.components import connected_components
 from basketlens.llm.embedding_dedup import near_duplicate_embeddings
 from basketlens.llm.jaccard_join import drop_near_duplicates, near_duplicates
@@ -85,3 +85,31 @@ def test_near_duplicate_embeddings_equal_all_pairs(spark):
     counts = np.array([found[i].n_links for i in range(241)])
     assert (counts <= near.sum(1)).all() and counts.sum() >= 0.97 * near.sum() > 100
     assert all(found[i].n_links == 0 and found[i].kept for i in range(241, len(rows)))
+
+
+def test_few_pairs_of_embeddings_are_compared(spark, sf001):
+    """Sharing a cell is what gets a pair compared; most vectors of a label never do."""
+    rows = spark.read.parquet(f"{sf001}/../sf0.1/embeddings.parquet").where("label is not null and embedding is not null")
+    vectors = rows.selectExpr(
+        "vec_id as id", "cast(label as bigint) as label", "size(embedding) as size", "vec_id as key", "1L as copies", "embedding"
+    )
+    met = embedding_dedup._in_blocks(embedding_dedup._with_cells(vectors, 0.2))
+    pairs = lambda groups: groups.selectExpr("coalesce(sum(count * (count - 1) / 2), 0)").first()[0]
+    compared = pairs(met.groupBy("label", "size", "run", "cell", "block").count())
+    assert compared < 0.01 * pairs(vectors.groupBy("label", "size").count())
+
+
+def test_large_cells_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 8)
+    random_ = np.random.default_rng(3)
+    centre = random_.standard_normal(16)
+    rows = [(i, (centre + random_.standard_normal(16) * 0.01).tolist(), 1) for i in range(60)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    assert {tuple(r)[1:3] for r in near_duplicate_embeddings(table).collect()} == {(59, 0)}
+
+
+def test_a_cosine_of_one_links_equal_vectors(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [0.0, 1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r.component_id for r in near_duplicate_embeddings(table, cosine=1.0).collect()}
+    assert found == {1: 1, 2: 1, 3: 3}
