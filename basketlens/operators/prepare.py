@@ -7,7 +7,7 @@ without a positive price.  Derived columns come last.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import parse_event_time
 from basketlens.schema import PREPARED_COLUMNS, RAW_COLUMNS
 
+#: As many hashes of repeated rows are sent to all tasks; a log with more is shuffled whole.
+MOST_REPEATED = 5_000_000
+
 
 def normalize_time(raw: DataFrame) -> DataFrame:
     """event_time text -> zone-less UTC timestamp; unreadable text becomes NULL
@@ -22,6 +25,25 @@ def normalize_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("event_time", parse_event_time("event_time"))
 
 
+def split_repeated(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], most: int = MOST_REPEATED
+) -> tuple[DataFrame, DataFrame]:
+    """Rows that occur once, and those that may occur several times.
+
+    Equal rows have equal hashes.  So only hashes are shuffled to find the repeated
+    ones, and a row with a hash of its own stays where it is.  Different rows that
+    share a hash count as repeated, so the second part still has to be compared
+    in full.  ``store`` keeps the repeated hashes, which are read twice.  If there
+    are more than ``most``, the second part is the whole table."""
+    marked = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    repeated = store(marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"))
+    if repeated.count() > most:
+        return rows.where(F.lit(False)), rows
+    known = F.broadcast(repeated)
+    once = marked.join(known, "_hash", "left_anti")
+    return once.drop("_hash"), marked.join(known, "_hash", "left_semi").drop("_hash")
+
+
 def drop_duplicate_events(
     df: DataFrame, cluster_by: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
@@ -64,19 +86,31 @@ def add_category_main(df: DataFrame) -> DataFrame:
 
 
 def prepare_events(
-    raw: DataFrame, cluster_by: Sequence[str] = (), by: Sequence[str] = ()
+    raw: DataFrame,
+    cluster_by: Sequence[str] = (),
+    by: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Raw log (nine columns, time as text) -> prepared events (thirteen columns).
 
     ``cluster_by`` is passed to ``drop_duplicate_events``.  ``by`` names extra
     columns that tag independent logs (for example several samples) held in
     one DataFrame: they are kept in front, and rows are only duplicates within
-    the same tag.
+    the same tag.  With ``store``, which keeps a small table, only rows that may
+    be copies are shuffled (see ``split_repeated``).  That reads the log three times,
+    and pays where all its columns or its counts are needed.
     """
+
+    def drop_copies(rows: DataFrame) -> DataFrame:
+        if store is None:
+            return drop_duplicate_events(rows, cluster_by, by)
+        once, repeated = split_repeated(keep_priced_events(rows), store)
+        return once.unionByName(drop_duplicate_events(repeated, cluster_by, by))
+
     return (
         raw.select(*by, *RAW_COLUMNS)
         .transform(normalize_time)
-        .transform(lambda d: drop_duplicate_events(d, cluster_by, by))
+        .transform(drop_copies)
         .transform(keep_priced_events)
         .transform(add_time_features)
         .transform(add_category_main)

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import count_where, is_type, pct
-from basketlens.operators.abandonment import abandonment_summary
-from basketlens.operators.funnel import global_funnel
+from basketlens.operators.abandonment import abandonment_from_funnel
+from basketlens.operators.funnel import funnel_from_units
 from basketlens.operators.prepare import prepare_events
 from basketlens.operators.retention import _recurrence, buyer_stats, recurrence
-from basketlens.operators.sampling import event_sample, user_sample
-from basketlens.operators.timing import decision_speed, decision_times, speed_from_times
-from basketlens.schema import CART, PURCHASE, RAW_COLUMNS, VIEW
+from basketlens.operators.sampling import event_sample, sample_users
+from basketlens.operators.timing import decision_times, speed_from_times, times_from_summary
+from basketlens.operators.units import unit_summary
+from basketlens.schema import CART, PURCHASE, UNIT, VIEW
 
 
 def event_ratio_funnel(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -78,9 +79,11 @@ def item_recurrence_by(ev: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _recurrence(buyer_stats(ev, by), "items", by)
 
 
-def _findings(ev: DataFrame, by: Sequence[str], definition: str) -> DataFrame:
+def _findings(
+    ev: DataFrame, by: Sequence[str], definition: str, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Four headline findings under one generation of definitions, as rows
-    (by..., definition, finding, value)."""
+    (by..., definition, finding, value).  ``store`` may keep the units, which three of them count."""
     if definition == "retired":
         parts = [
             event_ratio_funnel(ev, by).where(F.col("scope") == "all").select(*by, F.col("purchase_ratio").alias("conversion_pct")),
@@ -89,11 +92,13 @@ def _findings(ev: DataFrame, by: Sequence[str], definition: str) -> DataFrame:
             session_decision_speed(ev, by).select(*by, F.col("median_minutes").alias("median_decision_minutes")),
         ]
     else:
+        units = store(unit_summary(ev, by).drop("price", "category_main"))
+        funnel = funnel_from_units(units, by)
         parts = [
-            global_funnel(ev, by).select(*by, F.col("conv_rate").alias("conversion_pct")),
-            abandonment_summary(ev, by).select(*by, F.col("abandon_rate").alias("abandonment_pct")),
+            funnel.select(*by, F.col("conv_rate").alias("conversion_pct")),
+            abandonment_from_funnel(funnel, by).select(*by, F.col("abandon_rate").alias("abandonment_pct")),
             recurrence(ev, by).select(*by, F.col("pct_repeat").alias("repeat_buyer_pct")),
-            decision_speed(ev, by).select(*by, F.col("median_minutes").alias("median_decision_minutes")),
+            speed_from_times(times_from_summary(units), by).select(*by, F.col("median_minutes").alias("median_decision_minutes")),
         ]
     out = parts[0]
     for p in parts[1:]:
@@ -105,7 +110,7 @@ def _findings(ev: DataFrame, by: Sequence[str], definition: str) -> DataFrame:
 def sampling_comparison(
     raw: DataFrame,
     requests: DataFrame,
-    materialize: Callable[[DataFrame], DataFrame] = lambda df: df,
+    store: Callable[[DataFrame], DataFrame] = lambda df: df,
 ) -> DataFrame:
     """Findings of every sample request and of the full log under both the
     retired and the current definitions.  Rows are labelled by sample
@@ -114,20 +119,30 @@ def sampling_comparison(
     ('retired' or 'current') separately, so the effect of the sampling method
     and of the definition can be read apart.
 
-    ``materialize`` may store an intermediate once (for instance with
-    ``checkpoint``); the samples and their prepared events each feed eight
-    analyses."""
-    full = raw.select(F.lit(0).cast("long").alias("request_id"), *RAW_COLUMNS).withColumn(
-        "method", F.lit("full")
+    All copies of an event have the same user, so the log is prepared once and its
+    events are then dealt to the samples of their user.  An event is stored once with
+    the list of its samples, and repeated for each only where it is counted.
+    ``store`` may keep an intermediate that is read several times."""
+    sample = lambda method, request: F.struct(F.lit(method).alias("method"), request.cast("long").alias("request_id"))
+    needed = ("user_id", *UNIT, "event_type", "event_time", "category_main", "price")
+    of_user = sample_users(raw, requests).groupBy("user_id").agg(
+        F.collect_list(sample("users", F.col("request_id"))).alias("_users")
+    )
+    full = F.array(sample("full", F.lit(0)))
+    log = (
+        prepare_events(raw, store=store)
+        .select(*needed)
+        .join(of_user, "user_id", "left")
+        .select(*needed, F.when(F.col("_users").isNull(), full).otherwise(F.concat(full, "_users")).alias("samples"))
+    )
+    single = prepare_events(event_sample(raw, requests), by=["request_id"]).select(
+        *needed, F.array(sample("events", F.col("request_id"))).alias("samples")
     )
-    users = user_sample(raw, requests).withColumn("method", F.lit("users"))
-    events = event_sample(raw, requests).withColumn("method", F.lit("events"))
     by = ["method", "request_id"]
-    tagged = full.unionByName(users).unionByName(events)
-    ev = materialize(prepare_events(materialize(tagged), by=by))
+    ev = store(log.unionByName(single)).select(F.inline("samples"), *needed)
     return (
-        _findings(ev, by, "retired")
-        .unionByName(_findings(ev, by, "current"))
+        _findings(ev, by, "retired", store)
+        .unionByName(_findings(ev, by, "current", store))
         .select(
             "method",
             F.when(F.col("method") != "full", F.col("request_id")).alias("request_id"),
