@@ -8,12 +8,14 @@ each group carries its multiplicity, so every count is a weighted sum over it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import count_where, is_type, join_on_groups, parse_event_time, pct, round_half_even
 from basketlens.functions.quantiles import exact_quantiles
-from basketlens.operators.prepare import normalize_time
+from basketlens.operators.prepare import normalize_time, split_repeated
 from basketlens.schema import PURCHASE, RAW_COLUMNS
 
 LOW_COMPLETENESS = 90.0
@@ -74,15 +76,25 @@ def null_profile(raw: DataFrame) -> DataFrame:
     )
 
 
-def row_groups(raw: DataFrame) -> DataFrame:
+def row_groups(raw: DataFrame, store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Raw rows grouped by all nine columns (after time parsing) with their
-    multiplicity ``copies``."""
-    return normalize_time(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    multiplicity ``copies``.
+
+    With ``store``, which keeps a small table, only rows that may be copies are
+    grouped (see ``split_repeated``)."""
+    rows = normalize_time(raw).select(*RAW_COLUMNS)
+    grouped = lambda d: d.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    if store is None:
+        return grouped(rows)
+    once, repeated = split_repeated(rows, store)
+    return once.withColumn("copies", F.lit(1).cast("long")).unionByName(grouped(repeated))
+
 
+def duplicate_profile(raw: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Surplus copies of identical rows; the first copy is not counted.
 
-def duplicate_profile(raw: DataFrame) -> DataFrame:
-    """Surplus copies of identical rows; the first copy is not counted."""
-    g = row_groups(raw)
+    ``groups`` may be the log's ``row_groups``, if they are at hand."""
+    g = row_groups(raw) if groups is None else groups
     agg = g.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("duplicates"),
@@ -90,9 +102,11 @@ def duplicate_profile(raw: DataFrame) -> DataFrame:
     return agg.select("rows", "duplicates", pct("duplicates", "rows").alias("dup_pct"))
 
 
-def quality_issues(raw: DataFrame) -> DataFrame:
-    """Four data-quality problems before cleaning, counted separately."""
-    g = row_groups(raw)
+def quality_issues(raw: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Four data-quality problems before cleaning, counted separately.
+
+    ``groups`` may be the log's ``row_groups``, if they are at hand."""
+    g = row_groups(raw) if groups is None else groups
     c = F.col("copies")
 
     def weighted(cond):
@@ -110,11 +124,13 @@ def quality_issues(raw: DataFrame) -> DataFrame:
     return long.select("issue", "rows", pct("rows", "_rows").alias("pct"))
 
 
-def cleaning_audit(raw: DataFrame) -> DataFrame:
+def cleaning_audit(raw: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Rows before, duplicates, zero prices after de-duplication, rows after,
     and rows and percent lost.  Negative, NaN and NULL prices show only in the
-    rows lost."""
-    g = row_groups(raw)
+    rows lost.
+
+    ``groups`` may be the log's ``row_groups``, if they are at hand."""
+    g = row_groups(raw) if groups is None else groups
     p = F.col("price")
     agg = g.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_before"),
