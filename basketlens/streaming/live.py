@@ -91,14 +91,21 @@ def _on_dates(dates: Sequence[date | None]) -> Column:
 
 
 def append_new_prepared(
-    spark: SparkSession, batch: DataFrame, table: str, buckets: int
+    spark: SparkSession,
+    batch: DataFrame,
+    table: str,
+    buckets: int,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[list[date | None], list[int]]:
     """Prepare ``batch``, drop rows the stored table already holds, append the
     rest to ``table`` (partitioned by date and session bucket).  Returns the dates and
     buckets of the batch, also of rows stored before, since a stopped run may not have
-    counted these.  A first batch of which nothing remains creates an empty table."""
-    fresh = prepare_events(batch).withColumn(BUCKET, F.pmod(F.xxhash64("user_session"), F.lit(buckets)).cast("int"))
-    touched = fresh.agg(F.collect_set(F.struct("date")), F.collect_set(BUCKET)).first()
+    counted these.  A first batch of which nothing remains creates an empty table.
+    ``store`` goes to ``prepare_events``."""
+    bucket = F.pmod(F.xxhash64("user_session"), F.lit(buckets)).cast("int")
+    fresh = prepare_events(batch, store=store).withColumn(BUCKET, bucket)
+    # Copies touch nothing else, so here Spark leaves out dropping them.
+    touched = prepare_events(batch).withColumn(BUCKET, bucket).agg(F.collect_set(F.struct("date")), F.collect_set(BUCKET)).first()
     dates = [r["date"] for r in touched[0]]
     if _table_exists(spark, table):
         stored = read_prepared(spark, table).where(_on_dates(dates))
@@ -156,7 +163,8 @@ def _batch_handler(
     folder = lambda name: os.path.join(results, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dates, touched = append_new_prepared(spark, batch, table, buckets)
+        keep = lambda df: publisher.write(df, f"{table}_repeated")
+        dates, touched = append_new_prepared(spark, batch, table, buckets, keep)
         if not results:
             return
         events = _read_bucketed(spark, table)
