@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,16 @@ from basketlens.operators.units import unit_summary
 FOCUS_CATEGORY = "electronics"
 
 
-def anchor_kpis(ev: DataFrame, category: str = FOCUS_CATEGORY) -> DataFrame:
+def anchor_kpis(
+    ev: DataFrame, category: str = FOCUS_CATEGORY, store: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Nine figures over the whole prepared log: abandonment, conversion,
     revenue at stake in the focus category (0 if absent) and in total, repeat
     shares of buyers and revenue, median decision minutes, median repurchase
     days and the same-category share.  One grouping by unit feeds the funnel,
-    the abandoned carts and the decision times."""
-    units = unit_summary(ev)
+    the abandoned carts and the decision times; ``store`` may keep it, or each
+    of them groups the events again."""
+    units = store(unit_summary(ev))
     abandoned = abandoned_units_from_summary(units)
     parts = [
         funnel_from_units(units).select(
