@@ -27,7 +27,6 @@ from basketlens.operators import (
     kpis,
     pricing,
     profile,
-    quality_gate,
     retention,
     retired,
     returns,
@@ -38,7 +37,8 @@ from basketlens.operators import (
     units,
 )
 from basketlens.operators.prepare import prepare_events as prepare
-from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
+from basketlens.operators.quality_gate import store_checked_log
+from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, UNIT
 from basketlens.sources.tables import (
     read_dashboard_filters,
     read_events_parquet,
@@ -60,6 +60,14 @@ def prepared_events(spark: SparkSession, root: str) -> DataFrame:
     return prepare(read_shop_events(spark, root))
 
 
+def unrepeated_events(spark: SparkSession, root: str) -> DataFrame:
+    """The prepared events, with copies found beforehand by their hashes.
+
+    Cheaper than ``prepared_events`` where copies have to be dropped; where they
+    change nothing, as for flags and earliest times, Spark leaves that step out there."""
+    return prepare(read_shop_events(spark, root), store=materialize)
+
+
 def dashboard_filters(spark: SparkSession, root: str) -> DataFrame:
     return read_dashboard_filters(spark, root)
 
@@ -83,7 +91,7 @@ def store_raw_log(spark: SparkSession, source: str, dest: str) -> DataFrame:
 def store_prepared_events(spark: SparkSession, raw_path: str, dest: str) -> DataFrame:
     """Prepare the raw log at ``raw_path`` and store it at ``dest`` as Parquet,
     one folder per date, replacing any previous table there."""
-    stored = write_table(prepare(read_events_parquet(spark, raw_path)), dest, partition_by=("date",))
+    stored = write_table(prepare(read_events_parquet(spark, raw_path), store=materialize), dest, partition_by=("date",))
     return read_prepared_table(spark, stored)
 
 
@@ -105,18 +113,6 @@ def prepare_events(spark: SparkSession, root: str) -> DataFrame:
     return store_prepared_events(spark, f"{root}/shop_events.parquet", dest)
 
 
-def store_checked_log(raw: DataFrame, dest: str) -> DataFrame:
-    """Store rows that the analyses can use as the table ``dest``/passing and
-    the others, with reasons, as ``dest``/quarantined; a rerun replaces both.
-    Returns the quarantined rows."""
-    checked = quality_gate.with_faults(raw)
-    write_table(checked.where("reasons = ''").drop("reasons"), f"{dest}/passing")
-    # A few rows of every file: brought together, or each would get a file of its own.
-    faulty = checked.where("reasons <> ''")
-    path = write_table(faulty.hint("rebalance"), f"{dest}/quarantined")
-    return raw.sparkSession.read.schema(faulty.schema).parquet(path)
-
-
 def quarantined_events(spark: SparkSession, root: str) -> DataFrame:
     return store_checked_log(raw_events(spark, root), new_run_folder(spark, "checked_log"))
 
@@ -125,7 +121,7 @@ def export_events_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the prepared events as CSV with a header (a new folder under the
     shared checkpoint folder) and return them read back from the files."""
     dest = new_run_folder(spark, "prepared_csv")
-    write_events_csv(prepared_events(spark, root), dest)
+    write_events_csv(unrepeated_events(spark, root), dest)
     return read_prepared_csv(spark, dest)
 
 
@@ -273,7 +269,7 @@ def compared_products(spark: SparkSession, root: str) -> DataFrame:
 # Campaigns ---------------------------------------------------------------------
 
 def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.cart_recovery_list(prepared_events(spark, root))
+    return campaigns.cart_recovery_list(unrepeated_events(spark, root))
 
 
 def repurchase_nudges(spark: SparkSession, root: str) -> DataFrame:
@@ -283,7 +279,7 @@ def repurchase_nudges(spark: SparkSession, root: str) -> DataFrame:
 def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Who buys in the last week of October 2019, from what they did before."""
     columns = ("user_id", "user_session", "product_id", "event_type", "event_time")
-    events = materialize(prepared_events(spark, root).select(*columns))
+    events = materialize(unrepeated_events(spark, root).select(*columns))
     return campaigns.purchase_propensity(events, "2019-10-25", store=materialize)
 
 
@@ -351,7 +347,7 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abandoned_cart_returns(spark: SparkSession, root: str) -> DataFrame:
-    return returns.abandoned_cart_returns(prepared_events(spark, root))
+    return returns.abandoned_cart_returns(unrepeated_events(spark, root))
 
 
 def date_range_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -419,7 +415,8 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profile.duplicate_profile(raw_events(spark, root))
+    raw = raw_events(spark, root)
+    return profile.duplicate_profile(raw, profile.row_groups(raw, materialize))
 
 
 def cardinality_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -431,25 +428,27 @@ def describe_price(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_issues(spark: SparkSession, root: str) -> DataFrame:
-    return profile.quality_issues(raw_events(spark, root))
+    raw = raw_events(spark, root)
+    return profile.quality_issues(raw, profile.row_groups(raw, materialize))
 
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
-    return profile.cleaning_audit(raw_events(spark, root))
+    raw = raw_events(spark, root)
+    return profile.cleaning_audit(raw, profile.row_groups(raw, materialize))
 
 
 # Dashboard ---------------------------------------------------------------------
 
 def segment_filtered_events(spark: SparkSession, root: str) -> DataFrame:
-    return filters.segment_filtered_events(prepared_events(spark, root), dashboard_filters(spark, root))
+    return filters.segment_filtered_events(unrepeated_events(spark, root), dashboard_filters(spark, root))
 
 
 def filtered_brand_mix(spark: SparkSession, root: str) -> DataFrame:
-    return saved_filters.brand_mix(prepared_events(spark, root), dashboard_filters(spark, root), "electronics", min_carts=100)
+    return saved_filters.brand_mix(unrepeated_events(spark, root), dashboard_filters(spark, root), "electronics", min_carts=100)
 
 
 def filtered_revenue_at_stake(spark: SparkSession, root: str) -> DataFrame:
-    return saved_filters.revenue_at_stake(prepared_events(spark, root), dashboard_filters(spark, root))
+    return saved_filters.revenue_at_stake(unrepeated_events(spark, root), dashboard_filters(spark, root))
 
 
 def filtered_abandonment_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -470,7 +469,7 @@ def filtered_hourly_intensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
-    return saved_filters.price_vs_conversion(prepared_events(spark, root), dashboard_filters(spark, root), 500, materialize)
+    return saved_filters.price_vs_conversion(unrepeated_events(spark, root), dashboard_filters(spark, root), 500, materialize)
 
 
 def filtered_decision_speed(spark: SparkSession, root: str) -> DataFrame:
@@ -480,11 +479,12 @@ def filtered_decision_speed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_anchor_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.anchor_kpis(materialize(prepared_events(spark, root)), "electronics")
+    columns = ("user_id", *UNIT, "event_type", "event_time", "category_main", "price")
+    return kpis.anchor_kpis(materialize(unrepeated_events(spark, root).select(*columns)), "electronics", materialize)
 
 
 def dashboard_filtered_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return saved_filters.dashboard_kpis(prepared_events(spark, root), dashboard_filters(spark, root), materialize)
+    return saved_filters.dashboard_kpis(unrepeated_events(spark, root), dashboard_filters(spark, root), materialize)
 
 
 # Sampling ----------------------------------------------------------------------
