@@ -32,7 +32,7 @@ from basketlens.operators.prepare import prepare_events
 from basketlens.operators.units import unit_summary
 from basketlens.plans.jobs import read_prepared_table
 from basketlens.sources.tables import read_shop_events, write_table
-from basketlens.sources.workspace import new_run_folder
+from basketlens.sources.workspace import materialize, new_run_folder
 
 
 def analyses(
@@ -52,14 +52,15 @@ def analyses(
     prices = store("category_prices", pricing.category_prices(ev))
     pairs = store("repurchase_pairs", retention.repurchase_pairs(ev))
     times = timing.times_from_summary(units)
+    groups = profile.row_groups(raw, materialize)
     m = F.col("minutes")
     return {
         "log_summary": profile.log_summary(raw),
         "event_type_mix": profile.event_type_mix(raw),
         "null_profile": profile.null_profile(raw),
-        "duplicate_profile": profile.duplicate_profile(raw),
-        "quality_issues": profile.quality_issues(raw),
-        "cleaning_audit": profile.cleaning_audit(raw),
+        "duplicate_profile": profile.duplicate_profile(raw, groups),
+        "quality_issues": profile.quality_issues(raw, groups),
+        "cleaning_audit": profile.cleaning_audit(raw, groups),
         "cardinality_profile": profile.cardinality_profile(raw, ev),
         "describe_price": profile.describe_price(raw),
         "product_prices": pricing.product_prices(raw),
@@ -114,7 +115,7 @@ def run_notebook_analysis(
     with its name, path and row count."""
     raw = read_shop_events(spark, root)
     prepared_path = os.path.join(dest, "prepared_events")
-    ev = read_prepared_table(spark, write_table(prepare_events(raw), prepared_path, partition_by=("date",)))
+    ev = read_prepared_table(spark, write_table(prepare_events(raw, store=materialize), prepared_path, partition_by=("date",)))
     index = []
 
     def store(name: str, df: DataFrame) -> DataFrame:
