@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import non_empty_or_all
-from basketlens.operators.retention import buyer_segments
+from basketlens.operators.retention import buyer_segments, purchases
 from basketlens.schema import PREPARED_COLUMNS
 
 FILTER_KEY = "filter_id"
 
+#: As many buyers are sent to all tasks with their segments; with more, events are shuffled by user.
+MOST_BUYERS = 10_000_000
+
 
 def filter_events(
     ev: DataFrame,
@@ -78,9 +81,14 @@ def apply_filter_sets(labelled: DataFrame, filters: DataFrame) -> DataFrame:
     )
 
 
-def with_user_segment(ev: DataFrame) -> DataFrame:
-    """Events with the buyer segment of their user, null for users who bought nothing."""
-    return ev.join(buyer_segments(ev).withColumnRenamed("segment", "_user_segment"), "user_id", "left")
+def with_user_segment(ev: DataFrame, most: int = MOST_BUYERS) -> DataFrame:
+    """Events with the buyer segment of their user, null for users who bought nothing.
+
+    Few users buy, so their segments go to the events, which stay where they are."""
+    segments = buyer_segments(ev).withColumnRenamed("segment", "_user_segment")
+    if purchases(ev).agg(F.approx_count_distinct("user_id")).first()[0] <= most:
+        segments = F.broadcast(segments)
+    return ev.join(segments, "user_id", "left")
 
 
 def segment_filtered_events(ev: DataFrame, filters: DataFrame) -> DataFrame:

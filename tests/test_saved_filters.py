@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import abandonment, funnel, retention, saved_filters
-from basketlens.operators.filters import filter_events, filter_segment
+from basketlens.operators.filters import filter_events, filter_segment, segment_filtered_events, with_user_segment
 from basketlens.plans import jobs
 from basketlens.schema import DASHBOARD_FILTERS_SCHEMA
 from basketlens.sources.workspace import materialize
@@ -57,3 +57,29 @@ def test_no_sets(spark, ev):
     none = spark.createDataFrame([], DASHBOARD_FILTERS_SCHEMA)
     assert saved_filters.dashboard_kpis(ev, none, materialize).count() == 0
     assert saved_filters.revenue_at_stake(ev, none).count() == 0
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Spark sends no table to all tasks by itself, as with large ones."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.unset(key)
+
+
+def _joins_by_user(df):
+    """Joins in the plan that shuffle events by user."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("SortMergeJoin [user_id")
+
+
+def test_events_stay_where_they_are_for_segments(ev, large_tables):
+    here, moved = with_user_segment(ev), with_user_segment(ev, most=0)
+    assert (_joins_by_user(here), _joins_by_user(moved)) == (0, 1)
+    assert here.exceptAll(moved).isEmpty() and moved.exceptAll(here).isEmpty()
+
+
+def test_filtered_events_are_not_joined_by_user(spark, ev, large_tables):
+    saved = spark.createDataFrame(_sets(["a"]), DASHBOARD_FILTERS_SCHEMA)
+    assert _joins_by_user(segment_filtered_events(ev, saved)) == 0
