@@ -474,7 +474,7 @@ def filtered_price_vs_conversion(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_decision_speed(spark: SparkSession, root: str) -> DataFrame:
     saved = dashboard_filters(spark, root)
-    per_filter = saved_filters.decision_speed(prepared_events(spark, root), saved, materialize)
+    per_filter = saved_filters.decision_speed(unrepeated_events(spark, root), saved, materialize)
     return filters.every_filter(saved, per_filter, counts=("n_units", "n_neg", "n_valid")).orderBy("filter_id")
 
 
