@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
@@ -98,36 +98,33 @@ def repurchase_nudges(ev: DataFrame, from_hours: int = 24, to_hours: int = 72, o
 FEATURES = ("sessions", "views", "carts", "purchases", "products", "idle_days")
 
 
-def user_behaviour(ev: DataFrame, moment: datetime, window: timedelta) -> DataFrame:
-    """What every user did before ``moment``, and whether they bought in the ``window`` from it on.
+def user_behaviour(ev: DataFrame, windows: Sequence[tuple[datetime, datetime]]) -> DataFrame:
+    """What every user did before each of the ``windows``, and whether they bought in it.
 
-    Counts are on a logarithmic scale, so a crawler doesn't outweigh everybody."""
+    Column ``w0`` is about the first window, and so on.  Counts are on a logarithmic
+    scale, so a crawler doesn't outweigh everybody.  Events are shuffled once."""
     t = F.col("event_time")
-    start, end = (F.lit(str(m)).cast("timestamp_ntz") for m in (moment, moment + window))
-    past = t < start
-    per_product = (
-        ev.where(t < end)
-        .groupBy("user_id", "user_session", "product_id")
-        .agg(
-            F.max(F.when(past, t)).alias("last"),
-            *[count_where(past & is_type(k)).alias(k) for k in (VIEW, CART, PURCHASE)],
-            F.bool_or(~past & is_type(PURCHASE)).alias("bought"),
-        )
-    )
-    seen = F.col("last").isNotNull()
+    time = lambda moment: F.lit(str(moment)).cast("timestamp_ntz")
+    first_of = lambda key: F.col(key).isNotNull() & (F.row_number().over(Window.partitionBy("user_id", key).orderBy("event_time")) == 1)
     log = lambda c: F.log1p(c.cast("double"))
-    return (
-        per_product.groupBy("user_id")
-        .agg(
-            log(F.count_distinct(F.when(seen, F.col("user_session")))).alias("sessions"),
-            log(F.sum(VIEW)).alias("views"),
-            log(F.sum(CART)).alias("carts"),
-            log(F.sum(PURCHASE)).alias("purchases"),
-            log(F.count_distinct(F.when(seen, F.col("product_id")))).alias("products"),
-            log(F.timestamp_diff("SECOND", F.max("last"), start) / 86400).alias("idle_days"),
-            F.bool_or("bought").alias("bought"),
+
+    def behaviour(start: datetime, end: datetime) -> Column:
+        past = t < time(start)
+        return F.struct(
+            log(count_where(past & F.col("new_session"))).alias("sessions"),
+            *[log(count_where(past & is_type(k))).alias(f"{k}s") for k in (VIEW, CART, PURCHASE)],
+            log(count_where(past & F.col("new_product"))).alias("products"),
+            log(F.timestamp_diff("SECOND", F.max(F.when(past, t)), time(start)) / 86400).alias("idle_days"),
+            F.bool_or(~past & (t < time(end)) & is_type(PURCHASE)).alias("bought"),
         )
-        .where("idle_days is not null")
+
+    return (
+        ev.where(t < time(max(end for _, end in windows)))
+        .select("user_id", "user_session", "product_id", "event_type", "event_time")
+        .repartition("user_id")
+        .withColumns({"new_session": first_of("user_session"), "new_product": first_of("product_id")})
+        .groupBy("user_id")
+        .agg(*[behaviour(*w).alias(f"w{k}") for k, w in enumerate(windows)])
     )
 
 
@@ -141,12 +138,12 @@ def purchase_propensity(ev: DataFrame, day: str, days: int = 7, store: Callable[
     Without any user to learn from, everyone's probability is 0.
 
     What a user did is compared with the average user of the same time, since counts
-    grow with the days that a log covers.  ``store`` may keep the two user tables, which are read several times."""
+    grow with the days that a log covers.  ``store`` may keep the user table, which is read several times."""
     moment, full = datetime.fromisoformat(day), timedelta(days)
     first = ev.where(F.col("event_time") < F.lit(day).cast("timestamp_ntz")).agg(F.min("event_time")).first()[0]
     window = max(timedelta(seconds=1), min(full, (moment - (first or moment)) / 2))
-    past = store(user_behaviour(ev, moment - window, window))
-    users = store(user_behaviour(ev, moment, full))
+    behaviour = store(user_behaviour(ev, [(moment - window, moment), (moment, moment + full)]))
+    past, users = (behaviour.select("user_id", f"{w}.*").where("idle_days is not null") for w in ("w0", "w1"))
     if past.isEmpty():
         return users.select("user_id", F.lit(0.0).alias("p_buy"), "bought")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
