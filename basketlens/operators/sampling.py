@@ -65,7 +65,7 @@ def smallest_hashes(candidates: DataFrame, wanted: DataFrame, order_cols: list[s
         .where(F.col("_before") < F.col("n"))
         .select("request_id", "salt", "_bucket", "_before", "_upto", "n")
     )
-    taken = bucketed.join(cum, ["salt", "_bucket"])
+    taken = bucketed.join(F.broadcast(cum), ["salt", "_bucket"])
     whole = taken.where(F.col("_upto") <= F.col("n"))
     # Only the bucket that holds the n-th hash needs ranking.
     within = Window.partitionBy("request_id", "_bucket").orderBy("_h", *order_cols)
@@ -85,23 +85,31 @@ def per_salt(df: DataFrame, salts: DataFrame) -> DataFrame:
     return df.select("*", F.explode(salt_list).alias("salt"))
 
 
+def _hashed(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Rows with a ``user_id``, once per salt, with the user's hash."""
+    salts = requests.where(F.col("method") == "users").select("salt").distinct()
+    return per_salt(users.where(F.col("user_id").isNotNull()), salts).withColumn("_h", F.xxhash64("salt", "user_id"))
+
+
+def _chosen_users(raw: DataFrame, requests: DataFrame) -> DataFrame:
+    wanted = calibrate_sample(raw, requests).select("request_id", "salt", F.col("n_users").alias("n"))
+    return smallest_hashes(_hashed(raw.select("user_id").distinct(), requests), wanted, ["user_id"])
+
+
 def sample_users(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Exactly the calibrated number of distinct users per whole-user request."""
-    cal = calibrate_sample(raw, requests).select(
-        "request_id", "salt", F.col("n_users").alias("n")
-    )
-    users = raw.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    salts = cal.select("salt").distinct()
-    hashed = per_salt(users, salts).select(
-        "salt", "user_id", F.xxhash64(F.col("salt"), F.col("user_id")).alias("_h")
-    )
-    return smallest_hashes(hashed, cal, ["user_id"]).select("request_id", "user_id")
+    return _chosen_users(raw, requests).select("request_id", "user_id")
 
 
 def user_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every raw event of each request's chosen users, all columns unchanged."""
-    chosen = sample_users(raw, requests)
-    return raw.join(chosen, "user_id").select("request_id", *RAW_COLUMNS)
+    """Every raw event of each request's chosen users, all columns unchanged.
+
+    A user is chosen if their hash is not above the last chosen one, so events
+    need not meet the list of users."""
+    place = F.struct("_h", "user_id")
+    last = _chosen_users(raw, requests).groupBy("request_id", "salt").agg(F.max(place).alias("_last"))
+    events = _hashed(raw.select(*RAW_COLUMNS), requests).join(F.broadcast(last), "salt")
+    return events.where(place <= F.col("_last")).select("request_id", *RAW_COLUMNS)
 
 
 def numbered_copies(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from basketlens.operators import sampling
 from basketlens.operators.campaigns import user_behaviour
 from basketlens.plans import jobs
 from basketlens.sources.workspace import materialize
@@ -33,3 +34,8 @@ def test_users_are_brought_together_once(ev, large_tables):
     day = [datetime(2019, 10, d) for d in (11, 18, 25)]
     for result in (user_behaviour(ev, [(day[0], day[1]), (day[1], day[2])]),):
         assert _count(result, "Exchange hashpartitioning") == 1
+
+
+def test_users_events_are_chosen_without_a_shuffle(spark, sf0001, large_tables):
+    sample = sampling.user_sample(jobs.raw_events(spark, sf0001), jobs.sampling_requests(spark, sf0001))
+    assert _count(sample, "SortMergeJoin [user_id") == 0
