@@ -7,12 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import attach_scalars, is_type, minutes_between
+from basketlens.functions.columns import attach_scalars, count_where, is_type, minutes_between
 from basketlens.functions.quantiles import exact_quantiles
 from basketlens.schema import PURCHASE, VIEW
 
 MEASURES = ("events", "products", "minutes")
 LENGTH_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99, "p999": 0.999}
+#: Stands for the time before a user's first event.
+_NEVER = -(2**62)
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
@@ -78,30 +80,41 @@ def session_signals(ev: DataFrame) -> DataFrame:
 
     In a session that bought, only views before its first purchase count.
     Events without a time are left out."""
-    timed = ev.where("event_time is not null")
     t, session = F.col("event_time"), ["user_id", "user_session"]
+    # All that follows is about single users, so events are shuffled once.
+    columns = ("event_time", *session, "product_id", "brand", "event_type")
+    timed = ev.where(t.isNotNull()).select(*columns).repartition("user_id")
+    since = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
+    earlier = Window.partitionBy("user_id").orderBy(since).rangeBetween(Window.unboundedPreceding, -1)
     seen = (
-        timed.where("user_session is not null")
+        timed.withColumns({"since": since, "before": F.coalesce(F.max(since).over(earlier), F.lit(_NEVER))})
+        .where("user_session is not null")
         .groupBy(*session, "product_id", "brand")
         .agg(
-            F.min(t).alias("start"),
+            # The later an event, the later is the one before it.
+            F.min("since").alias("start"),
+            F.min("before").alias("before"),
             F.min(F.when(is_type(VIEW), t)).alias("first_view"),
             F.min(F.when(is_type(PURCHASE), t)).alias("first_purchase"),
         )
         .withColumn("bought_at", F.min("first_purchase").over(Window.partitionBy(*session)))
     )
     looked = F.col("first_view").isNotNull() & (F.col("bought_at").isNull() | (F.col("first_view") < F.col("bought_at")))
-    sessions = seen.groupBy(*session).agg(
-        F.min("start").alias("start"),
-        F.max("bought_at").isNotNull().alias("bought"),
-        F.count_distinct(F.when(looked, F.col("product_id"))).alias("depth"),
-        F.count_distinct(F.when(looked, F.col("brand"))).alias("brands"),
-    )
-    # A user has at most one row per second here, however many events there are.
-    moments = timed.select("user_id", F.col("event_time").alias("start")).distinct()
-    before = moments.withColumn("before", F.lag("start").over(Window.partitionBy("user_id").orderBy("start")))
-    return sessions.join(before, ["user_id", "start"]).select(
-        *session, "bought", "depth", "brands", (minutes_between("before", "start") / 60).alias("recency_hours")
+    # A product with several brands counts once: at its first brand that was looked at.
+    so_far = Window.partitionBy(*session).orderBy("product_id").rowsBetween(Window.unboundedPreceding, -1)
+    last = F.last(F.when(looked, F.col("product_id")), ignorenulls=True).over(so_far)
+    hours = (F.col("start") - F.col("before")).cast("double") / 6.0e7 / 60
+    return (
+        seen.withColumn("new_product", looked & ~F.col("product_id").eqNullSafe(last))
+        .groupBy(*session)
+        .agg(
+            F.min("start").alias("start"),
+            F.min("before").alias("before"),
+            F.max("bought_at").isNotNull().alias("bought"),
+            count_where(F.col("new_product")).alias("depth"),
+            F.count_distinct(F.when(looked, F.col("brand"))).alias("brands"),
+        )
+        .select(*session, "bought", "depth", "brands", F.when(F.col("before") > _NEVER, hours).alias("recency_hours"))
     )
 
 

@@ -259,7 +259,7 @@ def session_length_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def behaviour_signals(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.behaviour_signals(prepared_events(spark, root), materialize)
+    return sessions.behaviour_signals(unrepeated_events(spark, root), materialize)
 
 
 def compared_products(spark: SparkSession, root: str) -> DataFrame:

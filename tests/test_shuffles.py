@@ -8,6 +8,7 @@ import pytest
 
 from basketlens.operators import sampling
 from basketlens.operators.campaigns import user_behaviour
+from basketlens.operators.sessions import session_signals
 from basketlens.plans import jobs
 from basketlens.sources.workspace import materialize
 
@@ -32,7 +33,7 @@ def _count(df, part):
 
 def test_users_are_brought_together_once(ev, large_tables):
     day = [datetime(2019, 10, d) for d in (11, 18, 25)]
-    for result in (user_behaviour(ev, [(day[0], day[1]), (day[1], day[2])]),):
+    for result in (session_signals(ev), user_behaviour(ev, [(day[0], day[1]), (day[1], day[2])])):
         assert _count(result, "Exchange hashpartitioning") == 1
 
 
