@@ -135,7 +135,7 @@ def sampling_comparison(
         .join(of_user, "user_id", "left")
         .select(*needed, F.when(F.col("_users").isNull(), full).otherwise(F.concat(full, "_users")).alias("samples"))
     )
-    single = prepare_events(event_sample(raw, requests), by=["request_id"]).select(
+    single = prepare_events(event_sample(raw, requests, store), by=["request_id"]).select(
         *needed, F.array(sample("events", F.col("request_id"))).alias("samples")
     )
     by = ["method", "request_id"]

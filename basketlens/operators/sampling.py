@@ -15,10 +15,13 @@ earlier bucket is taken whole, and only that one bucket is ranked.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import attach_scalars
+from basketlens.operators.prepare import split_repeated
 from basketlens.schema import RAW_COLUMNS
 
 # 2**16 hash buckets: the boundary bucket holds about 1/65536 of the rows.
@@ -124,12 +127,14 @@ def numbered_copies(rows: DataFrame) -> DataFrame:
     return chunks.select(*rows.columns, F.explode(F.sequence(first, last)).alias("_copy"))
 
 
-def event_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
+def event_sample(
+    raw: DataFrame, requests: DataFrame, store: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """Per single-event request: min(target, rows) raw rows chosen uniformly
     without replacement; identical rows are separate candidates.
 
-    The choice is made among 128-bit hashes of the rows.  Whole rows are read
-    only afterwards, to fetch the chosen ones."""
+    Only rows that may be copies are shuffled, to number them; every other row is
+    chosen where it is.  ``store`` may keep the hashes of copies, which are read several times."""
     total = raw.agg(F.count(F.lit(1)).alias("_rows"))
     wanted = (
         attach_scalars(requests.where(F.col("method") == "events"), total)
@@ -139,14 +144,12 @@ def event_sample(raw: DataFrame, requests: DataFrame) -> DataFrame:
             F.greatest(F.least(F.col("target_events"), F.col("_rows")), F.lit(0)).alias("n"),
         )
     )
+    once, repeated = split_repeated(raw.select(*RAW_COLUMNS), store)
+    candidates = once.withColumn("_copy", F.lit(1).cast("long")).unionByName(numbered_copies(repeated))
     # Hashes pass over nulls, so which columns are null is hashed, too.
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in RAW_COLUMNS])
-    row = ["_row", "_row2"]
-    marked = raw.select(
-        *RAW_COLUMNS, F.xxhash64(nulls, *RAW_COLUMNS).alias("_row"), F.xxhash64(F.lit(1), nulls, *RAW_COLUMNS).alias("_row2")
+    row = {"_row": F.xxhash64(nulls, *RAW_COLUMNS), "_row2": F.xxhash64(F.lit(1), nulls, *RAW_COLUMNS)}
+    hashed = per_salt(candidates.withColumns(row), wanted.select("salt").distinct()).withColumn(
+        "_h", F.xxhash64("salt", *row, "_copy")
     )
-    copies = per_salt(numbered_copies(marked.select(*row)), wanted.select("salt").distinct())
-    hashed = copies.withColumn("_h", F.xxhash64("salt", *row, "_copy"))
-    picked = smallest_hashes(hashed, wanted, [*row, "_copy"]).select("request_id", *row)
-    chosen = marked.join(picked, row, "left_semi").groupBy(*row).agg(F.first(F.struct(*RAW_COLUMNS)).alias("event"))
-    return chosen.join(picked, row).select("request_id", "event.*")
+    return smallest_hashes(hashed, wanted, [*row, "_copy"]).select("request_id", *RAW_COLUMNS)

@@ -505,7 +505,7 @@ def user_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def event_sample(spark: SparkSession, root: str) -> DataFrame:
     """Store every request's sample of single events and return the stored rows."""
-    sample = sampling.event_sample(raw_events(spark, root), sampling_requests(spark, root))
+    sample = sampling.event_sample(raw_events(spark, root), sampling_requests(spark, root), materialize)
     return _stored_sample(spark, sample, new_run_folder(spark, "event_sample"))
 
 
@@ -526,7 +526,7 @@ def store_samples(spark: SparkSession, root: str, dest: str) -> DataFrame:
     sample."""
     raw = raw_events(spark, root)
     req = sampling_requests(spark, root)
-    samples = sampling.user_sample(raw, req).unionByName(sampling.event_sample(raw, req))
+    samples = sampling.user_sample(raw, req).unionByName(sampling.event_sample(raw, req, materialize))
     stored = _stored_sample(spark, samples, dest)
     of_type = lambda name: count_where(F.col("event_type") == name)
     counts = stored.groupBy("request_id").agg(

@@ -40,3 +40,8 @@ def test_users_are_brought_together_once(ev, large_tables):
 def test_users_events_are_chosen_without_a_shuffle(spark, sf0001, large_tables):
     sample = sampling.user_sample(jobs.raw_events(spark, sf0001), jobs.sampling_requests(spark, sf0001))
     assert _count(sample, "SortMergeJoin [user_id") == 0
+
+
+def test_single_events_are_chosen_without_a_shuffle(spark, sf0001, large_tables):
+    sample = sampling.event_sample(jobs.raw_events(spark, sf0001), jobs.sampling_requests(spark, sf0001), materialize)
+    assert _count(sample, "SortMergeJoin [_row") == 0
