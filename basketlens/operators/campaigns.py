@@ -19,6 +19,7 @@ from basketlens.functions.columns import (
     is_type,
 )
 from basketlens.operators.retention import buyer_segments, occasions, purchases
+from basketlens.operators.units import events_of_open_carts
 from basketlens.schema import CART, PURCHASE, VIEW
 
 
@@ -30,15 +31,13 @@ def cart_recovery_list(ev: DataFrame) -> DataFrame:
     A product is worth the median price of all the user's events on it."""
     t = F.col("event_time")
     open_carts = (
-        ev.groupBy("user_id", "product_id")
+        events_of_open_carts(ev, ["user_id", "product_id"])
+        .groupBy("user_id", "product_id")
         .agg(
-            F.bool_or(is_type(CART)).alias("carted"),
-            F.bool_or(is_type(PURCHASE)).alias("bought"),
             F.median("price").cast(MONEY_TYPE).alias("price"),
             first_non_null_by_time("category_main").alias("category"),
             F.max(F.when(is_type(CART), t)).alias("last_cart"),
         )
-        .where("carted and not bought")
     )
     per_category = open_carts.groupBy("user_id", "category").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("value"), F.max("last_cart").alias("last_cart")
@@ -50,8 +49,10 @@ def cart_recovery_list(ev: DataFrame) -> DataFrame:
         largest["category"].alias("category"),
         F.max("last_cart").alias("last_cart"),
     )
-    hours = ev.where("hour is not null").groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
-    busiest = hours.groupBy("user_id").agg(F.min(F.struct((-F.col("n")).alias("n"), "hour"))["hour"].alias("best_hour"))
+    # Without a filter, Spark reads the same shuffled events here as above.
+    hours = ev.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    most = F.min(F.when(F.col("hour").isNotNull(), F.struct((-F.col("n")).alias("n"), "hour")))
+    busiest = hours.groupBy("user_id").agg(most["hour"].alias("best_hour"))
     return (
         users.join(buyer_segments(ev), "user_id", "left")
         .join(busiest, "user_id", "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import first_non_null_by_time, is_type
@@ -43,6 +43,15 @@ def unit_flags(ev: DataFrame, by: Sequence[str] = (), unit: Sequence[str] = UNIT
     return _with_keys(ev, unit).groupBy(*keys).agg(*flag_aggregates())
 
 
+def events_of_open_carts(ev: DataFrame, keys: Sequence[str] = UNIT) -> DataFrame:
+    """All events of the groups of equal ``keys`` that have a cart event and no purchase.
+
+    Few groups do, so what is costly, such as medians, need not be found for the others."""
+    has = lambda event_type: F.max(is_type(event_type)).over(Window.partitionBy(*keys))
+    flagged = ev.withColumns({"_carted": has(CART), "_bought": has(PURCHASE)})
+    return flagged.where("_carted and not _bought").drop("_carted", "_bought")
+
+
 def unit_summary(ev: DataFrame, by: Sequence[str] = (), unit: Sequence[str] = UNIT) -> DataFrame:
     """One row per unit with the three flags, the median price of all its
     events, its first non-null category_main, and the earliest view and

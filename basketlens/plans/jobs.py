@@ -68,6 +68,13 @@ def unrepeated_events(spark: SparkSession, root: str) -> DataFrame:
     return prepare(read_shop_events(spark, root), store=materialize)
 
 
+def events_together(spark: SparkSession, root: str, *keys: str) -> DataFrame:
+    """The prepared events, with those of equal ``keys`` in one task.
+
+    Dropping copies and grouping by these keys then share one shuffle and one pass over the log."""
+    return prepare(read_shop_events(spark, root), cluster_by=keys)
+
+
 def dashboard_filters(spark: SparkSession, root: str) -> DataFrame:
     return read_dashboard_filters(spark, root)
 
@@ -269,7 +276,7 @@ def compared_products(spark: SparkSession, root: str) -> DataFrame:
 # Campaigns ---------------------------------------------------------------------
 
 def cart_recovery_list(spark: SparkSession, root: str) -> DataFrame:
-    return campaigns.cart_recovery_list(unrepeated_events(spark, root))
+    return campaigns.cart_recovery_list(events_together(spark, root, "user_id"))
 
 
 def repurchase_nudges(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from basketlens.operators import sampling
 from basketlens.operators.campaigns import user_behaviour
 from basketlens.operators.sessions import session_signals
+from basketlens.operators.units import events_of_open_carts
 from basketlens.plans import jobs
 from basketlens.sources.workspace import materialize
 
@@ -45,3 +46,9 @@ def test_users_events_are_chosen_without_a_shuffle(spark, sf0001, large_tables):
 def test_single_events_are_chosen_without_a_shuffle(spark, sf0001, large_tables):
     sample = sampling.event_sample(jobs.raw_events(spark, sf0001), jobs.sampling_requests(spark, sf0001), materialize)
     assert _count(sample, "SortMergeJoin [_row") == 0
+
+
+def test_only_events_of_open_carts_are_left(spark):
+    rows = [("a", 1, "view"), ("a", 1, "cart"), ("a", 2, "cart"), ("a", 2, "purchase"), ("b", 1, "view"), ("c", 1, None)]
+    events = spark.createDataFrame(rows, "user_session string, product_id long, event_type string")
+    assert sorted(r.event_type for r in events_of_open_carts(events).collect()) == ["cart", "view"]
