@@ -87,13 +87,13 @@ def retention_cohorts(ev: DataFrame, days: int = 7) -> DataFrame:
     ).orderBy("cohort", "period")
 
 
-def abandoned_cart_returns(ev: DataFrame, days: int = 7) -> DataFrame:
+def abandoned_cart_returns(ev: DataFrame, days: int = 7, carts: DataFrame | None = None) -> DataFrame:
     """Per main category, abandoned carts and how many their users bought within
     a day and within ``days`` after all, in whatever session.
 
     Only carts left at least ``days`` before the log ends count, so all had the
     same time.  A cart is left at its last cart event.  One purchase can return
-    several carts."""
+    several carts.  ``carts`` may be the log's ``abandoned_units``, if they are at hand."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     at = _micros(epoch, "event_time")
     last = (
@@ -102,7 +102,8 @@ def abandoned_cart_returns(ev: DataFrame, days: int = 7) -> DataFrame:
         .agg(F.min(F.struct((-at).alias("before"), "user_id")).alias("last"))
         .select(*UNIT, (-F.col("last.before")).alias("at"), "last.user_id")
     )
-    carts = attach_scalars(abandoned_units(ev).join(last, list(UNIT)), _log_end(ev).select(_micros(epoch, "log_end").alias("end")))
+    carts = abandoned_units(ev) if carts is None else carts
+    carts = attach_scalars(carts.join(last, list(UNIT)), _log_end(ev).select(_micros(epoch, "log_end").alias("end")))
     carts = carts.where(F.col("at") <= F.col("end") - days * _DAY)
     bought = ev.where(is_type(PURCHASE) & F.col("event_time").isNotNull()).select("user_id", "product_id", at.alias("at"), at.alias("sale"))
     # Latest first, so that the next purchase is the smallest time seen so far.

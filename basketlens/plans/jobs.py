@@ -354,7 +354,8 @@ def retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abandoned_cart_returns(spark: SparkSession, root: str) -> DataFrame:
-    return returns.abandoned_cart_returns(unrepeated_events(spark, root))
+    carts = abandonment.abandoned_units(units.events_of_open_carts(events_together(spark, root, *UNIT)))
+    return returns.abandoned_cart_returns(prepared_events(spark, root), carts=materialize(carts))
 
 
 def date_range_summary(spark: SparkSession, root: str) -> DataFrame:
