@@ -49,7 +49,6 @@ def cart_recovery_list(ev: DataFrame) -> DataFrame:
         largest["category"].alias("category"),
         F.max("last_cart").alias("last_cart"),
     )
-    # Without a filter, Spark reads the same shuffled events here as above.
     hours = ev.groupBy("user_id", "hour").agg(F.count(F.lit(1)).alias("n"))
     most = F.min(F.when(F.col("hour").isNotNull(), F.struct((-F.col("n")).alias("n"), "hour")))
     busiest = hours.groupBy("user_id").agg(most["hour"].alias("best_hour"))
