@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import parse_event_time
@@ -17,6 +17,8 @@ from basketlens.schema import PREPARED_COLUMNS, RAW_COLUMNS
 
 #: As many hashes of repeated rows are sent to all tasks; a log with more is shuffled whole.
 MOST_REPEATED = 5_000_000
+#: About as many hashes are compared in one task, in some 100 MB.
+HASHES_PER_TASK = 2_000_000
 
 
 def normalize_time(raw: DataFrame) -> DataFrame:
@@ -25,6 +27,17 @@ def normalize_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("event_time", parse_event_time("event_time"))
 
 
+def repeated_hashes(rows: DataFrame, per_task: int = HASHES_PER_TASK) -> DataFrame:
+    """``_hash`` of the rows that occurs more than once, each a single time.
+
+    The number of tasks follows the number of rows, so a task's memory does not.
+    Few hashes repeat, so they are sorted there and not counted before the shuffle."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // per_task))
+    nth = F.row_number().over(Window.partitionBy("_hash").orderBy("_hash"))
+    hashes = rows.select(F.xxhash64(*rows.columns).alias("_hash")).repartition(tasks, "_hash")
+    return hashes.withColumn("_nth", nth).where("_nth = 2").select("_hash")
+
+
 def split_repeated(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame], most: int = MOST_REPEATED
 ) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +49,7 @@ def split_repeated(
     in full.  ``store`` keeps the repeated hashes, which are read twice.  If there
     are more than ``most``, the second part is the whole table."""
     marked = rows.withColumn("_hash", F.xxhash64(*rows.columns))
-    repeated = store(marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash"))
+    repeated = store(repeated_hashes(rows))
     if repeated.count() > most:
         return rows.where(F.lit(False)), rows
     known = F.broadcast(repeated)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from basketlens.operators import profile
-from basketlens.operators.prepare import normalize_time, prepare_events, split_repeated
+from basketlens.operators.prepare import normalize_time, prepare_events, repeated_hashes, split_repeated
 from basketlens.schema import RAW_SCHEMA
 from basketlens.sources.workspace import materialize
 
@@ -48,3 +48,10 @@ def test_same_events_and_counts_as_by_comparing_all_rows(log):
     groups = profile.row_groups(log, materialize)
     assert profile.cleaning_audit(log, groups).first() == profile.cleaning_audit(log).first()
     assert profile.duplicate_profile(log, groups).first()["duplicates"] == 4
+
+
+def test_more_rows_are_compared_in_more_tasks(spark):
+    rows = spark.range(5_000).selectExpr("id % 4990 as id")
+    hashes = repeated_hashes(rows, per_task=100)
+    assert hashes.rdd.getNumPartitions() == 50
+    assert hashes.count() == hashes.distinct().count() == 10
