@@ -88,7 +88,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, **forma
     the number of them before each split tells whether the split begins inside
     one, and only the lines of broken records are put together again.
     """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    # Most lines have no quotes, and these need not be measured.
+    quotes = F.when(F.contains("value", F.lit('"')), F.length("value") - F.length(F.replace("value", F.lit('"')))).otherwise(0)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         "value",
         F.col("_metadata.file_path").alias("file"),
