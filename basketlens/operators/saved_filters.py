@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import is_type
 from basketlens.operators import abandonment, brands, filters, funnel, kpis, pricing, retention, timing
-from basketlens.operators.units import unit_summary
+from basketlens.operators.units import events_near, unit_summary
 from basketlens.schema import CART, PURCHASE, UNIT, VIEW
 
 BY = [filters.FILTER_KEY]
@@ -101,10 +101,12 @@ def _events_of_units(
 ) -> DataFrame:
     """Events of chosen units, once for each set in which the unit is chosen and that the event passes.
 
-    ``chosen`` makes these sets of those with a view, a cart and a purchase of the unit."""
+    ``chosen`` makes these sets of those with a view, a cart and a purchase of the unit.
+    It takes no unit that is only viewed, so events of these are left out before the shuffle."""
     unit = Window.partitionBy(*UNIT)
     sets = chosen(*[_of_type(t).over(unit) for t in (VIEW, CART, PURCHASE)])
-    counted = tagged.dropna(subset=list(UNIT)).withColumn("_chosen", F.col("bits").bitwiseAND(sets))
+    near = events_near(tagged.dropna(subset=list(UNIT)), (CART, PURCHASE))
+    counted = near.withColumn("_chosen", F.col("bits").bitwiseAND(sets))
     return block.split(counted.where("_chosen <> 0"), "_chosen")
 
 

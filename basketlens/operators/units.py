@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import first_non_null_by_time, is_type
 from basketlens.schema import CART, PURCHASE, UNIT, VIEW
 
+#: Bits of the bitmap that tells which units to look at: 16 MB.
+BITS = 1 << 27
+
 
 def _with_keys(ev: DataFrame, keys: Sequence[str]) -> DataFrame:
     cond = F.lit(True)
@@ -52,6 +55,25 @@ def events_of_open_carts(ev: DataFrame, keys: Sequence[str] = UNIT) -> DataFrame
     return flagged.where("_carted and not _bought").drop("_carted", "_bought")
 
 
+def events_near(ev: DataFrame, event_types: Sequence[str], keys: Sequence[str] = UNIT) -> DataFrame:
+    """All events of the units that have an event of one of ``event_types``, and a few of others.
+
+    Few units are carted or bought.  A bitmap of their hashes goes to all tasks and each
+    event tests one bit, so most events need not be shuffled to find these units.  The
+    bitmap has ``BITS`` bits however many units there are; when it fills up, more events pass."""
+    code = F.pmod(F.xxhash64(*keys), F.lit(BITS)) + 1
+    at = F.bitmap_bit_position(code)
+    marked = ev.where(F.col("event_type").isin(*event_types))
+    bits = marked.groupBy(F.bitmap_bucket_number(code).alias("_bucket")).agg(F.bitmap_construct_agg(at).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (
+        ev.withColumn("_bucket", F.bitmap_bucket_number(code))
+        .join(F.broadcast(bits), "_bucket")
+        .where(F.getbit(byte, (at % 8).cast("int")) == 1)
+        .select(*ev.columns)
+    )
+
+
 def unit_summary(ev: DataFrame, by: Sequence[str] = (), unit: Sequence[str] = UNIT) -> DataFrame:
     """One row per unit with the three flags, the median price of all its
     events, its first non-null category_main, and the earliest view and

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import abandonment, funnel, retention, saved_filters
 from basketlens.operators.filters import filter_events, filter_segment, segment_filtered_events, with_user_segment
+from basketlens.operators.units import events_near
 from basketlens.plans import jobs
 from basketlens.schema import DASHBOARD_FILTERS_SCHEMA
 from basketlens.sources.workspace import materialize
@@ -83,3 +84,13 @@ def test_events_stay_where_they_are_for_segments(ev, large_tables):
 def test_filtered_events_are_not_joined_by_user(spark, ev, large_tables):
     saved = spark.createDataFrame(_sets(["a"]), DASHBOARD_FILTERS_SCHEMA)
     assert _joins_by_user(segment_filtered_events(ev, saved)) == 0
+
+
+def test_events_of_units_only_viewed_are_left_out_early(ev):
+    unit = ["user_session", "product_id"]
+    whole = ev.dropna(subset=unit)
+    marked = whole.where("event_type in ('cart', 'purchase')").select(*unit).distinct()
+    needed = whole.join(marked, unit, "left_semi").select(*ev.columns)
+    near = events_near(whole, ("cart", "purchase"))
+    assert needed.exceptAll(near).isEmpty()
+    assert near.count() < 1.1 * needed.count() < whole.count() / 2
