@@ -94,3 +94,10 @@ def test_events_of_units_only_viewed_are_left_out_early(ev):
     near = events_near(whole, ("cart", "purchase"))
     assert needed.exceptAll(near).isEmpty()
     assert near.count() < 1.1 * needed.count() < whole.count() / 2
+
+
+def test_sets_shuffle_no_events_of_units_only_viewed(spark, ev):
+    block = saved_filters.filter_blocks(spark.createDataFrame(_sets(["x"]), DASHBOARD_FILTERS_SCHEMA))[0]
+    tagged = ev.withColumn("_user_segment", F.lit(None).cast("string")).withColumn("bits", block.bits())
+    chosen = saved_filters._events_of_units(tagged, block, saved_filters._abandoned)
+    assert "bitmap_construct_agg" in chosen._jdf.queryExecution().optimizedPlan().toString()
