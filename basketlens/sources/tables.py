@@ -175,6 +175,18 @@ def _new_version(folder: str) -> str:
     return os.path.join(folder, f"v{time.time_ns():020d}-{uuid.uuid4().hex}")
 
 
+#: Up to as many parts, a task writes rows straight to their parts and holds none in memory
+#: (Spark's default for ``spark.shuffle.sort.bypassMergeThreshold``).
+_PARTS = 200
+
+
+def rows_together(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with rows of equal ``columns`` brought together, for a table with a folder for each.
+
+    Spark divides large parts and joins small ones, so their number limits no size."""
+    return df.hint("rebalance", _PARTS, *columns)
+
+
 def write_table(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ()) -> str:
     """Store ``df`` as a new version of the Parquet table in ``folder``.
 
@@ -184,7 +196,7 @@ def write_table(df: DataFrame, folder: str, partition_by: tuple[str, ...] = ())
     number of files follows the amount of data.  Returns the version's path."""
     path = _new_version(folder)
     if partition_by:
-        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        rows_together(df, *partition_by).write.partitionBy(*partition_by).parquet(path)
     else:
         df.write.parquet(path)
     return path

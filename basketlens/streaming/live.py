@@ -39,7 +39,7 @@ from basketlens.operators.prepare import prepare_events
 from basketlens.operators.timing import hourly_counts, intensity_from_counts
 from basketlens.operators.units import unit_summary
 from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-from basketlens.sources.tables import CSV_OPTIONS, Publisher, latest_version
+from basketlens.sources.tables import CSV_OPTIONS, Publisher, latest_version, rows_together
 
 BUCKET = "session_bucket"
 RESULTS = ("revenue_at_stake", "global_funnel", "hourly_intensity")
@@ -111,7 +111,7 @@ def append_new_prepared(
         stored = read_prepared(spark, table).where(_on_dates(dates))
         same = [fresh[c].eqNullSafe(stored[c]) for c in RAW_COLUMNS]
         fresh = fresh.join(stored, same, "left_anti")
-    fresh.hint("rebalance", "date", BUCKET).write.mode("append").partitionBy("date", BUCKET).parquet(table)
+    rows_together(fresh, "date", BUCKET).write.mode("append").partitionBy("date", BUCKET).parquet(table)
     return dates, touched[1]
 
 

@@ -12,7 +12,7 @@ from basketlens.operators.approx import approx_product_prices
 from basketlens.operators.pricing import price_box_stats
 from basketlens.plans import jobs
 from basketlens.schema import PREPARED_SCHEMA, RAW_SCHEMA
-from basketlens.sources.tables import latest_version, read_prepared_csv, write_events_csv, write_table
+from basketlens.sources.tables import latest_version, read_prepared_csv, rows_together, write_events_csv, write_table
 
 
 def test_stopped_rewrite_leaves_the_old_table(spark, scratch_dir):
@@ -61,3 +61,12 @@ def test_box_plot_reads_events_once_and_joins_nothing(spark):
     assert "Join" not in box._jdf.queryExecution().executedPlan().toString()
     row = box.first()
     assert (row.q1, row.median, row.q3, row.whisker_low, row.whisker_high, row.outliers) == (2, 3, 4, 1, 4, 1)
+
+
+def test_rows_for_folders_are_not_held_by_the_shuffle(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        plan = rows_together(spark.range(10), "id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert "200), REBALANCE_PARTITIONS_BY_COL" in plan
