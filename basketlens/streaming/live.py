@@ -37,7 +37,7 @@ from basketlens.functions.columns import MONEY_TYPE, ratio
 from basketlens.operators.funnel import funnel_from_units
 from basketlens.operators.prepare import prepare_events
 from basketlens.operators.timing import hourly_counts, intensity_from_counts
-from basketlens.operators.units import unit_summary
+from basketlens.operators.units import unit_flags, unit_summary
 from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from basketlens.sources.tables import CSV_OPTIONS, Publisher, latest_version, rows_together
 
@@ -120,19 +120,30 @@ def latest_result(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(latest_version(spark, folder))
 
 
-def _renew(publisher: Publisher, counts: DataFrame, touched: Column, folder: str) -> DataFrame:
-    """Partial ``counts`` of what a batch touched, with those of the last complete version for all else."""
-    spark = counts.sparkSession
+def _renew(
+    publisher: Publisher, events: DataFrame, count: Callable[[DataFrame], DataFrame], touched: Column, folder: str
+) -> DataFrame:
+    """Partial counts of the ``events`` that a batch touched, with those of the last complete version for
+    all else.  Without such a version all events are counted."""
+    spark = events.sparkSession
     if _table_exists(spark, folder):
-        counts = counts.unionByName(latest_result(spark, folder).where(~touched))
+        counts = count(events.where(touched)).unionByName(latest_result(spark, folder).where(~touched))
+    else:
+        counts = count(events)
     return publisher.write(counts, folder)
 
 
 def unit_counts(events: DataFrame) -> DataFrame:
-    """Units of each session bucket by category and flags: their number ``n`` and their exact ``value``."""
+    """Units of each session bucket by their flags: their number ``n``."""
+    return unit_flags(events, [BUCKET]).groupBy(BUCKET, "has_view", "has_cart", "has_purchase").agg(F.count(F.lit(1)).alias("n"))
+
+
+def stake_counts(events: DataFrame) -> DataFrame:
+    """Abandoned carts of each session bucket by category: their number ``n`` and their exact ``value``."""
     return (
         unit_summary(events, [BUCKET])
-        .groupBy(BUCKET, "category_main", "has_view", "has_cart", "has_purchase")
+        .where("has_cart and not has_purchase and category_main is not null")
+        .groupBy(BUCKET, "category_main")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast(MONEY_TYPE)).alias("value"))
     )
 
@@ -147,10 +158,9 @@ def funnel_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def stake_from_counts(counts: DataFrame) -> DataFrame:
-    """``revenue_at_stake`` out of ``unit_counts``."""
+    """``revenue_at_stake`` out of ``stake_counts``."""
     return (
-        counts.where("has_cart and not has_purchase and category_main is not null")
-        .groupBy("category_main")
+        counts.groupBy("category_main")
         .agg(F.sum("n").alias("carts"), F.sum("value").cast("double").alias("revenue_at_stake"))
         .withColumn("avg_ticket", ratio("revenue_at_stake", "carts"))
     )
@@ -170,15 +180,15 @@ def _batch_handler(
         events = _read_bucketed(spark, table)
         if "hourly_intensity" in wanted:
             on = _on_dates(dates)
-            hours = _renew(publisher, hourly_counts(events.where(on), ("date",)), on, folder("_hourly_counts"))
+            hours = _renew(publisher, events, lambda ev: hourly_counts(ev, ("date",)), on, folder("_hourly_counts"))
             publisher.write(intensity_from_counts(hours), folder("hourly_intensity"))
-        if {"revenue_at_stake", "global_funnel"} & set(wanted):
-            inside = F.col(BUCKET).isin(*touched)
-            units = _renew(publisher, unit_counts(events.where(inside)), inside, folder("_unit_counts"))
-            if "revenue_at_stake" in wanted:
-                publisher.write(stake_from_counts(units), folder("revenue_at_stake"))
-            if "global_funnel" in wanted:
-                publisher.write(funnel_from_counts(units), folder("global_funnel"))
+        inside = F.col(BUCKET).isin(*touched)
+        if "revenue_at_stake" in wanted:
+            carts = _renew(publisher, events, stake_counts, inside, folder("_stake_counts"))
+            publisher.write(stake_from_counts(carts), folder("revenue_at_stake"))
+        if "global_funnel" in wanted:
+            units = _renew(publisher, events, unit_counts, inside, folder("_flag_counts"))
+            publisher.write(funnel_from_counts(units), folder("global_funnel"))
 
     return handle
 

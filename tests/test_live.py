@@ -73,3 +73,12 @@ def test_old_versions_go_and_foreign_ones_stay(spark, scratch_dir):
     assert len(os.listdir(scratch_dir)) == 3
     assert other.count() == 1 and read[2].count() == 2
     assert spark.read.parquet(latest_version(spark, scratch_dir)).count() == 3
+
+
+def test_result_added_to_a_running_table_counts_all_of_it(spark, sf0001, scratch_dir):
+    log = jobs.raw_events(spark, sf0001)
+    start = lambda *wanted: live._batch_handler(spark, f"{scratch_dir}/events", f"{scratch_dir}/results", wanted, 8)
+    start("hourly_intensity")(log, 0)
+    start("global_funnel")(log.where("user_session is not null").limit(1), 1)
+    found = latest_result(spark, f"{scratch_dir}/results/global_funnel").first()
+    assert found.n_units == global_funnel(jobs.prepare(log)).first().n_units
