@@ -37,8 +37,8 @@ from basketlens.functions.columns import MONEY_TYPE, ratio
 from basketlens.operators.funnel import funnel_from_units
 from basketlens.operators.prepare import prepare_events
 from basketlens.operators.timing import hourly_counts, intensity_from_counts
-from basketlens.operators.units import unit_flags, unit_summary
-from basketlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from basketlens.operators.units import events_near, unit_flags, unit_summary
+from basketlens.schema import CART, PREPARED_COLUMNS, PREPARED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, UNIT
 from basketlens.sources.tables import CSV_OPTIONS, Publisher, latest_version, rows_together
 
 BUCKET = "session_bucket"
@@ -140,8 +140,9 @@ def unit_counts(events: DataFrame) -> DataFrame:
 
 def stake_counts(events: DataFrame) -> DataFrame:
     """Abandoned carts of each session bucket by category: their number ``n`` and their exact ``value``."""
+    carted = events_near(events.dropna(subset=list(UNIT)), (CART,))
     return (
-        unit_summary(events, [BUCKET])
+        unit_summary(carted, [BUCKET])
         .where("has_cart and not has_purchase and category_main is not null")
         .groupBy(BUCKET, "category_main")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("price").cast(MONEY_TYPE)).alias("value"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.operators.abandonment import abandonment_summary, revenue_at_stake
 from basketlens.operators.funnel import global_funnel
@@ -75,6 +76,15 @@ def test_old_versions_go_and_foreign_ones_stay(spark, scratch_dir):
     assert spark.read.parquet(latest_version(spark, scratch_dir)).count() == 3
 
 
+def test_abandoned_carts_are_found_among_events_of_carted_units(spark, sf0001, monkeypatch):
+    ev = jobs.prepared_events(spark, sf0001).withColumn(live.BUCKET, F.lit(0))
+    summarised = []
+    summary = live.unit_summary
+    monkeypatch.setattr(live, "unit_summary", lambda events, by: summarised.append(events.count()) or summary(events, by))
+    _close(live.stake_from_counts(live.stake_counts(ev)), revenue_at_stake(ev))
+    assert 0 < summarised[0] < ev.count() / 2
+
+
 def test_result_added_to_a_running_table_counts_all_of_it(spark, sf0001, scratch_dir):
     log = jobs.raw_events(spark, sf0001)
     start = lambda *wanted: live._batch_handler(spark, f"{scratch_dir}/events", f"{scratch_dir}/results", wanted, 8)
